@@ -181,8 +181,10 @@ def _summary(edges: DataFrame, size: float) -> DataFrame:
 class StreetIndex:
     """Street edges registered for both search passes.
 
-    Built once from projected streets and written to the shared work folder (``persist=True``), so
-    every batch of points, including streaming micro-batches, joins against the same files.
+    Built once per street table and reused by every batch of points, including streaming
+    micro-batches.  The edge table is cached (streets are small next to incidents and recompute
+    cheaply from their source if an executor is lost); the derived tables are cached lazily on
+    first use.  All broadcast decisions use sizes counted in one aggregate over the edges.
     """
 
     config: NearestConfig
@@ -190,31 +192,46 @@ class StreetIndex:
     cells: DataFrame  # cx, cy, __edges: first-pass cell arrays
     summaries: DataFrame  # level, cx, cy, x0, x1, y0, y1, rx, ry
     leaf: DataFrame  # cx, cy, trans_id, ax, ay, bx, by at the leaf level
-    n_cell_edges: int
-    n_leaf: int
+    n_cell_edges: int  # upper bound on the edges held by all first-pass cell arrays
+    n_leaf: int  # upper bound on leaf registrations (and on the cells of any level)
+    n_edges: int
 
     @classmethod
-    def build(cls, streets: DataFrame, config: NearestConfig = DEFAULT_CONFIG, persist: bool = True) -> "StreetIndex":
-        from ..session import materialize
-
-        keep = materialize if persist else (lambda df, _name: df)
-        edges = keep(street_edges(streets), "street-edges")
+    def build(cls, streets: DataFrame, config: NearestConfig = DEFAULT_CONFIG) -> "StreetIndex":
+        edges = street_edges(streets).persist()
         r = config.radius
-        reg = _register(edges, 2.0 * r, r + _REGISTER_MARGIN)
-        cells = keep(
-            reg.groupBy("cx", "cy").agg(F.collect_list(F.struct("trans_id", "ax", "ay", "bx", "by")).alias("__edges")),
-            "street-cells",
-        )
+        grow = r + _REGISTER_MARGIN
         sizes = [config.leaf_size * (config.fanout**k) for k in range(config.levels + 1)]
+
+        def span(lo, hi, size, g):
+            return _cell(hi + F.lit(g), size) - _cell(lo - F.lit(g), size) + 1
+
+        def cells_touched(size, g):
+            nx = span(F.least("ax", "bx"), F.greatest("ax", "bx"), size, g)
+            ny = span(F.least("ay", "by"), F.greatest("ay", "by"), size, g)
+            return F.coalesce(F.sum(nx * ny), F.lit(0))
+
+        row = edges.agg(
+            cells_touched(2.0 * r, grow).alias("first"),
+            cells_touched(sizes[0], 0.0).alias("leaf"),
+            F.count(F.lit(1)).alias("edges"),
+        ).first()
+
+        reg = _register(edges, 2.0 * r, grow)
+        cells = reg.groupBy("cx", "cy").agg(
+            F.collect_list(F.struct("trans_id", "ax", "ay", "bx", "by")).alias("__edges")
+        ).persist()
         summaries = None
         for k, size in enumerate(sizes):
             level = _summary(edges, size).withColumn("level", F.lit(k))
             summaries = level if summaries is None else summaries.unionByName(level)
-        summaries = keep(summaries, "street-summaries")
-        leaf = keep(_register(edges, sizes[0], 0.0), "street-leaf")
-        row = cells.agg(F.coalesce(F.sum(F.size("__edges")), F.lit(0)).alias("n")).first()
-        n_leaf = leaf.count()
-        return cls(config, edges, cells, summaries, leaf, int(row["n"]), int(n_leaf))
+        summaries = summaries.persist()
+        leaf = _register(edges, sizes[0], 0.0).persist()
+        return cls(config, edges, cells, summaries, leaf, int(row["first"]), int(row["leaf"]), int(row["edges"]))
+
+    def release(self) -> None:
+        for df in (self.cells, self.summaries, self.leaf, self.edges):
+            df.unpersist()
 
 
 # ------------------------------------------------------------------------------------------- pass 2
@@ -242,7 +259,7 @@ def _descend(pending: DataFrame, index: StreetIndex) -> DataFrame:
         "__pid", "x", "y", "__ub", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")
     )
 
-    by_point = Window.partitionBy("__pid")
+    by_point = Window.partitionBy("__pid")  # satisfied by the input's partitioning: no shuffle
     offsets = F.array(*[F.lit(i) for i in range(fan * fan)])
     for k in range(config.levels - 1, -1, -1):
         summary = index.summaries.where(F.col("level") == k).drop("level")
@@ -301,7 +318,15 @@ def nearest_streets(
         done = done.withColumn("__m", F.explode("__matches"))
     done = done.select(*payload, F.col("__m.trans_id").alias("trans_id"), F.col("__m.distance").alias("distance"))
 
-    rest = first.where(~F.col("__resolved")).select(*payload).withColumn("__pid", F.col(key))
+    # The few unresolved points are hash-partitioned by id once; every later step of the descent
+    # (broadcast joins, per-point windows) and the join back to the payload reuse that partitioning.
+    parts = pts.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    rest = (
+        first.where(~F.col("__resolved"))
+        .select(*payload)
+        .withColumn("__pid", F.col(key))
+        .repartition(int(parts), "__pid")
+    )
     found = _descend(rest.select("__pid", "x", "y"), index)
     if ties == "first":
         w = Window.partitionBy("__pid").orderBy("trans_id")

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from ..functions.rules import ARREST_INDICATORS, DEFAULT_RULES, FLAG_COLUMNS, OffenceRules
 from ..operators.classify import add_arrest_indicators, add_offence_flags
 from ..operators.geocode import with_valid_points
-from ..operators.nearest import DEFAULT_CONFIG, NearestConfig, nearest_streets
+from ..operators.nearest import DEFAULT_CONFIG, NearestConfig, StreetIndex, nearest_streets
 from ..operators.versions import current_incidents
-from ..session import join_dimension, materialize
+from ..session import BROADCAST_MAX_ROWS, materialize
 from ..sources.scans import community_dimension, project_streets, read_table
 
 ENRICHED_COLUMNS = (
@@ -53,6 +53,26 @@ def classified_current(incidents: DataFrame, rules: OffenceRules = DEFAULT_RULES
     return add_calendar(add_arrest_indicators(add_offence_flags(current_incidents(incidents), rules)))
 
 
+def enrich_current(
+    flagged: DataFrame,
+    streets: DataFrame,
+    communities: DataFrame,
+    index: StreetIndex,
+    ties: str = "all",
+) -> DataFrame:
+    """Enriched rows of already classified current incidents (see :func:`classified_current`)."""
+    dim = community_dimension(communities).select("community_area", "community")
+    # The community dimension is a fixed list of areas (77 rows), so it is always broadcast.
+    with_comm = flagged.join(F.broadcast(dim), "community_area", "inner")
+    points = with_valid_points(with_comm)
+    keep = [c for c in ENRICHED_COLUMNS if c not in STREET_ATTRIBUTES and c != "distance"]
+    snapped = nearest_streets(points.select(*keep), index, "incident_id", ties)
+    attrs = streets.select(*STREET_ATTRIBUTES)
+    # There are never more streets than edges, so the edge count bounds the dimension's size.
+    side = F.broadcast(attrs) if index.n_edges <= BROADCAST_MAX_ROWS else attrs
+    return snapped.join(side, "trans_id", "inner").select(*ENRICHED_COLUMNS)
+
+
 def build_enriched(
     incidents: DataFrame,
     streets: DataFrame,
@@ -60,17 +80,24 @@ def build_enriched(
     rules: OffenceRules = DEFAULT_RULES,
     config: NearestConfig = DEFAULT_CONFIG,
     ties: str = "all",
+    index: StreetIndex | None = None,
 ) -> DataFrame:
     """Lazy plan of the enriched table from raw incidents, raw streets and raw communities."""
-    flagged = classified_current(incidents, rules)
-    dim = community_dimension(communities).select("community_area", "community")
-    with_comm = join_dimension(flagged, dim, "community_area", "inner")
-    points = with_valid_points(with_comm)
-    keep = [c for c in ENRICHED_COLUMNS if c not in STREET_ATTRIBUTES and c != "distance"]
-    snapped = nearest_streets(points.select(*keep), project_streets(streets), "incident_id", ties, config)
-    attrs = streets.select(*STREET_ATTRIBUTES)
-    out = join_dimension(snapped, attrs, "trans_id", "inner")
-    return out.select(*ENRICHED_COLUMNS)
+    index = index or StreetIndex.build(project_streets(streets), config)
+    return enrich_current(classified_current(incidents, rules), streets, communities, index, ties)
+
+
+_INDEXES: dict[tuple[str, str], StreetIndex] = {}
+
+
+def street_index(spark: SparkSession, base_dir: str) -> StreetIndex:
+    """The street index for the streets under ``base_dir``, built once per session."""
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    index = _INDEXES.get(key)
+    if index is None:
+        index = StreetIndex.build(project_streets(read_table(spark, base_dir, "streets")))
+        _INDEXES[key] = index
+    return index
 
 
 def build_enriched_from(spark: SparkSession, base_dir: str, **kwargs) -> DataFrame:
@@ -78,6 +105,7 @@ def build_enriched_from(spark: SparkSession, base_dir: str, **kwargs) -> DataFra
         read_table(spark, base_dir, "incidents"),
         read_table(spark, base_dir, "streets"),
         read_table(spark, base_dir, "communities"),
+        index=street_index(spark, base_dir),
         **kwargs,
     )
 
@@ -98,3 +126,6 @@ def enriched_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
 def forget_enriched() -> None:
     """Drop the per-session references (the written files stay in the work folder)."""
     _STORE.clear()
+    for index in _INDEXES.values():
+        index.release()
+    _INDEXES.clear()
