@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import classify, geocode, headlines, summaries, trends
+from .operators import boundaries, classify, geocode, headlines, profiles, quality, sketches, summaries, trends
 from .operators.nearest import nearest_street_pairs
 from .operators.versions import current_incidents
 from .plans.enrich import enriched_incidents as _enriched
@@ -275,5 +275,83 @@ def community_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.rank_by_violent_rate(_yearly(spark, base_dir, by=_C), "community")
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-del F
+# ------------------------------------------------------------------------------ data quality
+
+
+def incident_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, quarantined = quality.incident_validation(scans.read_table(spark, base_dir, "incidents"), _communities(spark, base_dir))
+    return quarantined
+
+
+def geocode_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    current = _current(spark, base_dir)
+    pairs = nearest_street_pairs(geocode.valid_geocodes(current), street_index(spark, base_dir), ties="all")
+    return quality.geocode_quality(current, pairs, _communities(spark, base_dir))
+
+
+def incident_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.incident_revisions(scans.read_table(spark, base_dir, "incidents"))
+
+
+def arrest_case_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.arrest_case_match(scans.read_table(spark, base_dir, "arrests"), _current(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------- offence profiles
+
+
+def _flagged(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.add_offence_flags(_current(spark, base_dir))
+
+
+def _flagged_with_community(spark: SparkSession, base_dir: str) -> DataFrame:
+    dim = _communities(spark, base_dir).select("community_area", "community")
+    # The community dimension is a fixed list of areas (77 rows).
+    return _flagged(spark, base_dir).join(F.broadcast(dim), "community_area", "inner")
+
+
+def offense_category_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.offense_category_monthly(_flagged(spark, base_dir))
+
+
+def primary_type_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.primary_type_yearly(_flagged(spark, base_dir))
+
+
+def domestic_violence_by_community(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.domestic_violence_by_community(_flagged_with_community(spark, base_dir))
+
+
+def enforcement_share_by_community(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.enforcement_share_by_community(_flagged_with_community(spark, base_dir))
+
+
+# ------------------------------------------------------------------------------- boundaries
+
+
+def point_in_community(spark: SparkSession, base_dir: str) -> DataFrame:
+    areas = scans.read_table(spark, base_dir, "communities")
+    return boundaries.point_in_areas(_current(spark, base_dir), areas, "area_num_1", "community_area", ("recorded_area", "located_area"))
+
+
+def point_in_beat(spark: SparkSession, base_dir: str) -> DataFrame:
+    areas = scans.read_table(spark, base_dir, "beats")
+    return boundaries.point_in_areas(_current(spark, base_dir), areas, "beat_num", "beat", ("recorded_beat", "located_beat"))
+
+
+# ------------------------------------------------------------------------------- sketches
+
+
+def approx_distinct_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.distinct_cases_per_month(_current(spark, base_dir))
+
+
+def approx_streets_per_community(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.streets_per_community(_enriched(spark, base_dir))
+
+
+def approx_snap_distance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.snap_distance_quantiles(_enriched(spark, base_dir))
+
+
+__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession", "annotations")]

@@ -83,18 +83,15 @@ def street_edges(streets: DataFrame) -> DataFrame:
 def segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
     """Euclidean distance from (px, py) to the segment a-b.
 
-    The projection parameter is clamped; when clamped the endpoint itself is used, so streets that
-    share a vertex give bit-identical distances.  A zero-length segment is a point.
+    The projection parameter is clamped to [0, 1], so an end is used when the foot of the
+    perpendicular falls outside the segment; a zero-length segment is a point.  Each subterm
+    appears once, which matters inside higher-order functions (evaluated without code generation).
     """
     dx = bx - ax
     dy = by - ay
-    len2 = dx * dx + dy * dy
-    t = F.try_divide((px - ax) * dx + (py - ay) * dy, len2)
-    qx = F.when((len2 <= 0) | (t <= 0), ax).when(t >= 1, bx).otherwise(ax + t * dx)
-    qy = F.when((len2 <= 0) | (t <= 0), ay).when(t >= 1, by).otherwise(ay + t * dy)
-    ex = px - qx
-    ey = py - qy
-    return F.sqrt(ex * ex + ey * ey)
+    t = F.coalesce(F.try_divide((px - ax) * dx + (py - ay) * dy, dx * dx + dy * dy), F.lit(0.0))
+    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
+    return F.hypot(px - (ax + t * dx), py - (ay + t * dy))
 
 
 def _box_distance(px: Column, py: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
@@ -133,35 +130,52 @@ def _maybe_broadcast(df: DataFrame, rows: int, config: NearestConfig) -> DataFra
 
 
 # ------------------------------------------------------------------------------------------- pass 1
-def _first_pass(points: DataFrame, index: "StreetIndex") -> DataFrame:
+_MATCH = "struct<trans_id:string,distance:double>"
+_EDGE_ARRAY = "array<struct<trans_id:string,ax:double,ay:double,bx:double,by:double>>"
+
+
+def _street_matches(cand: Column, best: Column) -> Column:
+    """Distinct streets of ``cand`` (``distance``, ``trans_id`` structs) within the tie tolerance
+    of ``best``, each with its least distance, ordered by ``trans_id``."""
+    tied = F.filter(cand, lambda c: c["distance"] <= best + F.lit(TIE_TOLERANCE))
+    ordered = F.array_sort(F.transform(tied, lambda c: F.struct(c["trans_id"].alias("trans_id"), c["distance"].alias("distance"))))
+    # Sorted by (trans_id, distance): the first entry of each street carries its least distance.
+    return F.filter(ordered, lambda c, i: (i == 0) | (ordered[F.greatest(i - 1, F.lit(0))]["trans_id"] != c["trans_id"]))
+
+
+def _first_pass(points: DataFrame, index: "StreetIndex", ties: str) -> DataFrame:
+    """Rows of ``points`` with a ``__m`` match struct each; ``__m.trans_id`` is null when unresolved.
+
+    Distances are computed once per (point, candidate edge) in a single ``transform``.  The matches
+    are exploded before anything filters on them, so the optimiser cannot push a filter below the
+    projection and evaluate the distance lambda a second time.
+    """
     config = index.config
     r = config.radius
     size = 2.0 * r
     cells = _maybe_broadcast(index.cells, index.n_cell_edges, config)
-    located = points.withColumns({"cx": _cell(F.col("x"), size), "cy": _cell(F.col("y"), size)})
-    joined = located.join(cells, ["cx", "cy"], "left").drop("cx", "cy")
+    payload = points.columns
+    located = points.withColumns({"__cx": _cell(F.col("x"), size), "__cy": _cell(F.col("y"), size)})
+    joined = located.join(
+        cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy"}), ["__cx", "__cy"], "left"
+    ).drop("__cx", "__cy")
     px, py = F.col("x"), F.col("y")
+    edges = F.coalesce(F.col("__edges"), F.array().cast(_EDGE_ARRAY))
     cand = F.transform(
-        F.coalesce(F.col("__edges"), F.array().cast("array<struct<trans_id:string,ax:double,ay:double,bx:double,by:double>>")),
+        edges,
         lambda e: F.struct(
-            e["trans_id"].alias("t"),
-            segment_distance(px, py, e["ax"], e["ay"], e["bx"], e["by"]).alias("d"),
-        ),
-    )
-    staged = joined.withColumn("__cand", cand).drop("__edges")
-    staged = staged.withColumn("__best", F.array_min(F.transform("__cand", lambda c: c["d"])))
-    tied = F.filter("__cand", lambda c: c["d"] <= F.col("__best") + F.lit(TIE_TOLERANCE))
-    staged = staged.withColumn("__tied", tied).drop("__cand")
-    ids = F.array_distinct(F.transform("__tied", lambda c: c["t"]))
-    matches = F.transform(
-        ids,
-        lambda t: F.struct(
-            t.alias("trans_id"),
-            F.array_min(F.transform(F.filter("__tied", lambda c: c["t"] == t), lambda c: c["d"])).alias("distance"),
+            segment_distance(px, py, e["ax"], e["ay"], e["bx"], e["by"]).alias("distance"),
+            e["trans_id"].alias("trans_id"),
         ),
     )
-    resolved = F.col("__best").isNotNull() & (F.col("__best") <= F.lit(r))
-    return staged.withColumn("__matches", matches).withColumn("__resolved", resolved).drop("__tied", "__best")
+    staged = joined.select(*payload, cand.alias("__cand"))
+    staged = staged.select(*payload, "__cand", F.array_min(F.transform("__cand", lambda c: c["distance"])).alias("__best"))
+    matches = _street_matches(F.col("__cand"), F.col("__best"))
+    if ties == "first":
+        matches = F.slice(matches, 1, 1)
+    unresolved = F.array(F.lit(None).cast(_MATCH))
+    found = F.when(F.col("__best") <= F.lit(r), matches).otherwise(unresolved)
+    return staged.select(*payload, F.explode(found).alias("__m"))
 
 
 # ------------------------------------------------------------------------------------ street index
@@ -308,24 +322,20 @@ def nearest_streets(
         raise ValueError("ties must be 'all' or 'first'")
     index = streets if isinstance(streets, StreetIndex) else StreetIndex.build(streets, config)
     pts = points.where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
-    first = _first_pass(pts, index)
     payload = points.columns
+    first = _first_pass(pts, index, ties)
 
-    done = first.where(F.col("__resolved"))
-    if ties == "first":
-        done = done.withColumn("__m", F.array_min("__matches"))
-    else:
-        done = done.withColumn("__m", F.explode("__matches"))
-    done = done.select(*payload, F.col("__m.trans_id").alias("trans_id"), F.col("__m.distance").alias("distance"))
-
+    done = first.where(F.col("__m.trans_id").isNotNull()).select(
+        *payload, F.col("__m.trans_id").alias("trans_id"), F.col("__m.distance").alias("distance")
+    )
     # The few unresolved points are hash-partitioned by id once; every later step of the descent
     # (broadcast joins, per-point windows) and the join back to the payload reuse that partitioning.
-    parts = pts.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    parts = int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rest = (
-        first.where(~F.col("__resolved"))
+        first.where(F.col("__m.trans_id").isNull())
         .select(*payload)
         .withColumn("__pid", F.col(key))
-        .repartition(int(parts), "__pid")
+        .repartition(parts, "__pid")
     )
     found = _descend(rest.select("__pid", "x", "y"), index)
     if ties == "first":
