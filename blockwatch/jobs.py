@@ -15,7 +15,10 @@ from .operators.nearest import nearest_street_pairs
 from .operators.versions import current_incidents
 from .plans.enrich import enriched_incidents as _enriched
 from .plans.enrich import street_index
-from .session import join_dimension
+from .plans import refresh
+from .plans.current_table import CurrentIncidentTable, updated_on_batches
+from .session import join_dimension, work_dir
+from .sources import store
 from .sources import scans
 
 # ----------------------------------------------------------------------------------------- helpers
@@ -354,4 +357,28 @@ def approx_snap_distance_quantiles(spark: SparkSession, base_dir: str) -> DataFr
     return sketches.snap_distance_quantiles(_enriched(spark, base_dir))
 
 
+# ------------------------------------------------------------------------- refresh and upsert
+
+
+def incident_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the incident rows in three ``updated_on`` batches to a fresh current-incident table."""
+    root = store.new_data_folder(f"{work_dir(spark)}/blockwatch", "current-incidents")
+    table = CurrentIncidentTable(spark, root)
+    for batch_id, batch in updated_on_batches(scans.read_table(spark, base_dir, "incidents"), ["2018-01-01", "2022-01-01"]):
+        table.apply(batch, batch_id)
+    return table.table()
+
+
+def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.full_refresh(spark, base_dir)
+
+
+def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.csv_export(spark, base_dir)
+
+
+def incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.incremental_refresh(spark, base_dir)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession", "annotations")]
