@@ -19,6 +19,7 @@ from .plans import refresh
 from .plans.current_table import CurrentIncidentTable, updated_on_batches
 from .session import join_dimension, work_dir
 from .sources import store
+from .streaming import feeds
 from .sources import scans
 
 # ----------------------------------------------------------------------------------------- helpers
@@ -381,4 +382,44 @@ def incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.incremental_refresh(spark, base_dir)
 
 
+# -------------------------------------------------------------------------------- streaming
+
+
+def _stream_root(spark: SparkSession, label: str) -> str:
+    return store.new_data_folder(f"{work_dir(spark)}/blockwatch", label)
+
+
+def streaming_incident_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    stream = feeds.incident_stream(spark, base_dir, "incidents.parquet")
+    return feeds.upsert_stream(stream, _stream_root(spark, "stream-upsert")).table()
+
+
+def streaming_monthly_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    stream = feeds.incident_stream(spark, base_dir, "incidents.parquet")
+    return feeds.monthly_total_stream(
+        stream,
+        _stream_root(spark, "stream-monthly"),
+        _streets(spark, base_dir),
+        scans.read_table(spark, base_dir, "communities"),
+        street_index(spark, base_dir),
+    )
+
+
+def streaming_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    stream = feeds.incident_stream(spark, base_dir, "incidents.parquet")
+    return feeds.enrichment_stream(
+        stream,
+        _stream_root(spark, "stream-enrich"),
+        _streets(spark, base_dir),
+        scans.read_table(spark, base_dir, "communities"),
+        street_index(spark, base_dir),
+    )
+
+
+def streaming_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    stream = feeds.incident_stream(spark, base_dir, "incidents.parquet")
+    root = _stream_root(spark, "stream-daily")
+    return feeds.daily_counts(stream, scans.read_table(spark, base_dir, "communities"), f"{root}/out", f"{root}/checkpoint")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession", "annotations")]
