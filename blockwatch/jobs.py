@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import boundaries, classify, geocode, headlines, profiles, quality, sketches, summaries, trends
+from .operators import arrest_model, boundaries, classify, clusters, geocode, headlines, profiles, quality, sketches, summaries, trends
 from .operators.nearest import nearest_street_pairs
 from .operators.versions import current_incidents
 from .plans.enrich import enriched_incidents as _enriched
@@ -422,4 +422,18 @@ def streaming_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.daily_counts(stream, scans.read_table(spark, base_dir, "communities"), f"{root}/out", f"{root}/checkpoint")
 
 
+# ------------------------------------------------------------------------------- hot spots
+
+
+def violent_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    current = _current(spark, base_dir)
+    flagged = classify.add_offence_flags(current).where(F.col("is_violent") == 1)
+    points = geocode.with_valid_points(flagged).select(F.year("date").alias("year"), "incident_id", "x", "y")
+    return clusters.chained_clusters(points, eps=50.0, min_size=20)
+
+
+def arrest_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arrest_model.arrest_probabilities(_current(spark, base_dir), cutoff="2025-01-01")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession", "annotations")]
