@@ -30,6 +30,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 TIE_TOLERANCE = 1e-6  # metres: distances this close count as equal
 _REGISTER_MARGIN = 1e-2  # metres added to the registration radius so ties at the radius are seen
 _PRUNE_MARGIN = 1e-3  # metres of slack when pruning cells by bounds
@@ -328,15 +330,14 @@ def nearest_streets(
     done = first.where(F.col("__m.trans_id").isNotNull()).select(
         *payload, F.col("__m.trans_id").alias("trans_id"), F.col("__m.distance").alias("distance")
     )
-    # The few unresolved points are hash-partitioned by id once; every later step of the descent
-    # (broadcast joins, per-point windows) and the join back to the payload reuse that partitioning.
+    # The unresolved points (those farther than the first-pass radius from every street) are a
+    # small share of all points.  They are written once to the work folder, so neither the descent
+    # nor the join back to their payload recomputes the first pass, and the descent starts from a
+    # short lineage.  They are then hash-partitioned by id once; every later step of the descent
+    # (broadcast joins, per-point windows) and the join back reuse that partitioning.
     parts = int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rest = (
-        first.where(F.col("__m.trans_id").isNull())
-        .select(*payload)
-        .withColumn("__pid", F.col(key))
-        .repartition(parts, "__pid")
-    )
+    pending = materialize(first.where(F.col("__m.trans_id").isNull()).select(*payload), "nearest-pending")
+    rest = pending.withColumn("__pid", F.col(key)).repartition(parts, "__pid")
     found = _descend(rest.select("__pid", "x", "y"), index)
     if ties == "first":
         w = Window.partitionBy("__pid").orderBy("trans_id")
