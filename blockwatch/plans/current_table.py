@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.versions import latest_versions
+from ..session import materialize
 from ..sources import schemas, store
 
 DEFAULT_BUCKETS = 64
@@ -69,14 +69,21 @@ class CurrentIncidentTable:
         if batch_id in record["batches"]:
             return BatchResult(batch_id, False, None)
         cols = [f.name for f in schemas.INCIDENTS.fields]
-        incoming = latest_versions(batch.select(*cols).where(F.col("incident_id").isNotNull()))
-        incoming = incoming.withColumn(_BUCKET, bucket_of(buckets=self.buckets))
+        # The batch is written once: the bucket list, the merge and the change report all read it.
+        incoming = materialize(
+            batch.select(*cols).where(F.col("incident_id").isNotNull()).withColumn(_BUCKET, bucket_of(buckets=self.buckets)),
+            "upsert-batch",
+        )
         # At most ``buckets`` values come back to the driver.
         touched = sorted(r[0] for r in incoming.select(_BUCKET).distinct().collect())
         old_folders = [record["buckets"][str(b)] for b in touched if str(b) in record["buckets"]]
         old = self._read(old_folders).withColumn(_BUCKET, bucket_of(buckets=self.buckets))
 
-        merged = latest_versions(old.unionByName(incoming))
+        # Clustering by bucket satisfies the per-incident window (bucket is a function of the id)
+        # and gives one file per bucket.
+        both = old.unionByName(incoming).repartition(max(1, len(touched)), _BUCKET)
+        w = Window.partitionBy(_BUCKET, "incident_id").orderBy(F.col("updated_on").desc())
+        merged = both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
         folder = store.new_data_folder(self.root)
         if touched:
             merged.write.mode("errorifexists").partitionBy(_BUCKET).parquet(folder)
@@ -85,11 +92,13 @@ class CurrentIncidentTable:
             buckets[str(b)] = f"{folder}/{_BUCKET}={b}"
         store.commit(self.spark, self.root, {"buckets": buckets, "batches": record["batches"] + [batch_id]})
 
-        # Rows whose current version this batch replaced or created.
+        # Incidents whose current version this batch replaced or created.
+        newest = incoming.groupBy("incident_id").agg(
+            F.max("updated_on").alias("updated_on"), F.max_by(F.date_format("date", "yyyy-MM"), F.col("updated_on")).alias("new_month")
+        )
         prev = old.select("incident_id", F.col("updated_on").alias("__old_on"), F.date_format("date", "yyyy-MM").alias("old_month"))
-        new = incoming.select("incident_id", "updated_on", F.date_format("date", "yyyy-MM").alias("new_month"))
         changed = (
-            new.join(prev, "incident_id", "left")
+            newest.join(prev, "incident_id", "left")
             .where(F.col("__old_on").isNull() | (F.col("updated_on") > F.col("__old_on")))
             .select("incident_id", "old_month", "new_month")
         )
