@@ -1,0 +1,86 @@
+"""The enriched fact table maintained incrementally, partitioned by calendar month.
+
+When a batch changes some incidents' current rows, only those incidents are re-enriched (the
+nearest-street search runs on them alone), and only the month partitions holding their old or new
+rows are rewritten: each such month keeps its other incidents' rows and takes the changed
+incidents' fresh rows.  Monthly aggregates can then be recomputed from the rewritten months alone.
+
+Like every versioned table here, a batch writes one new folder and commits a record mapping each
+month to its newest folder; a stop before the commit leaves the previous version in force.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..sources import store
+
+_MONTH = "year_month"
+
+
+class MonthlyEnrichedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _record(self) -> dict:
+        return store.latest_commit(self.spark, self.root) or {"months": {}, "batches": []}
+
+    def applied_batches(self) -> list[str]:
+        return list(self._record()["batches"])
+
+    def _read(self, folders: list[str]) -> DataFrame | None:
+        """Rows of the given month folders, with ``year_month`` taken from their paths."""
+        if not folders:
+            return None
+        by_parent: dict[str, list[str]] = {}
+        for f in folders:
+            by_parent.setdefault(f.rsplit("/", 1)[0], []).append(f)
+        out = None
+        for parent, paths in sorted(by_parent.items()):
+            part = self.spark.read.option("basePath", parent).parquet(*paths)
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    def table(self, months: list[str] | None = None) -> DataFrame | None:
+        """All rows, or the rows of ``months`` only (reading just those partitions)."""
+        mapping = self._record()["months"]
+        keys = sorted(mapping) if months is None else [m for m in sorted(set(months)) if m in mapping]
+        return self._read([mapping[m] for m in keys])
+
+    def months_of(self, ids: DataFrame) -> list[str]:
+        """Months currently holding rows of ``ids`` (a full scan; used only when recovering)."""
+        rows = self.table()
+        if rows is None:
+            return []
+        hit = rows.join(ids.select("incident_id").distinct(), "incident_id", "left_semi")
+        return sorted(r[0] for r in hit.select(_MONTH).distinct().collect())
+
+    def replace(self, ids: DataFrame, fresh: DataFrame, months: list[str], batch_id: str) -> list[str]:
+        """Replace the rows of incidents ``ids`` by ``fresh`` within ``months``; return the months.
+
+        ``months`` must cover every month holding an old row of ``ids`` and every month of
+        ``fresh``.  The month list is bounded by the calendar (a few hundred values).
+        """
+        record = self._record()
+        if batch_id in record["batches"]:
+            return months
+        touched = sorted(set(months))
+        old = self.table(touched)
+        keys = ids.select("incident_id").distinct()
+        rows = fresh.where(F.col(_MONTH).isin(touched))
+        if old is not None:
+            rows = old.join(keys, "incident_id", "left_anti").unionByName(rows)
+        folder = store.new_data_folder(self.root)
+        mapping = dict(record["months"])
+        if touched:
+            rows.repartition(max(1, len(touched)), _MONTH).write.mode("errorifexists").partitionBy(_MONTH).parquet(folder)
+            written = set(store.list_names(self.spark, folder))
+            for m in touched:
+                if f"{_MONTH}={m}" in written:
+                    mapping[m] = f"{folder}/{_MONTH}={m}"
+                else:
+                    mapping.pop(m, None)  # no incident of that month qualifies any more
+        store.commit(self.spark, self.root, {"months": mapping, "batches": record["batches"] + [batch_id]})
+        return touched

@@ -16,6 +16,7 @@ from ..sources import publish, store
 from ..sources.scans import read_table
 from ..session import materialize, work_dir
 from .current_table import CurrentIncidentTable, updated_on_batches
+from .enriched_table import MonthlyEnrichedTable
 from .enrich import classified_current, enrich_current, enriched_incidents, street_index
 
 PUBLISHED = ("monthly_total", "yearly_total", "three_yr_avgs", "vi_co_pivot", "gp_co_pivot")
@@ -72,18 +73,21 @@ def csv_export(spark: SparkSession, base_dir: str, output_root: str | None = Non
 
 
 class IncrementalMonthlyTotals:
-    """Monthly totals kept current batch by batch (see the module docstring).
-
-    State lives under ``root``: the current-incident table and the monthly table, each a versioned
-    table.  The monthly table's commit names the last batch folded in, so a batch that was merged
-    into the incident table but not into the totals (a stop between the two commits) is finished
-    on restart, and a batch already folded in is skipped.
+    """Monthly totals kept current batch by batch.
+
+    State lives under ``root``: the current-incident table, the enriched table partitioned by
+    month, and the monthly table, each versioned.  A batch is merged into the current incidents;
+    only incidents whose current row changed are re-enriched; the months holding their old or new
+    rows are rewritten in the enriched table and their totals recomputed from those partitions
+    alone.  Each stage records the batch ids it has folded in, so a batch interrupted between
+    stages is finished on restart and a finished batch is skipped.
     """
 
     def __init__(self, spark: SparkSession, root: str, streets: DataFrame, communities: DataFrame, index=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.incidents = CurrentIncidentTable(spark, f"{self.root}/current_incidents")
+        self.enriched = MonthlyEnrichedTable(spark, f"{self.root}/enriched")
         self.monthly_root = f"{self.root}/monthly_total"
         self.streets = streets
         self.communities = communities
@@ -99,27 +103,47 @@ class IncrementalMonthlyTotals:
         record = store.latest_commit(self.spark, self.monthly_root)
         return list(record["batches"]) if record else []
 
+    def _months(self, df: DataFrame, *cols: str) -> list[str]:
+        m = None
+        for c in cols:
+            part = df.select(F.col(c).alias("m"))
+            m = part if m is None else m.unionByName(part)
+        # Distinct calendar months: a few hundred values at most come back to the driver.
+        return sorted(r[0] for r in m.where(F.col("m").isNotNull()).distinct().collect())
+
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         if batch_id in self._folded():
             return
         result = self.incidents.apply(batch, batch_id)
-        if result.changed is None:
-            # Merged by an earlier, interrupted run: recompute the months of this batch's rows.
-            months_df = batch.select(F.date_format("date", "yyyy-MM").alias("m"))
+        if batch_id not in self.enriched.applied_batches():
+            if result.changed is not None:
+                changed = materialize(result.changed, "incremental-changed")
+                ids = changed.select("incident_id")
+                months = self._months(changed, "old_month", "new_month")
+            else:
+                # Merged by an interrupted run: redo every incident of the batch, in the months
+                # their stored rows sit in and the months of their current rows.
+                ids = batch.select("incident_id").distinct()
+                months = self.enriched.months_of(ids)
+            rows = self.incidents.table().join(ids, "incident_id", "left_semi")
+            fresh = materialize(enrich_current(classified_current(rows), self.streets, self.communities, self.index), "incremental-fresh")
+            months = sorted(set(months) | set(self._months(fresh, "year_month")))
+            self.enriched.replace(ids, fresh, months, batch_id)
         else:
-            changed = result.changed
-            months_df = changed.select(F.col("old_month").alias("m")).unionByName(changed.select(F.col("new_month").alias("m")))
-        # Distinct calendar months: a few hundred values at most come back to the driver.
-        months = sorted(r[0] for r in months_df.where(F.col("m").isNotNull()).distinct().collect())
-        current = self.incidents.table()
-        affected = current.where(F.date_format("date", "yyyy-MM").isin(months))
-        enriched = enrich_current(classified_current(affected), self.streets, self.communities, self.index)
-        fresh = trends.period_totals(enriched, period="month")
+            months = self._months(batch.select(F.date_format("date", "yyyy-MM").alias("m")), "m")
+            months = sorted(set(months) | set(self.enriched.months_of(batch.select("incident_id"))))
+        rows = self.enriched.table(months)
+        fresh_totals = trends.period_totals(rows, period="month") if rows is not None else None
         kept = self.monthly()
         if kept is not None:
             kept = kept.where(~F.col("year_month").isin(months))
-            fresh = kept.unionByName(fresh)
-        store.write_version(fresh, self.monthly_root, extra={"batches": self._folded() + [batch_id]})
+        parts = [p for p in (kept, fresh_totals) if p is not None]
+        if not parts:
+            # Nothing qualifies yet: commit an empty table with the monthly columns.
+            empty = self.incidents.table().where(F.lit(False))
+            parts = [trends.period_totals(enrich_current(classified_current(empty), self.streets, self.communities, self.index), period="month")]
+        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        store.write_version(out, self.monthly_root, extra={"batches": self._folded() + [batch_id]})
 
 
 def incremental_refresh(spark: SparkSession, base_dir: str, bounds: list[str] | None = None, root: str | None = None) -> DataFrame:
