@@ -171,8 +171,16 @@ def _first_pass(points: DataFrame, index: "StreetIndex", ties: str) -> DataFrame
         ),
     )
     staged = joined.select(*payload, cand.alias("__cand"))
-    staged = staged.select(*payload, "__cand", F.array_min(F.transform("__cand", lambda c: c["distance"])).alias("__best"))
-    matches = _street_matches(F.col("__cand"), F.col("__best"))
+    # Candidates are (distance, trans_id) structs, so the least struct carries the least distance.
+    staged = staged.select(*payload, "__cand", F.array_min("__cand")["distance"].alias("__best"))
+    staged = staged.select(
+        *payload,
+        "__best",
+        F.filter("__cand", lambda c: c["distance"] <= F.col("__best") + F.lit(TIE_TOLERANCE)).alias("__tied"),
+    )
+    single = F.transform("__tied", lambda c: F.struct(c["trans_id"].alias("trans_id"), c["distance"].alias("distance")))
+    # Most points have one nearest edge; only real ties pay for the sort and de-duplication.
+    matches = F.when(F.size("__tied") == 1, single).otherwise(_street_matches(F.col("__tied"), F.col("__best")))
     if ties == "first":
         matches = F.slice(matches, 1, 1)
     unresolved = F.array(F.lit(None).cast(_MATCH))

@@ -25,8 +25,17 @@ def latest_versions(rows: DataFrame, key: str = "incident_id", version: str = "u
 
 
 def current_incidents(incidents: DataFrame) -> DataFrame:
-    """Current incidents: per ``incident_id`` the row with the latest ``updated_on``."""
-    return latest_versions(incidents.where(F.col("incident_id").isNotNull()))
+    """Current incidents: per ``incident_id`` the row with the latest ``updated_on``.
+
+    The shuffle is an explicit hash repartition on ``incident_id`` into the session's shuffle
+    partition count, which the per-incident window then reuses.  Adaptive execution would otherwise
+    merge the post-shuffle partitions by byte size, and a narrow incident table would end up in a
+    few tasks although the later per-row work (street search, polygon tests) is CPU-heavy.
+    ``incident_id`` is near-unique, so the partitions are even.
+    """
+    rows = incidents.where(F.col("incident_id").isNotNull())
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return latest_versions(rows.repartition(parts, "incident_id"))
 
 
 def first_and_latest(rows: DataFrame, key: str = "incident_id", version: str = "updated_on") -> DataFrame:
