@@ -333,19 +333,20 @@ def nearest_streets(
     index = streets if isinstance(streets, StreetIndex) else StreetIndex.build(streets, config)
     pts = points.where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
     payload = points.columns
-    first = _first_pass(pts, index, ties)
+    # The first pass is the CPU-heavy step (interpreted distance lambdas), and both the resolved
+    # rows and the unresolved points come out of it.  Its output is written once to the work
+    # folder, so it is evaluated exactly once; both branches are plain scans of that table, and
+    # the descent starts from a short lineage.
+    first = materialize(_first_pass(pts, index, ties), "nearest-first-pass")
 
     done = first.where(F.col("__m.trans_id").isNotNull()).select(
         *payload, F.col("__m.trans_id").alias("trans_id"), F.col("__m.distance").alias("distance")
     )
-    # The unresolved points (those farther than the first-pass radius from every street) are a
-    # small share of all points.  They are written once to the work folder, so neither the descent
-    # nor the join back to their payload recomputes the first pass, and the descent starts from a
-    # short lineage.  They are then hash-partitioned by id once; every later step of the descent
-    # (broadcast joins, per-point windows) and the join back reuse that partitioning.
+    # The unresolved points (farther than the first-pass radius from every street) are few.  They
+    # are hash-partitioned by id once; every later step of the descent (broadcast joins,
+    # per-point windows) and the join back to their payload reuse that partitioning.
     parts = int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pending = materialize(first.where(F.col("__m.trans_id").isNull()).select(*payload), "nearest-pending")
-    rest = pending.withColumn("__pid", F.col(key)).repartition(parts, "__pid")
+    rest = first.where(F.col("__m.trans_id").isNull()).select(*payload).withColumn("__pid", F.col(key)).repartition(parts, "__pid")
     found = _descend(rest.select("__pid", "x", "y"), index)
     if ties == "first":
         w = Window.partitionBy("__pid").orderBy("trans_id")
