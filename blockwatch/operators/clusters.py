@@ -28,23 +28,22 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-MAX_ROUNDS = 64
-
 
 def _forward_offsets(reach: int) -> list[tuple[int, int]]:
     return [(dx, dy) for dx in range(0, reach + 1) for dy in range(-reach, reach + 1) if dx > 0 or (dx == 0 and dy > 0)]
 
 
-def connected_labels(edges: DataFrame, labels: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Min-label propagation: ``labels`` (``node``, ``label``) over undirected ``edges`` (``a``, ``b``).
 
     Each round takes the least label among a node and its neighbours, then jumps each label to the
     label of the node it names (labels are node ids), which roughly halves the remaining distance.
+    Labels only ever fall, so the rounds end when none changes.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = materialize(both, "cluster-edges")
     current = labels
-    for _ in range(max_rounds):
+    while True:
         pulled = both.join(current.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("__n"))
         step = current.join(pulled, "node", "left").select("node", F.least("label", F.coalesce("__n", "label")).alias("label"))
         jump = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
@@ -55,7 +54,6 @@ def connected_labels(edges: DataFrame, labels: DataFrame, max_rounds: int = MAX_
         current = nxt
         if changed == 0:
             return current
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
 
 
 def chained_clusters(points: DataFrame, eps: float = 50.0, min_size: int = 20) -> DataFrame:
