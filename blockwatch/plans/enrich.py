@@ -22,7 +22,7 @@ from ..operators.classify import add_arrest_indicators, add_offence_flags
 from ..operators.geocode import with_valid_points
 from ..operators.nearest import DEFAULT_CONFIG, NearestConfig, StreetIndex, nearest_streets
 from ..operators.versions import current_incidents
-from ..session import BROADCAST_MAX_ROWS, materialize
+from ..session import join_dimension, materialize
 from ..sources.scans import community_dimension, project_streets, read_table
 
 ENRICHED_COLUMNS = (
@@ -68,9 +68,7 @@ def enrich_current(
     keep = [c for c in ENRICHED_COLUMNS if c not in STREET_ATTRIBUTES and c != "distance"]
     snapped = nearest_streets(points.select(*keep), index, "incident_id", ties)
     attrs = streets.select(*STREET_ATTRIBUTES)
-    # There are never more streets than edges, so the edge count bounds the dimension's size.
-    side = F.broadcast(attrs) if index.n_edges <= BROADCAST_MAX_ROWS else attrs
-    return snapped.join(side, "trans_id", "inner").select(*ENRICHED_COLUMNS)
+    return join_dimension(snapped, attrs, "trans_id").select(*ENRICHED_COLUMNS)
 
 
 def build_enriched(

@@ -6,9 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Dimension tables up to this many rows are broadcast to the fact side.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimension tables of up to this many bytes are broadcast to the fact side.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -41,8 +42,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a dimension table, broadcasting it only after counting that it is small."""
-    rows = dim.count()
-    side = F.broadcast(dim) if rows <= max_rows else dim
+def data_bytes(df: DataFrame) -> int:
+    """Approximate bytes of all rows of ``df``: measured for text and nested columns, 8 for other values."""
+    widths = [F.lit(8)]
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            widths.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            widths.append(F.coalesce(F.octet_length(F.to_json(F.struct(field.name))), F.lit(0)))
+        else:
+            widths.append(F.lit(8))
+    return df.agg(F.sum(sum(widths[1:], widths[0]).cast("long"))).first()[0] or 0
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Join a dimension table, broadcasting it only after measuring that it is small; else both sides shuffle."""
+    side = F.broadcast(dim) if data_bytes(dim) <= max_bytes else dim
     return fact.join(side, on, how)
