@@ -6,7 +6,8 @@ deletes the boundary between the two parts and refreshes the ranks beside it.  W
 ``LONG_WORD`` bytes (a text without spaces, say) keep the same order of merges on a heap, so their cost
 stays near-linear.  Merged words are remembered per Python worker as packed ids.
 
-Rows: null text counts as empty and gives no ids.  Unknown ids decode to nothing, null ids to null.
+Rows: null text counts as empty, gives no ids and decodes to empty text.  Repeated rows stay.  Unknown ids
+decode to nothing.
 Added tokens of the vocabulary file, such as an end-of-text mark, are recognised inside texts.
 """
 
@@ -15,20 +16,19 @@ from __future__ import annotations
 import heapq
 import json
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import sha256
 
-import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from .wordbytes import blocks
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_WORD = 200
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
 ID_BITS = 24
 NO_MERGE = 1 << 60
 
@@ -155,36 +155,22 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def coder(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """``encode`` (text to array of ids) and ``decode`` (array of ids to text) for the vocabulary at ``path``.
+def encoded(docs: DataFrame, path: str) -> DataFrame:
+    """Token ids of each text of ``docs`` for the vocabulary at ``path``, and the text they decode to.
 
-    The file is read once and broadcast; both functions work on Arrow batches.
+    Returns ``doc_id``, ``n_tokens``, ``token_ids`` (little-endian unsigned 32-bit integers, one after
+    another, as training shards hold them) and ``text``, decoded from the ids.  Batches are coded in blocks
+    of a few megabytes, so memory doesn't follow the number of rows in a batch.
     """
-    shared = spark.sparkContext.broadcast(read_vocabulary(path))
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = worker_bpe(shared.value)
-        for column in texts:
-            packed = [bpe.encode(text.as_py()) for text in column]
-            ends = np.zeros(len(packed) + 1, dtype=np.int32)
-            np.cumsum([len(p) // 4 for p in packed], out=ends[1:])
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
-
-    @F.arrow_udf("string")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = worker_bpe(shared.value)
-        for column in columns:
-            yield pa.array([None if ids is None else bpe.decode(ids) for ids in map(_list, column)], pa.string())
-
-    return encode, decode
-
-
-def _list(ids: pa.ListScalar) -> list[int] | None:
-    return ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else None
-
-
-@F.arrow_udf(StringType())
-def ids_sha256(column: pa.Array) -> pa.Array:
-    """Hex digest of an array of ids written as little-endian unsigned 32-bit integers."""
-    return pa.array([sha256(ids.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest() if ids.is_valid else None for ids in column], pa.string())
+        for batch in batches:
+            for row, end, _, _ in blocks(batch.column(1)):
+                ids = [bpe.encode(text.as_py()) for text in batch.column(1)[row:end]]
+                texts = [bpe.decode(memoryview(i).cast("I").tolist()) for i in ids]
+                columns = [batch.column(0)[row:end], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(texts, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "token_ids", "text"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(code, "doc_id long, n_tokens long, token_ids binary, text string")

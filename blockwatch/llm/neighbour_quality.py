@@ -1,8 +1,8 @@
 """Text quality by nearest-neighbour voting over latent-semantic vectors.
 
 Terms are pairs of neighbouring characters, with capitals, digits, non-ASCII letters and line ends each
-folded into one sign.  That leaves 4,096 terms in all, which show layout, symbols and word forms in any
-language.  A document's term counts are damped, weighted by the rarity of the terms over the whole corpus,
+folded into one sign.  A scale of 64 more terms fills up with the share of words that repeat the word before.
+That leaves 4,096 terms in all, which show layout, symbols and word forms in any language.  A document's term counts are damped, weighted by the rarity of the terms over the whole corpus,
 and projected on the leading singular vectors of a labelled sample.  The labelled vectors, a few megabytes
 whatever the corpus, are broadcast.  Each task multiplies blocks of documents with all of them, and the most
 similar neighbours vote with weights that grow with their cosine.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .samples import labelled_texts
-from .wordbytes import blocks
+from .wordbytes import NOT_SPACE, blocks, words
 
 SIGNS = 64
 TERMS = SIGNS * SIGNS
@@ -46,12 +46,16 @@ def folded_signs() -> np.ndarray:
 
 
 SIGN_OF = folded_signs()
+REPEATS = slice(TERMS - SIGNS, TERMS)  # no byte has the last sign, so no pair of signs has these numbers
 
 
 def term_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """First row and term counts, one line for each row, of blocks of rows."""
     for row, end, data, bounds in blocks(column):
-        signs = SIGN_OF[data]
+        signs, split = SIGN_OF[data], words(data, bounds, NOT_SPACE)
+        repeats = np.flatnonzero(split.hashes[1:] == split.hashes[:-1]) + 1
+        repeats = np.bincount(np.searchsorted(split.before, repeats, side="right") - 1, minlength=end - row)
+        repeats = repeats / np.maximum(np.diff(split.before), 1)
         terms = (signs[:-1] * SIGNS + signs[1:]).astype(np.int64)
         for first in range(0, end - row, BLOCK_ROWS):
             edges = bounds[first : first + BLOCK_ROWS + 1]
@@ -60,7 +64,9 @@ def term_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             inside = np.ones(len(own), bool)
             cuts = edges[1:-1] - edges[0] - 1  # pairs of signs from two documents
             inside[cuts[(cuts >= 0) & (cuts < len(own))]] = False
-            yield row + first, np.bincount(own[inside], minlength=TERMS * len(sizes)).reshape(len(sizes), TERMS)
+            counts = np.bincount(own[inside], minlength=TERMS * len(sizes)).reshape(len(sizes), TERMS)
+            counts[:, REPEATS] = 4 * (repeats[first : first + len(sizes), None] * SIGNS > np.arange(SIGNS))
+            yield row + first, counts
 
 
 def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:

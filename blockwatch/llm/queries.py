@@ -24,25 +24,12 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Token ids of each text: ``doc_id``, ``token_ids`` and, read back from them, ``text``."""
-    encode, decode = bpe.coder(docs.sparkSession, vocabulary)
-    return docs.select("doc_id", encode("text").alias("token_ids")).withColumn("text", decode("token_ids"))
-
-
-def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Encode and decode each text; return token counts and digests of the ids and of the decoded text."""
-    return tokens(docs, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        bpe.ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
-    )
-
-
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and the text that they decode to."""
-    return token_digests(read(spark, base_dir, "documents"), default_vocabulary())
+    found = bpe.encoded(read(spark, base_dir, "documents"), default_vocabulary())
+    return found.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    )
 
 
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
