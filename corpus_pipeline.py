@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockwatch.llm import near_copies, neighbour_quality, phrase_index, queries, repeated_bytes
+from blockwatch.llm import bpe, near_copies, neighbour_quality, phrase_index, queries, repeated_bytes
 from blockwatch.session import materialize
 
 
@@ -34,8 +34,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of each text."""
-    return queries.tokens(docs, queries.default_vocabulary())
+    """Token ids of each text, and the text that they decode to."""
+    return bpe.encoded(docs, queries.default_vocabulary())
 
 
 STAGES = [
