@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, near_copies, neighbour_quality, phrase_index, repeated_bytes
+from . import bpe, byte_language, near_copies, neighbour_quality, phrase_index, repeated_bytes, toxic_passages
 from .samples import id_bucket
 
 
@@ -73,3 +73,17 @@ def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predictions(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs, held_out = read(spark, base_dir, "documents"), id_bucket("doc_id", 5) == 0
+    lexicon = toxic_passages.fit_lexicon(docs, read(spark, base_dir, "labels").where(~held_out), "toxic")
+    return predictions(toxic_passages.toxic_passages(docs, lexicon), held_out)
+
+
+def text_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of those with a known one."""
+    docs, held_out = read(spark, base_dir, "documents"), id_bucket("doc_id", 3) == 1
+    found = byte_language.languages(docs, byte_language.fit_network(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
