@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, byte_language, near_copies, neighbour_quality, phrase_index, repeated_bytes, toxic_passages
+from . import bpe, byte_language, licences, near_copies, near_vectors, neighbour_quality, phrase_index, repeated_bytes, toxic_passages
 from .samples import id_bucket
 
 
@@ -87,3 +87,14 @@ def text_language(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, held_out = read(spark, base_dir, "documents"), id_bucket("doc_id", 3) == 1
     found = byte_language.languages(docs, byte_language.fit_network(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its place."""
+    return licences.licence_notices(read(spark, base_dir, "documents"))
+
+
+def near_vector_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of embeddings of one label with a cosine of 0.93 or more."""
+    found = near_vectors.near_vector_groups(read(spark, base_dir, "embeddings"), cosine=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

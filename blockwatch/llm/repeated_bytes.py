@@ -239,7 +239,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     starts = runs.join(found, CLASS).select("doc_id", "text_hash", "first", F.explode("ranges").alias("r"))
     covered = F.struct((F.col("first") + F.col("r.first")).alias("first"), (F.col("first") + F.col("r.end") + (length - 1)).alias("end"))
     spans = starts.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(covered)).alias("spans"))
-    return materialize(spans, "repeated-spans")
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.array([merged_spans(s.as_py()) for s in batch.column(2)], batch.schema.field(2).type)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], merged], names=["doc_id", "text_hash", "spans"])
+
+    return materialize(spans.mapInArrow(merge, f"doc_id long, text_hash int, spans {RANGES}"), "repeated-spans")
 
 
 def merged_spans(spans: list[dict] | None) -> list[dict]:
@@ -267,7 +273,7 @@ def kept_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [merged_spans(s.as_py()) for s in batch.column(2)]
+            spans = [s.as_py() or [] for s in batch.column(2)]
             kept = [cut(text.as_py().encode(), runs) for text, runs in zip(batch.column(1), spans)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.binary()), pa.array(spans, spans_type)], names=["doc_id", "text", "kept", "spans"])
 
@@ -280,7 +286,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     @F.arrow_udf("string")
     def remove(texts: pa.Array, columns: pa.Array) -> pa.Array:
         pairs = zip(texts, columns)
-        return pa.array([cut(t.as_py().encode(), merged_spans(s.as_py())).decode("utf-8", "ignore") if s.is_valid else t.as_py() for t, s in pairs], pa.string())
+        return pa.array([cut(t.as_py().encode(), s.as_py()).decode("utf-8", "ignore") if s.is_valid else t.as_py() for t, s in pairs], pa.string())
 
     spans = repeated_spans(keyed(docs), length).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("spans").alias("__spans"))
     joined = join_dimension(docs, spans, (F.col("doc_id") == F.col("__id")) & (F.hash(F.coalesce("text", F.lit(""))) == F.col("__hash")), "left")

@@ -28,7 +28,7 @@ from .wordbytes import ALPHANUMERIC, blocks, words
 
 SAMPLE_ROWS = 20_000
 LEAST_DOCUMENTS = 5
-PRIOR_DOCUMENTS = 200.0
+PRIOR_SHARE = 0.05  # weight of the prior, as a share of the sample's documents
 WORD_COST = 0.05
 EXPECTED = 0.01
 SEGMENTS = "array<struct<first_word:int,end_word:int,score:double>>"
@@ -161,15 +161,17 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample
     hashes, in_toxic, n = hashes[order], rows["toxic"].to_numpy()[order], rows["n"].to_numpy()[order]
     seen, all_words = corpus_counts(docs, hashes)
     # The prior: as many documents with the word as its corpus frequency would give on average.
-    prior = np.clip(seen / max(all_words, 1) * PRIOR_DOCUMENTS, 0.5, PRIOR_DOCUMENTS / 2)
+    weight = PRIOR_SHARE * (toxic + clean)
+    prior = np.clip(seen / max(all_words, 1) * weight, 0.5, max(weight / 2, 0.5))
     with_word = np.stack([in_toxic, n - in_toxic]) + prior
-    without = np.maximum(np.array([[toxic], [clean]]) + PRIOR_DOCUMENTS - with_word, 0.5)
+    without = np.maximum(np.array([[toxic], [clean]]) + weight - with_word, 0.5)
     odds = np.log(with_word / without)
     odds = odds[0] - odds[1]
     odds = np.maximum(odds - 2 * np.sqrt((1 / with_word).sum(axis=0)), 0.0)
     telling = odds > WORD_COST
-    hashes, odds, shares = hashes[telling], odds[telling], seen[telling] / max(all_words, 1)
-    table = Lexicon(hashes, odds, chance_decay(odds, shares * 0.5, WORD_COST), 1.0, 1.0, 0.0)
+    in_clean = seen / max(all_words, 1) * (n - in_toxic + 0.5) / (n + 1)  # share of each word in clean text
+    hashes, odds = hashes[telling], odds[telling]
+    table = Lexicon(hashes, odds, chance_decay(odds, in_clean[telling], WORD_COST), 1.0, 1.0, 0.0)
     best = best_segments(sample.select("label", "text"), table).toArrow()
     score, n_words, truth = (best[c].to_numpy().astype(float) for c in ("score", "n_words", "label"))
     # K makes the median best segment of clean texts with any segment as frequent as it is.
