@@ -390,12 +390,12 @@ def _stream_root(spark: SparkSession, label: str) -> str:
 
 
 def streaming_incident_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream = feeds.incident_stream(spark, base_dir, "incidents.parquet")
+    stream = feeds.incident_stream(spark, f"{base_dir}/incidents.parquet")
     return feeds.upsert_stream(stream, _stream_root(spark, "stream-upsert")).table()
 
 
 def streaming_monthly_total(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream = feeds.incident_stream(spark, base_dir, "incidents.parquet")
+    stream = feeds.incident_stream(spark, f"{base_dir}/incidents.parquet")
     return feeds.monthly_total_stream(
         stream,
         _stream_root(spark, "stream-monthly"),
@@ -406,7 +406,7 @@ def streaming_monthly_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def streaming_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream = feeds.incident_stream(spark, base_dir, "incidents.parquet")
+    stream = feeds.incident_stream(spark, f"{base_dir}/incidents.parquet")
     return feeds.enrichment_stream(
         stream,
         _stream_root(spark, "stream-enrich"),
@@ -417,7 +417,7 @@ def streaming_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def streaming_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream = feeds.incident_stream(spark, base_dir, "incidents.parquet")
+    stream = feeds.incident_stream(spark, f"{base_dir}/incidents.parquet")
     root = _stream_root(spark, "stream-daily")
     return feeds.daily_counts(stream, scans.read_table(spark, base_dir, "communities"), f"{root}/out", f"{root}/checkpoint")
 

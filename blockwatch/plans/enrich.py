@@ -111,9 +111,17 @@ def build_enriched_from(spark: SparkSession, base_dir: str, **kwargs) -> DataFra
 _STORE: dict[tuple[str, str], DataFrame] = {}
 
 
-def enriched_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The enriched table for the inputs under ``base_dir``, built and written once per session."""
+def enriched_incidents(spark: SparkSession, base_dir: str, rebuild: bool = False) -> DataFrame:
+    """The enriched table for the inputs under ``base_dir``, built and written once per session.
+
+    ``rebuild`` reads all inputs anew, for runs that must see rows landed since; later reads of the
+    session then get the new table.
+    """
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    if rebuild:
+        _STORE.pop(key, None)
+        if (index := _INDEXES.pop(key, None)) is not None:
+            index.release()
     table = _STORE.get(key)
     if table is None:
         table = materialize(build_enriched_from(spark, base_dir), "enriched")

@@ -46,25 +46,25 @@ def default_output_root(spark: SparkSession) -> str:
 
 
 def export_csv(tables: dict[str, DataFrame], output_root: str) -> list[tuple[str, int]]:
-    """Write each table as a header CSV folder (rows ascending by key); return row counts."""
-    written = []
-    for name in PUBLISHED:
-        df = tables[name]
-        publish.write_csv(df, output_root, name, _KEYS.get(name, ["year"]), _HEADERS.get(name))
-        written.append((name, df.count()))
-    return written
+    """Write all tables as header CSV folders (rows ascending by key), then publish them together.
+
+    Returns the row count of each.  A run stopped part-way leaves the earlier set published.
+    """
+    folders = {name: publish.write_folder(tables[name], output_root, name, _KEYS.get(name, ["year"]), _HEADERS.get(name)) for name in PUBLISHED}
+    publish.publish(next(iter(tables.values())).sparkSession, output_root, folders)
+    return [(name, tables[name].count()) for name in PUBLISHED]
 
 
 def full_refresh(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Rebuild and publish every output; returns the yearly totals."""
-    tables = published_tables(enriched_incidents(spark, base_dir))
+    tables = published_tables(enriched_incidents(spark, base_dir, rebuild=True))
     export_csv(tables, output_root or default_output_root(spark))
     return tables["yearly_total"]
 
 
 def csv_export(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Publish the five tables and report ``table_name`` and ``row_count`` of each."""
-    tables = published_tables(enriched_incidents(spark, base_dir))
+    tables = published_tables(enriched_incidents(spark, base_dir, rebuild=True))
     written = export_csv(tables, output_root or default_output_root(spark))
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 

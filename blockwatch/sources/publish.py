@@ -1,8 +1,8 @@
 """Publishing of the refresh outputs as header CSV folders with atomic replacement.
 
-Each output name is a versioned table (see :mod:`blockwatch.sources.store`): a run writes a fresh
-CSV folder and then commits it, so readers of ``published_folder`` see either the previous complete
-output or the new complete one, never a mix.
+A run writes each output to a fresh CSV folder and then names all of them in one commit record (see
+:mod:`blockwatch.sources.store`), so readers of ``published_folder`` see the previous complete set or the
+new complete set, never a mix.
 """
 
 from __future__ import annotations
@@ -15,19 +15,32 @@ from . import store
 CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
-def write_csv(df: DataFrame, root: str, name: str, sort_by: list[str], header_names: dict[str, str] | None = None) -> dict:
-    """Write ``df`` sorted by ``sort_by`` as a header CSV folder and commit it as ``name``.
+def write_folder(df: DataFrame, root: str, name: str, sort_by: list[str], header_names: dict[str, str] | None = None) -> str:
+    """Write ``df`` sorted by ``sort_by`` as a fresh header CSV folder, not published yet; return the folder.
 
     The sort is a range-partitioned global sort, so part files in name order hold ascending rows.
     """
     header_names = header_names or {}
-    out = df.orderBy(*sort_by).select(*[F.col(c).alias(header_names.get(c, c)) for c in df.columns])
-    return store.write_version(out, f"{root.rstrip('/')}/{name}", fmt="csv", options=CSV_OPTIONS, extra={"name": name})
+    folder = store.new_data_folder(f"{root.rstrip('/')}/{name}")
+    df.orderBy(*sort_by).select(*[F.col(c).alias(header_names.get(c, c)) for c in df.columns]).write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
+    return folder
+
+
+def publish(spark: SparkSession, root: str, folders: dict[str, str]) -> None:
+    """Make ``folders`` (by output name) the current outputs under ``root``, all at once."""
+    record = store.latest_commit(spark, root.rstrip("/")) or {"outputs": {}}
+    store.commit(spark, root.rstrip("/"), {"outputs": record["outputs"] | folders})
+
+
+def write_csv(df: DataFrame, root: str, name: str, sort_by: list[str], header_names: dict[str, str] | None = None) -> None:
+    """Write and publish a single output."""
+    publish(df.sparkSession, root, {name: write_folder(df, root, name, sort_by, header_names)})
 
 
 def published_folder(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest complete output ``name`` under ``root``."""
-    return store.current_folder(spark, f"{root.rstrip('/')}/{name}")
+    record = store.latest_commit(spark, root.rstrip("/"))
+    return record["outputs"].get(name) if record else None
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema) -> DataFrame:

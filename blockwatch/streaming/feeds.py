@@ -25,14 +25,14 @@ ENRICHED_STREAM_COLUMNS = (
 )
 
 
-def incident_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The incident files landing in ``folder`` (those matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(schemas.INCIDENTS).option("pathGlobFilter", file_glob)
+def incident_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The incidents at ``path`` as a stream: one file, or a folder in which files land."""
+    reader = spark.readStream.schema(schemas.INCIDENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    # A pattern that matches just this name: a plain stream path must be a folder.
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 def _run(stream: DataFrame, checkpoint: str, handler) -> None:
@@ -131,16 +131,17 @@ def daily_counts(stream: DataFrame, communities: DataFrame, sink: str, checkpoin
     passes it.  Returns the sink's rows.
     """
     dim = community_dimension(communities).select("community_area", "community")
-    # Watermarks need a zoned timestamp; the zone-less ``date`` is read in the session time zone,
-    # and days are cut at midnight UTC (clusters normally run with a UTC session zone).
+    # Watermarks need a zoned timestamp, and windows are cut at midnight UTC.  So the zone-less ``date``
+    # is taken as UTC here, and the start of its day is turned back below, whatever the session's zone.
+    zone = stream.sparkSession.conf.get("spark.sql.session.timeZone")
     counted = (
-        stream.withColumn("__event", F.col("date").cast("timestamp"))
+        stream.withColumn("__event", F.from_utc_timestamp(F.col("date").cast("timestamp"), zone))
         .withWatermark("__event", lateness)
         .dropDuplicatesWithinWatermark(["incident_id"])
         .join(F.broadcast(dim), "community_area", "inner")
         .groupBy(F.window("__event", "1 day").alias("__day"), "community")
         .agg(F.count(F.lit(1)).alias("incidents"))
-        .select(F.to_date(F.col("__day.start")).alias("day"), "community", "incidents")
+        .select(F.to_date(F.to_utc_timestamp(F.col("__day.start"), zone)).alias("day"), "community", "incidents")
     )
     query = (
         counted.writeStream.format("parquet")

@@ -32,18 +32,18 @@ def _landed(spark, base):
 def test_stream_upsert_and_monthly_totals(spark, small):
     landing = _landed(spark, small)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stream = feeds.incident_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
+    stream = feeds.incident_stream(spark, landing, max_files_per_trigger=1)
     table = feeds.upsert_stream(stream, os.path.join(root, "upsert"))
     got = table.table().select("incident_id", "updated_on").toPandas()
     want = current_incidents(read_table(spark, small, "incidents")).select("incident_id", "updated_on").toPandas()
     assert_same_rows(got, want, ["incident_id", "updated_on"])
     # A second run over the same checkpoint finds nothing new and changes nothing.
-    again = feeds.upsert_stream(feeds.incident_stream(spark, landing, "*.parquet", 1), os.path.join(root, "upsert"))
+    again = feeds.upsert_stream(feeds.incident_stream(spark, landing, 1), os.path.join(root, "upsert"))
     assert again.table().count() == len(want)
 
     index = StreetIndex.build(project_streets(read_table(spark, small, "streets")))
     monthly = feeds.monthly_total_stream(
-        feeds.incident_stream(spark, landing, "*.parquet", 1),
+        feeds.incident_stream(spark, landing, 1),
         os.path.join(root, "monthly"),
         read_table(spark, small, "streets"),
         read_table(spark, small, "communities"),
@@ -51,3 +51,23 @@ def test_stream_upsert_and_monthly_totals(spark, small):
     ).toPandas()
     expected = jobs.monthly_total(spark, small).toPandas()
     assert_same_rows(monthly, expected, list(expected.columns))
+
+
+def test_a_folder_of_part_files_streams_like_one_file(spark, small):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("incidents", "communities"):
+        read_table(spark, small, name).repartition(3).write.parquet(f"{base}/{name}.parquet")
+    for job in (jobs.streaming_incident_upsert, jobs.streaming_daily_counts):
+        assert job(spark, base).count() == job(spark, small).count() > 0
+
+
+def test_daily_counts_keep_their_day_in_any_time_zone(spark, small):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    days = {}
+    try:
+        for name in ("UTC", "America/Chicago"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            days[name] = {r[0] for r in jobs.streaming_daily_counts(spark, small).select(F.col("day").cast("string")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days["UTC"] == days["America/Chicago"]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from blockwatch import jobs
 from blockwatch.operators.versions import current_incidents
 from blockwatch.plans.current_table import CurrentIncidentTable, updated_on_batches
-from blockwatch.plans.refresh import incremental_refresh
-from blockwatch.sources import publish
+from blockwatch.plans.refresh import PUBLISHED, full_refresh, incremental_refresh
+from blockwatch.sources import publish, store
 from blockwatch.sources.scans import read_table
 
 from helpers import assert_same_rows
@@ -57,3 +57,17 @@ def test_published_csv_reads_back(spark, small):
     assert back.count() == monthly.count()
     months = [r[0] for r in back.collect()]
     assert months == sorted(months)
+
+
+def test_full_refresh_sees_rows_landed_since_the_last_one(spark, small):
+    base, out = _scratch(), os.path.join(_scratch(), "published")
+    for name in ("streets", "communities"):
+        read_table(spark, small, name).write.parquet(f"{base}/{name}.parquet")
+    incidents = read_table(spark, small, "incidents")
+    totals = []
+    for early in (True, False):
+        incidents.where((F.year("date") < 2020) == F.lit(early)).write.mode("append").parquet(f"{base}/incidents.parquet")
+        totals.append(full_refresh(spark, base, out).agg(F.sum("total_violent_count")).first()[0])
+    assert totals[0] < totals[1] == jobs.yearly_total(spark, small).agg(F.sum("total_violent_count")).first()[0]
+    record = store.latest_commit(spark, out)
+    assert record["seq"] == 2 and set(record["outputs"]) == set(PUBLISHED)
