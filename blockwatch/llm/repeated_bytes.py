@@ -38,7 +38,7 @@ ANCHOR = 200
 SORTED_CLASSES = 4096
 PIECE = 1 << 19
 
-RUNS = "doc_id long, text_hash int, anchor long, content long, first int, n int, place int"
+RUNS = "doc_id long, text_hash int, anchor long, content long, n int, place int, firsts array<int>"
 CLASS = ["anchor", "content", "n", "place"]
 RANGES = "array<struct<first:int,end:int>>"
 
@@ -80,11 +80,18 @@ def all_runs(docs: DataFrame, length: int, anchor: int) -> DataFrame:
         for batch in batches:
             for row, end, data, bounds in blocks(batch.column(2)):
                 found = [anchored_runs(data[a:b], length, anchor) for a, b in zip(bounds[:-1], bounds[1:])]
-                owner = pa.array(np.repeat(np.arange(row, end), [len(f[0]) for f in found]))
-                hashes = [pa.array(np.concatenate([f[k] for f in found]).view(np.int64)) for k in (0, 1)]
-                places = [pa.array(np.concatenate([f[k] for f in found]), pa.int32()) for k in (2, 3, 4)]
+                owner = np.repeat(np.arange(row, end), [len(f[0]) for f in found])
+                hashes, content, first, n, place = (np.concatenate([f[k] for f in found]) for k in range(5))
+                # Equal runs of one text, as in a line repeated many times, make one row.
+                order = np.lexsort((first, content, owner))
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(owner[order]) != 0) | (content[order][1:] != content[order][:-1])
+                at = np.flatnonzero(new)
+                one, rows = order[at], pa.array(owner[order[at]])
+                firsts = pa.ListArray.from_arrays(pa.array(np.append(at, len(order)), pa.int32()), pa.array(first[order], pa.int32()))
+                values = [pa.array(hashes[one].view(np.int64)), pa.array(content[one].view(np.int64)), pa.array(n[one], pa.int32()), pa.array(place[one], pa.int32())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(owner), batch.column(1).take(owner), *hashes, *places],
+                    [batch.column(0).take(rows), batch.column(1).take(rows), *values, firsts],
                     names=[f.split()[0] for f in RUNS.split(", ")],
                 )
 
@@ -226,9 +233,10 @@ def keyed(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges to remove: ``doc_id``, ``text_hash`` and ``spans`` (sorted, apart from each other)."""
     runs = materialize(all_runs(docs, length, ANCHOR), "anchored-runs")
-    often = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
+    times = F.sum(F.size("firsts")).alias("times")
+    often = runs.groupBy("anchor").agg(times).where("times > 1").select("anchor")
     runs = materialize(runs.join(often, "anchor"), "shared-runs")
-    classes = runs.groupBy(CLASS).agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "text_hash", "first")).alias("one"))
+    classes = runs.groupBy(CLASS).agg(times, F.min(F.struct("doc_id", "text_hash", F.col("firsts")[0].alias("first"))).alias("one"))
     classes = materialize(classes, "run-classes")
     several = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_classes")).where("n_classes > 1")
     contexts = materialize(run_contexts(docs, classes.join(several, "anchor").select(*CLASS, "one.*", "n_classes"), length), "run-bytes")
@@ -236,26 +244,28 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = found.unionByName(counted_windows(contexts.where(F.col("n_classes") > SORTED_CLASSES), length))
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("n").alias("end"))).cast(RANGES)
     found = classes.where("times > 1").select(*CLASS, whole.alias("ranges")).unionByName(found)
-    starts = runs.join(found, CLASS).select("doc_id", "text_hash", "first", F.explode("ranges").alias("r"))
-    covered = F.struct((F.col("first") + F.col("r.first")).alias("first"), (F.col("first") + F.col("r.end") + (length - 1)).alias("end"))
-    spans = starts.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(covered)).alias("spans"))
+    parts = runs.join(found, CLASS).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("firsts", "ranges")).alias("parts"))
+    spans_type = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            merged = pa.array([merged_spans(s.as_py()) for s in batch.column(2)], batch.schema.field(2).type)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], merged], names=["doc_id", "text_hash", "spans"])
+            merged = []
+            for parts in batch.column(2):
+                covered = {(at + r["first"], at + r["end"] + length - 1) for p in parts.as_py() for r in p["ranges"] for at in p["firsts"]}
+                merged.append(merged_spans(sorted(covered)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(merged, spans_type)], names=["doc_id", "text_hash", "spans"])
 
-    return materialize(spans.mapInArrow(merge, f"doc_id long, text_hash int, spans {RANGES}"), "repeated-spans")
+    return materialize(parts.mapInArrow(merge, f"doc_id long, text_hash int, spans {RANGES}"), "repeated-spans")
 
 
-def merged_spans(spans: list[dict] | None) -> list[dict]:
+def merged_spans(spans: list[tuple[int, int]]) -> list[dict]:
     """Sorted byte ranges without overlaps."""
     runs: list[dict] = []
-    for span in spans or ():
-        if runs and span["first"] <= runs[-1]["end"]:
-            runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+    for first, end in spans:
+        if runs and first <= runs[-1]["end"]:
+            runs[-1]["end"] = max(runs[-1]["end"], end)
         else:
-            runs.append(span)
+            runs.append({"first": first, "end": end})
     return runs
 
 
