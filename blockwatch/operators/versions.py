@@ -2,8 +2,7 @@
 
 Rows with the same ``incident_id`` and ``updated_on`` are identical copies, so "the row with the
 latest ``updated_on``" is well defined.  The reduction is ``row_number() = 1`` over
-``incident_id``; Spark plans it with a partial per-task group limit before the shuffle (map-side
-combine), so repeated pulls collapse before they travel.  ``incident_id`` is near-unique, so the
+``incident_id`` after one shuffle of all pulled rows.  ``incident_id`` is near-unique, so the
 shuffle has no hot key.
 """
 
