@@ -31,9 +31,9 @@ from ..session import materialize
 
 COSINE = 0.93
 BLOCK_VECTORS = 1024
-SHARD_VECTORS = 3000
-MOST_PIVOTS = 2048
-OVERLAP = 4
+SHARD_VECTORS = 500
+MOST_PIVOTS = 8192
+OVERLAP = 2
 CLUSTER_VECTORS = 128
 NEAREST, EDGES, SLACK = 48, 12, 1.2
 BREADTH = 16
@@ -115,15 +115,21 @@ def shard_links(vectors: DataFrame, cosine: float, overlap: int) -> DataFrame:
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     wanted = min(MOST_PIVOTS, -(-largest // SHARD_VECTORS)) or 1
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).collect()
-    shared = vectors.sparkSession.sparkContext.broadcast([np.frombuffer(r.unit) for r in chosen])
+    pivots = [np.frombuffer(unit) for unit in dict.fromkeys(bytes(r.unit) for r in chosen)]
+    pivots = pivots if len(pivots) > overlap else pivots[:1]  # otherwise all shards would hold all vectors
+    places = {size: [k for k, p in enumerate(pivots) if len(p) == size] for size in {len(p) for p in pivots}}
+    shared = vectors.sparkSession.sparkContext.broadcast((len(pivots), {size: (at, np.stack([pivots[k] for k in at])) for size, at in places.items()}))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivots = shared.value
+        n_pivots, by_size = shared.value
         for batch in batches:
             shards = []
             for unit in batch.column(2):
                 vector = np.frombuffer(unit.as_py())
-                like = np.array([p @ vector if len(p) == len(vector) else -2.0 for p in pivots])
+                like = np.full(n_pivots, -2.0)
+                if len(vector) in by_size:
+                    at, same_size = by_size[len(vector)]
+                    like[at] = same_size @ vector
                 shards.append(np.sort(np.argsort(-like, kind="stable")[:overlap]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards, pa.list_(pa.int32()))], names=["vec_id", "label", "unit", "shards"])
 
