@@ -22,6 +22,7 @@ and leaves out what is left of such a character.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cmp_to_key
 
@@ -120,7 +121,7 @@ POWERS = powers_for(4 * LENGTH)[0][: 4 * LENGTH].tolist()
 
 def longest_extensions(texts: list[bytes], starts: list[int]) -> np.ndarray:
     """For each text's suffix from its start, the longest prefix that it shares with another one's."""
-    suffixes = [(t, prefix_hashes(np.frombuffer(t, np.uint8)).tolist(), s) for t, s in zip(texts, starts)]
+    suffixes = [(t, array("Q", prefix_hashes(np.frombuffer(t, np.uint8)).tobytes()), s) for t, s in zip(texts, starts)]
 
     def compare(i: int, j: int) -> int:
         a, b = suffixes[i], suffixes[j]
