@@ -10,14 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import arrest_model, boundaries, classify, clusters, geocode, headlines, profiles, quality, sketches, summaries, trends
+from .operators import (
+    arrest_links,
+    arrest_model,
+    boundaries,
+    classify,
+    clusters,
+    geocode,
+    headlines,
+    profiles,
+    quality,
+    reporting,
+    sketches,
+    summaries,
+    trends,
+)
 from .operators.nearest import nearest_street_pairs
 from .operators.versions import current_incidents
+from .plans.enrich import classified, enrich_current, street_index
 from .plans.enrich import enriched_incidents as _enriched
-from .plans.enrich import street_index
 from .plans import refresh
 from .plans.current_table import CurrentIncidentTable, updated_on_batches
-from .session import join_dimension, work_dir
+from .session import join_dimension, materialize, work_dir
 from .sources import store
 from .streaming import feeds
 from .sources import scans
@@ -143,6 +157,10 @@ def top_violent_streets(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.top_violent_streets(yearly, _streets(spark, base_dir), k=10)
 
 
+def street_hotspot_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.hotspot_persistence(top_violent_streets(spark, base_dir))
+
+
 def community_street_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.community_street_summary(_enriched(spark, base_dir), _communities(spark, base_dir))
 
@@ -247,6 +265,10 @@ def beat_yearly_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.period_totals(_enriched(spark, base_dir), by=["beat"], period="year")
 
 
+def beat_monthly_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _monthly(spark, base_dir, by=["beat"])
+
+
 def ward_yearly_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.period_totals(_enriched(spark, base_dir), by=["ward"], period="year")
 
@@ -301,6 +323,43 @@ def arrest_case_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.arrest_case_match(scans.read_table(spark, base_dir, "arrests"), _current(spark, base_dir))
 
 
+def revision_effect_on_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly totals as first reported just after each month, against the current ones."""
+    first = classified(reporting.first_reported_versions(scans.read_table(spark, base_dir, "incidents")))
+    first = enrich_current(first, _streets(spark, base_dir), scans.read_table(spark, base_dir, "communities"), street_index(spark, base_dir))
+    return reporting.compare_totals(trends.period_totals(first), _monthly(spark, base_dir))
+
+
+def late_report_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reporting.late_report_projection(scans.read_table(spark, base_dir, "incidents"))
+
+
+# ----------------------------------------------------------------------------- arrests and cases
+
+_LINKS: dict[tuple[str, str], DataFrame] = {}
+
+
+def _arrest_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table of arrests with their incidents, written once per session for all arrest summaries."""
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    if key not in _LINKS:
+        arrests = scans.read_table(spark, base_dir, "arrests")
+        _LINKS[key] = materialize(arrest_links.arrest_links(arrests, _flagged(spark, base_dir), _communities(spark, base_dir)), "arrest-links")
+    return _LINKS[key]
+
+
+def arrest_link(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _arrest_links(spark, base_dir).select(*arrest_links.LINK_COLUMNS)
+
+
+def arrest_lag_by_offence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arrest_links.lag_by_offence(_arrest_links(spark, base_dir))
+
+
+def charge_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arrest_links.charge_severity(_arrest_links(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------- offence profiles
 
 

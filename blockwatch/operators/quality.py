@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.arrest_links import left_join_case
 from ..operators.geocode import has_point, is_bad_geocode
 from ..functions.projection import project_columns
 
@@ -119,7 +120,7 @@ def arrest_case_match(arrests: DataFrame, current: DataFrame) -> DataFrame:
     """
     records = arrests.dropDuplicates(["cb_no"]).select("cb_no", "case_number", "arrest_date")
     cases = current.where(F.col("case_number").isNotNull()).select("case_number").distinct().withColumn("__hit", F.lit(True))
-    joined = records.join(cases, "case_number", "left")
+    joined = left_join_case(records, cases)
     has_case = F.col("case_number").isNotNull()
     return joined.groupBy(F.year("arrest_date").alias("year")).agg(
         F.count(F.lit(1)).alias("arrest_records"),

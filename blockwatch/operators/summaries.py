@@ -215,6 +215,22 @@ def top_violent_streets(yearly_counts: DataFrame, streets: DataFrame, k: int = 1
     return named.select("year", "trans_id", "street_nam", "yearly_violent_count", F.col("rank").cast("int"))
 
 
+def hotspot_persistence(top_streets: DataFrame, min_years: int = 3) -> DataFrame:
+    """Runs of consecutive years in which a street is among ``top_streets``; ``chronic`` from ``min_years`` on."""
+    nth = F.row_number().over(Window.partitionBy("trans_id").orderBy("year"))
+    runs = top_streets.withColumn("__run", F.col("year") - nth).groupBy("trans_id", "__run").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.first("street_nam", ignorenulls=True).alias("street_nam"),
+        _sum("yearly_violent_count", "violent_count"),
+        F.min("rank").alias("best_rank"),
+    )
+    years = F.col("last_year") - F.col("first_year") + 1
+    return runs.select(
+        "trans_id", "first_year", "last_year", years.alias("years"), "street_nam", "violent_count", "best_rank", (years >= min_years).alias("chronic")
+    )
+
+
 def community_street_summary(enriched: DataFrame, communities_dim: DataFrame) -> DataFrame:
     """Per (community, street): counts and arrests with unrounded, zero-guarded rates.
 

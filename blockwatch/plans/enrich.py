@@ -48,9 +48,14 @@ def add_calendar(df: DataFrame, date: str = "date") -> DataFrame:
     )
 
 
+def classified(rows: DataFrame, rules: OffenceRules = DEFAULT_RULES) -> DataFrame:
+    """``rows`` with flags, indicators and calendar keys (no filter applied)."""
+    return add_calendar(add_arrest_indicators(add_offence_flags(rows, rules)))
+
+
 def classified_current(incidents: DataFrame, rules: OffenceRules = DEFAULT_RULES) -> DataFrame:
     """Current incidents with flags, indicators and calendar keys (no filter applied)."""
-    return add_calendar(add_arrest_indicators(add_offence_flags(current_incidents(incidents), rules)))
+    return classified(current_incidents(incidents), rules)
 
 
 def enrich_current(

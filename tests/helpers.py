@@ -30,7 +30,7 @@ def _norm(v):
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].astype(object).itertuples(index=False):
-        out.append(tuple(None if (x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NaT) else _norm(x) for x in rec))
+        out.append(tuple(None if (x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NaT or x is pd.NA) else _norm(x) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
