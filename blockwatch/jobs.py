@@ -166,8 +166,7 @@ def community_street_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def neighborhood_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    street = summaries.community_street_summary(_enriched(spark, base_dir), _communities(spark, base_dir))
-    return summaries.neighborhood_summary(street)
+    return summaries.neighborhood_summary(_enriched(spark, base_dir), _communities(spark, base_dir))
 
 
 # ------------------------------------------------------------------------------ citywide trends
@@ -235,7 +234,8 @@ def yearly_rate_drop(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def captions(spark: SparkSession, base_dir: str) -> DataFrame:
-    monthly = _monthly(spark, base_dir)
+    # Six figures read the monthly totals, so these are written once.
+    monthly = materialize(_monthly(spark, base_dir), "caption-months")
     yearly = trends.years_from_months(monthly)
     return headlines.captions(
         headlines.arrest_gap(yearly),

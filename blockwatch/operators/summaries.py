@@ -231,13 +231,9 @@ def hotspot_persistence(top_streets: DataFrame, min_years: int = 3) -> DataFrame
     )
 
 
-def community_street_summary(enriched: DataFrame, communities_dim: DataFrame) -> DataFrame:
-    """Per (community, street): counts and arrests with unrounded, zero-guarded rates.
-
-    ``gun_poss_arrests`` here always counts possession arrests.  Grouped on the integer community
-    code; the name and boundary text are joined to the aggregate, not to incident rows.
-    """
-    agg = enriched.groupBy("community_area", "trans_id").agg(
+def _community_street_counts(enriched: DataFrame) -> DataFrame:
+    """Six counts per (``community_area``, ``trans_id``)."""
+    return enriched.groupBy("community_area", "trans_id").agg(
         F.count("case_number").alias("total_incidents"),
         _sum("is_violent", "violent_incidents"),
         _sum("gun_possession", "gun_poss_count"),
@@ -245,6 +241,15 @@ def community_street_summary(enriched: DataFrame, communities_dim: DataFrame) ->
         _sum("violent_arrests"),
         _sum("gun_poss_arrests"),
     )
+
+
+def community_street_summary(enriched: DataFrame, communities_dim: DataFrame) -> DataFrame:
+    """Per (community, street): counts and arrests with unrounded, zero-guarded rates.
+
+    ``gun_poss_arrests`` here always counts possession arrests.  Grouped on the integer community
+    code; the name and boundary text are joined to the aggregate, not to incident rows.
+    """
+    agg = _community_street_counts(enriched)
     dim = communities_dim.select("community_area", "community", "comm_geom")
     out = join_dimension(agg, dim, "community_area", "inner")
     return out.select(
@@ -263,8 +268,11 @@ def community_street_summary(enriched: DataFrame, communities_dim: DataFrame) ->
     )
 
 
-def neighborhood_summary(street_summary: DataFrame) -> DataFrame:
-    """Per community: streets with incidents, summed counts and the percent of streets meeting four conditions."""
+def neighborhood_summary(enriched: DataFrame, communities_dim: DataFrame) -> DataFrame:
+    """Per community: streets with incidents, summed counts and the percent of streets meeting four conditions.
+
+    Names and boundaries are joined once the counts are down to one row per community.
+    """
     counts = ("total_incidents", "violent_incidents", "gun_poss_count", "total_arrests", "violent_arrests", "gun_poss_arrests")
     conds = {
         "pct_streets_with_gun_possession": "gun_poss_count",
@@ -272,13 +280,13 @@ def neighborhood_summary(street_summary: DataFrame) -> DataFrame:
         "pct_streets_with_violent_incident": "violent_incidents",
         "pct_streets_with_violent_arrest": "violent_arrests",
     }
-    agg = street_summary.groupBy("community").agg(
-        F.countDistinct("trans_id").alias("total_streets"),
+    agg = _community_street_counts(enriched).groupBy("community_area").agg(
+        F.count("trans_id").alias("total_streets"),
         *[_sum(c) for c in counts],
-        F.first("comm_geom", ignorenulls=True).alias("comm_geom"),
         *[F.count_if(F.col(c) > 0).alias(f"__n_{name}") for name, c in conds.items()],
     )
-    return agg.select(
+    dim = communities_dim.select("community_area", "community", "comm_geom")
+    return join_dimension(agg, dim, "community_area", "inner").select(
         "community",
         "total_streets",
         *counts,

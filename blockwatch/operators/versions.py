@@ -35,19 +35,3 @@ def current_incidents(incidents: DataFrame) -> DataFrame:
     rows = incidents.where(F.col("incident_id").isNotNull())
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return latest_versions(rows.repartition(parts, "incident_id"))
-
-
-def first_and_latest(rows: DataFrame, key: str = "incident_id", version: str = "updated_on") -> DataFrame:
-    """Per key: the earliest and the latest version as structs, and the number of distinct rows.
-
-    Aggregates with ``min_by``/``max_by`` so each incident is reduced in one hash-partitioned pass.
-    """
-    cols = rows.columns
-    payload = F.struct(*[F.col(c) for c in cols])
-    distinct_rows = rows.dropDuplicates()
-    return distinct_rows.groupBy(key).agg(
-        F.min_by(payload, F.col(version)).alias("first"),
-        F.max_by(payload, F.col(version)).alias("latest"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.max(F.col(version)).alias("latest_version"),
-    )

@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.projection import project_columns, project_geometry
 from . import schemas
@@ -141,7 +140,3 @@ def yearly_sample(incidents: DataFrame, n: int = 200) -> DataFrame:
         .where(F.col("__bw_rn") <= n)
         .select(*cols)
     )
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
