@@ -11,7 +11,8 @@ more than ``2 * BLOCK_VECTORS`` vectors.  In a task:
 3. what was found is confirmed by its cosine in double precision.
 
 A pair that shares several shards counts in the first.  The result is audited against exact search for a
-sample of vectors; if recall is below ``LEAST_RECALL``, the search repeats with twice the overlap.
+sample of different vectors.  Each that has links counts the same, so a large group cannot hide what small
+ones lose.  If recall is below ``LEAST_RECALL``, the search repeats with twice the overlap and breadth.
 
 Rows: vectors that are null, zero or hold null or non-finite components, and vectors without a label, are
 linked with nothing.  Repeated rows of an id count as one vector.
@@ -37,7 +38,7 @@ OVERLAP = 2
 CLUSTER_VECTORS = 128
 NEAREST, EDGES, SLACK = 48, 12, 1.2
 BREADTH = 16
-AUDITED = 500
+AUDITED = 2000
 LEAST_RECALL = 0.98
 
 
@@ -80,8 +81,10 @@ def pruned_edges(distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([a for a, _ in edges] or [every[:0]]), np.concatenate([b for _, b in edges] or [every[:0]])
 
 
-def in_range(vectors: np.ndarray, cosine: float) -> np.ndarray:
-    """Which pairs of ``vectors`` the graph search finds at ``cosine`` or more."""
+def in_range(vectors: np.ndarray, cosine: float, breadth: int = BREADTH) -> np.ndarray:
+    """Which pairs of ``vectors`` the graph search finds at ``cosine`` or more, after ``breadth`` steps at least."""
+    every = vectors
+    vectors, place = np.unique(vectors.round(12), axis=0, return_inverse=True)  # copies are one node of the graph
     n = len(vectors)
     distance = 1 - vectors @ vectors.T
     pivots = np.random.default_rng(n).choice(n, -(-n // CLUSTER_VECTORS), replace=False)
@@ -89,6 +92,8 @@ def in_range(vectors: np.ndarray, cosine: float) -> np.ndarray:
     graph, medoids = np.zeros((n, n), bool), []
     for k in range(len(pivots)):
         own = np.flatnonzero((near_pivots == k).any(axis=1))
+        if not len(own):
+            continue
         inside = distance[np.ix_(own, own)]
         a, b = pruned_edges(inside)
         graph[own[a], own[b]] = graph[own[b], own[a]] = True
@@ -99,15 +104,17 @@ def in_range(vectors: np.ndarray, cosine: float) -> np.ndarray:
     while len(rows):
         best = waiting[rows].argmin(axis=1)
         reached = waiting[rows, best]
-        going = reached < np.inf if turn < BREADTH else reached <= 1 - cosine
+        going = reached < np.inf if turn < breadth else reached <= 1 - cosine
         rows, best, turn = rows[going], best[going], turn + 1
         waiting[rows, best] = np.inf
         row, found = np.nonzero(graph[best] & ~seen[rows])
         row = rows[row]
         seen[row, found], waiting[row, found] = True, distance[row, found]
     seen |= seen.T
-    np.fill_diagonal(seen, False)
-    return seen & (vectors @ vectors.T >= cosine)
+    np.fill_diagonal(seen, True)
+    found = seen[np.ix_(place, place)] & (every @ every.T >= cosine)
+    np.fill_diagonal(found, False)
+    return found
 
 
 def shard_links(vectors: DataFrame, cosine: float, overlap: int) -> DataFrame:
@@ -140,9 +147,11 @@ def shard_links(vectors: DataFrame, cosine: float, overlap: int) -> DataFrame:
     cells = placed.join(blocks, key).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")).cast("int"))
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
+    breadth = BREADTH * overlap // OVERLAP
+
     def compare(cell: pa.Table) -> pa.Table:
         ids, shard, own = cell["vec_id"].to_numpy(), cell["shard"][0].as_py(), cell["own"].to_numpy()
-        a, b = np.nonzero(np.triu(in_range(np.stack([np.frombuffer(u.as_py()) for u in cell["unit"]]), cosine)))
+        a, b = np.nonzero(np.triu(in_range(np.stack([np.frombuffer(u.as_py()) for u in cell["unit"]]), cosine, breadth)))
         if cell["low"][0] != cell["high"][0]:
             a, b = a[own[a] != own[b]], b[own[a] != own[b]]
         shards = np.array(cell["shards"].to_pylist())
@@ -161,24 +170,35 @@ def shard_links(vectors: DataFrame, cosine: float, overlap: int) -> DataFrame:
 
 
 def recall(vectors: DataFrame, counts: DataFrame, cosine: float) -> float:
-    """Share of the true links that ``counts`` (``vec_id``, ``n_links``) has, for a bounded sample of vectors."""
-    asked = vectors.orderBy(F.xxhash64(F.lit(7), "vec_id"), "vec_id").limit(AUDITED).collect()
-    shared = vectors.sparkSession.sparkContext.broadcast([(r.vec_id, r.label, np.frombuffer(r.unit)) for r in asked])
+    """Mean share of its true links that a linked vector has in ``counts`` (``vec_id``, ``n_links``).
+
+    Taken over a bounded sample in which equal vectors are one.
+    """
+    different = vectors.groupBy("label", F.xxhash64("unit")).agg(F.min("vec_id").alias("vec_id"))
+    chosen = different.orderBy(F.xxhash64(F.lit(7), "vec_id"), "vec_id").limit(AUDITED).select("vec_id")
+    kinds: dict[tuple[str, int], list] = {}
+    for r in vectors.join(F.broadcast(chosen), "vec_id").collect():
+        kinds.setdefault((r.label, len(r.unit)), []).append((r.vec_id, np.frombuffer(r.unit)))
+    asked = {kind: (np.array([i for i, _ in rows]), np.stack([v for _, v in rows])) for kind, rows in kinds.items()}
+    shared = vectors.sparkSession.sparkContext.broadcast(asked)
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value), np.int64)
+        total = {kind: np.zeros(len(ids), np.int64) for kind, (ids, _) in shared.value.items()}
         for batch in batches:
-            ids, labels = batch.column(0).to_numpy(), np.array(batch.column(1).to_pylist())
-            rows = [np.frombuffer(u.as_py()) for u in batch.column(2)]
-            for k, (vec_id, label, vector) in enumerate(shared.value):
-                same = np.flatnonzero((labels == label) & (ids != vec_id))
-                same = [i for i in same if len(rows[i]) == len(vector)]
-                total[k] += (np.stack([rows[i] for i in same]) @ vector >= cosine).sum() if same else 0
-        yield pa.RecordBatch.from_arrays([pa.array([v for v, _, _ in shared.value], pa.int64()), pa.array(total)], names=["vec_id", "n"])
-
-    truth = vectors.mapInArrow(exact, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
-    have, want = truth.join(counts, "vec_id", "left").agg(F.sum(F.least("n", F.coalesce("n_links", F.lit(0)))), F.sum("n")).first()
-    return have / want if want else 1.0
+            ids, units, places = batch.column(0).to_numpy(), batch.column(2).to_pylist(), {}
+            for k, kind in enumerate(zip(batch.column(1).to_pylist(), map(len, units))):
+                places.setdefault(kind, []).append(k)
+            for kind in places.keys() & total.keys():
+                at, (own, rows) = places[kind], shared.value[kind]
+                near = np.stack([np.frombuffer(units[k]) for k in at]) @ rows.T >= cosine
+                total[kind] += (near & (ids[at][:, None] != own)).sum(axis=0)
+        for kind, n in total.items():
+            yield pa.RecordBatch.from_arrays([pa.array(shared.value[kind][0], pa.int64()), pa.array(n)], names=["vec_id", "n"])
+
+    truth = vectors.mapInArrow(exact, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n")).where("n > 0")
+    share = F.least("n", F.coalesce("n_links", F.lit(0))) / F.col("n")
+    found = truth.join(counts, "vec_id", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if found is None else found
 
 
 def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:

@@ -40,3 +40,18 @@ def test_same_links_as_comparing_all_pairs(spark, tmp_path, monkeypatch):
 
 def test_no_vectors(spark):
     assert near_vectors.near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_large_group_does_not_hide_lost_pairs(spark, monkeypatch):
+    # Vectors made up for the test: one group of copies, and pairs just in range of each other.
+    monkeypatch.setattr(near_vectors, "SHARD_VECTORS", 30)
+    rng = np.random.default_rng(3)
+    first, side = rng.normal(size=(2, 600, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    side -= (side * first).sum(axis=1, keepdims=True) * first
+    second = 0.935 * first + (1 - 0.935**2) ** 0.5 * side / np.linalg.norm(side, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate([*first, *second, *[rng.normal(size=64)] * 600])]
+    got = near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    links = {r.vec_id: r.n_links for r in got.collect()}
+    assert sum(links[i] for i in range(1200)) >= 0.97 * 1200
+    assert {links[i] for i in range(1200, 1800)} == {599}
