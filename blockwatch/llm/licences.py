@@ -39,6 +39,14 @@ SENTENCES = {
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+# Other wordings of known sentences, as in the published file headers.
+WORDINGS = {
+    'Licensed under the Apache License, Version 2.0 (the "License")': "apache-notice",
+    'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License")': "apache-notice",
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0": "apache-copy",
+    "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0": "apache-copy",
+}
+
 # Ordered rules: licence, then the identifiers it consists of.
 RULES = [
     ("Apache-2.0", ("apache-notice", "apache-comply", "apache-copy", "apache-basis")),
@@ -65,7 +73,7 @@ def normalised(text: str) -> tuple[str, ...]:
     return tuple(WORD.findall(text.lower()))
 
 
-KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
+KNOWN = {normalised(text): name for name, text in [*SENTENCES.items(), *((name, text) for text, name in WORDINGS.items())]}
 BEGUN = {words[:k] for words in KNOWN for k in range(1, len(words) + 1)}
 
 

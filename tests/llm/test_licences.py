@@ -18,3 +18,50 @@ def test_every_known_sentence_passes_the_first_filter():
     import re
 
     assert all(re.search(licences.HINT, text, re.I) for text in licences.SENTENCES.values())
+
+
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+
+FOUNDATION = """Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements.  See the NOTICE file distributed with
+this work for additional information regarding copyright ownership.
+The ASF licenses this file to You under the Apache License, Version 2.0
+(the "License"); you may not use this file except in compliance with
+the License.  """ + APACHE[APACHE.index("You may obtain") :]
+
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
+
+def test_headers_as_published():
+    for text, licence, last in [(APACHE, "Apache-2.0", "implied"), (FOUNDATION, "Apache-2.0", "implied"), (BSD, "BSD-3-Clause", "permission"), (MOZILLA, "MPL-2.0", "2.0")]:
+        for shown in (text, "".join(f" * {line}\n" for line in text.splitlines()), text.replace("License at\n\n    http", "License at http")):
+            assert [(name, shown[:end].split()[-1]) for name, _, end in licences.notices(shown)] == [(licence, last)]
