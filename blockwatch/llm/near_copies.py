@@ -160,6 +160,19 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
 
 def without_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The documents that have the smallest id of their group of near-copies, with all their columns."""
-    dropped = near_copy_groups(docs, width, percent).where("doc_id != component_id").select("doc_id")
-    return join_dimension(docs, materialize(dropped, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-copies, the one with the smallest id, with all its columns.
+
+    Rows that share an id are told apart by a hash of id and text; of rows that share both, one stays.
+    """
+    row = F.xxhash64(F.col("doc_id").cast("long"), "text")
+    groups = near_copy_groups(docs.select(row.alias("doc_id"), "text"), width, percent).withColumnRenamed("doc_id", "__row")
+    groups = materialize(groups.groupBy("__row").agg(F.min("component_id").alias("group"), F.count(F.lit(1)).alias("times")), "near-groups")
+    copies = groups.where("__row != group").select("__row", "group")
+    members = copies.union(copies.select("group", "group").distinct())
+    members = materialize(members.join(docs.select(row.alias("__row"), F.col("doc_id").cast("long")).distinct(), "__row"), "near-members")
+    kept = members.groupBy("group").agg(F.min(F.struct("doc_id", "__row")).alias("one")).select("one.__row")
+    dropped = materialize(members.join(kept, "__row", "left_anti").select("__row"), "near-copies")
+    repeated = materialize(groups.where("times > 1").select("__row").join(dropped, "__row", "left_anti"), "repeated-rows")
+    named = docs.withColumn("__row", row)
+    single = join_dimension(named, dropped.union(repeated), "__row", "left_anti")
+    return single.unionByName(join_dimension(named, repeated, "__row").dropDuplicates(["__row"])).select(docs.columns)

@@ -1,7 +1,7 @@
 import random
 import re
 
-from blockwatch.llm import near_copies, queries
+from blockwatch.llm import near_copies, queries, repeated_bytes
 
 
 def shingles(text, width):
@@ -52,3 +52,15 @@ def test_blocks_of_a_large_group_meet(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert near_copies.near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_rows_keep_their_text_once(spark):
+    # Made-up rows: a part file landed twice, and one id with a revised and with an unrelated text.
+    rng = random.Random(2)
+    text = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(150))
+    one, two, three, other = text(), text(), text(), text()
+    rows = [(1, one), (2, two), (3, three)] * 2 + [(3, f"{three} end"), (4, two), (4, other), (5, None)]
+    left = near_copies.without_near_copies(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string"))
+    got = repeated_bytes.without_repeats(left).collect()
+    assert sorted((r.doc_id, r.text or "") for r in got if r.doc_id != 3) == [(1, one), (2, two), (4, other), (5, "")]
+    assert [r.text in (three, f"{three} end") for r in got if r.doc_id == 3] == [True]
