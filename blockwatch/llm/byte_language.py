@@ -1,7 +1,7 @@
 """Language of texts by a small bidirectional gated recurrent network over bytes.
 
 The network is trained here, in numpy, by backpropagation through time on windows of a bounded sample of
-labelled texts.  Whole texts are cut into windows of ``WINDOW`` bytes; both directions read each window, every
+labelled texts; a text shorter than a window is repeated until it fills one.  Whole texts are cut into windows of ``WINDOW`` bytes; both directions read each window, every
 byte gets language probabilities, and their mean over all bytes of a text is the text's.  Windows of many
 texts are read side by side, longest first, so a step of the recurrence is one small matrix product.
 
@@ -125,10 +125,10 @@ def fit_network(docs: DataFrame, label: str = "lang", sample_rows: int = SAMPLE_
     """Train on windows of at most ``sample_rows`` documents with a label; None if there are none."""
     known = docs.where(F.col(label).isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = known.select(F.col("doc_id").alias("id"), F.col(label).cast("string").alias("truth")).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    part = F.col("text").cast("binary")
-    starts = [F.substring(part, F.floor((F.octet_length("text") - TRAINED_WINDOW) * k / SAMPLE_WINDOWS).cast("int") + 1, F.lit(TRAINED_WINDOW)) for k in range(SAMPLE_WINDOWS)]
-    long_enough = docs.where(F.octet_length("text") >= TRAINED_WINDOW)
-    rows = long_enough.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("id", "truth", F.explode(F.array(*starts)).alias("bytes")).orderBy("id", "bytes").collect()
+    filled = F.expr(f"if(octet_length(text) < {TRAINED_WINDOW}, repeat(concat(text, ' '), {TRAINED_WINDOW} div (octet_length(text) + 1) + 1), text)")
+    part = F.col("filled").cast("binary")
+    starts = [F.substring(part, F.floor((F.octet_length("filled") - TRAINED_WINDOW) * k / SAMPLE_WINDOWS).cast("int") + 1, F.lit(TRAINED_WINDOW)) for k in range(SAMPLE_WINDOWS)]
+    rows = known.select("doc_id", filled.alias("filled")).join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("id", "truth", F.explode(F.array(*starts)).alias("bytes")).orderBy("id", "bytes").collect()
     languages = sorted({r.truth for r in rows})
     if not languages:
         return None

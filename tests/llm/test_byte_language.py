@@ -45,3 +45,13 @@ def test_odd_rows(spark):
     assert own.fit_network(docs.where("lang is null")) is None
     assert {r.lang_pred for r in own.languages(docs, None).collect()} == {"und"}
     assert own.languages(docs.where("false"), net).count() == 0
+
+
+def test_languages_known_from_short_texts_only(spark):
+    # Headlines made up for the test, all shorter than a training window.
+    rows = [(i, ("qwx zzq", "zzq xxw qwx")[i % 2], "q") for i in range(10)] + [(i, ("aeo uia", "oie")[i % 2], "a") for i in range(10, 20)]
+    docs = spark.createDataFrame(rows + [(20, None, "q")], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in own.languages(docs, own.fit_network(docs)).collect()}
+    assert got == {i: lang for i, _, lang in rows} | {20: "und"}
+    long = spark.createDataFrame([(i, "bnm kjh " * 20, "b") for i in range(30, 40)], docs.schema)
+    assert own.fit_network(docs.union(long)).languages == ["a", "b", "q"]
