@@ -7,8 +7,9 @@
    coordinate with about the sets' similarity, with the same concentration as independent minima.
 2. Documents with equal sets are one class, and only its smallest id goes on.
 3. Classes that share a band are candidates.  Each band links its members to its smallest id only, so a
-   band of any size gives one row per member.  Links of classes with fewer than two common bands are
-   dropped; a pair at the threshold of 0.8 fails that with a chance of about 3 in a million.
+   band of any size gives one row per member.  All these links stay, so any two members of a band are in one
+   group, whatever the smallest is like.  A pair at the threshold of 0.8 shares no band with a chance of about
+   3 in a million.
 4. Chained candidates make groups.  A group is cut into cells of bounded size that together hold all
    pairs of its blocks.  In a cell documents are compared exactly, on full sets, with all others at once;
    only documents outside the largest class found so far need that.  Cells return spanning links.
@@ -32,7 +33,7 @@ from .wordbytes import MULTIPLIER, NOT_SPACE, blocks, mix, shingle_sets, words
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-BANDS, ROWS = 40, 5
+BANDS, ROWS = 70, 8
 CELL_DOCUMENTS = 1024
 CELL_SHINGLES = 1_500_000
 
@@ -42,18 +43,19 @@ PROFILE = "doc_id long, n_shingles long, key_1 long, key_2 long, bands array<lon
 
 def sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     """One row of ``size`` coordinates for each non-empty set of hashes."""
-    out = np.full((len(sets), size), EMPTY, np.uint64)
+    out, open_rows = np.full((len(sets), size), EMPTY, np.uint64), np.arange(len(sets))
     values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     for turn in range(2 * size):
         thrown = mix(values + np.uint64(turn + 1) * MULTIPLIER)
         bins = (thrown >> np.uint64(32)) * np.uint64(size) >> np.uint64(32) if turn < size else np.uint64(turn - size)
         thrown = mix(thrown) >> np.uint64(12) | np.uint64(turn << 52)
         np.minimum.at(out.reshape(-1), row * size + bins.astype(np.int64), thrown)
-        open_rows = (out == EMPTY).any(axis=1)
-        if not open_rows.any():
+        still = (out[open_rows] == EMPTY).any(axis=1)
+        if not still.any():
             break
-        if not open_rows[row].all():
-            left = open_rows[row]
+        if not still.all():
+            open_rows = open_rows[still]
+            left = np.isin(row, open_rows)
             values, row = values[left], row[left]
     return out
 
@@ -146,9 +148,7 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").select("band", "a")
     candidates = banded.join(buckets, "band").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    for end in ("a", "b"):
-        candidates = candidates.join(firsts.select(F.col("doc_id").alias(end), F.col("bands").alias(f"bands_{end}")), end)
-    candidates = materialize(candidates.where(F.size(F.array_intersect("bands_a", "bands_b")) >= 2).select("a", "b"), "near-candidates")
+    candidates = materialize(candidates, "near-candidates")
     nodes = candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
     groups = connected_labels(candidates, nodes.select("node", F.col("node").alias("label")))
     members = groups.select(F.col("node").alias("doc_id"), F.col("label").alias("group")).join(firsts.select("doc_id", "n_shingles"), "doc_id")

@@ -64,3 +64,13 @@ def test_repeated_rows_keep_their_text_once(spark):
     got = repeated_bytes.without_repeats(left).collect()
     assert sorted((r.doc_id, r.text or "") for r in got if r.doc_id != 3) == [(1, one), (2, two), (4, other), (5, "")]
     assert [r.text in (three, f"{three} end") for r in got if r.doc_id == 3] == [True]
+
+
+def test_unrelated_smallest_ids_in_crowded_bands(spark, monkeypatch):
+    # Made-up bands: each band of the near-copies 10 and 11 also holds a smaller, unrelated document.
+    texts = {i: " ".join(f"w{i}x{k}" for k in range(60)) for i in range(4)} | {i: " ".join(f"same{k}" for k in range(60 + i)) for i in (10, 11)}
+    bands = {i: [i, 100 + i] for i in range(4)} | {10: [0, 1, 2, 3], 11: [0, 1, 2, 3]}
+    found = spark.createDataFrame([(i, len(shingles(t, 5)), i, i, bands[i]) for i, t in texts.items()], near_copies.PROFILE)
+    monkeypatch.setattr(near_copies, "profiles", lambda docs, width: found)
+    got = near_copies.near_copy_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: min(i, 10) for i in texts}
