@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, byte_language, licences, near_copies, near_vectors, neighbour_quality, phrase_index, repeated_bytes, toxic_passages
+from . import (
+    bpe,
+    byte_language,
+    licences,
+    near_copies,
+    near_vectors,
+    neighbour_quality,
+    phrase_index,
+    pieces,
+    ranked_search,
+    repeated_bytes,
+    spelling,
+    toxic_passages,
+)
 from .samples import id_bucket
 
 
@@ -32,6 +45,23 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text that they decode to."""
+    found = pieces.encoded(read(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return found.select("doc_id", "n_tokens", F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return ranked_search.ranked_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequent words of the documents, each with the more frequent word that it may misspell."""
+    return spelling.spelling_forms(spelling.varied_words(read(spark, base_dir, "documents")))
+
+
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of every document that lie in a ten-word run of a benchmark item, and the items concerned."""
     found = phrase_index.contamination(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
