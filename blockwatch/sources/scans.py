@@ -1,7 +1,8 @@
 """Scans of the landed inputs.
 
 Every scan reads with a declared schema (no inference).  Tables are addressed as ``{name}.parquet``
-(a file or a folder of part files) under a base folder; CSV landings are read with the same schema.
+(a file or a folder of part files) under a base folder; CSV landings are read with the same schema, and
+streets and boundaries also from GeoJSON (see :mod:`blockwatch.sources.geojson`).
 Filters on raw columns (never on ``year(date)``) so parquet row-group statistics prune the scan.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.projection import project_columns, project_geometry
-from . import schemas
+from . import geojson, schemas
 
 STREET_COLUMNS = ("trans_id", "pre_dir", "logiclf", "street_nam", "street_typ")
 
@@ -34,6 +35,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
             .option("mode", "FAILFAST")
             .csv(f"{base_dir.rstrip('/')}/{name}")
         )
+    if fmt == "geojson":
+        return geojson.read_layer(spark, f"{base_dir.rstrip('/')}/{name}.geojson", name)
     raise ValueError(f"unsupported format: {fmt}")
 
 
@@ -112,13 +115,13 @@ def community_dimension(communities: DataFrame) -> DataFrame:
     )
 
 
-def boundary_scan(spark: SparkSession, base_dir: str, kind: str = "beat") -> DataFrame:
+def boundary_scan(spark: SparkSession, base_dir: str, kind: str = "beat", fmt: str = "parquet") -> DataFrame:
     """Police beats unchanged (``kind='beat'``) or the community dimension (``'community_area'``)."""
     if kind not in BOUNDARY_KINDS:
         raise ValueError(f"unknown boundary kind {kind!r}; expected one of {BOUNDARY_KINDS}")
     if kind == "beat":
-        return read_table(spark, base_dir, "beats")
-    return community_dimension(read_table(spark, base_dir, "communities"))
+        return read_table(spark, base_dir, "beats", fmt)
+    return community_dimension(read_table(spark, base_dir, "communities", fmt))
 
 
 def yearly_sample(incidents: DataFrame, n: int = 200) -> DataFrame:
