@@ -25,11 +25,15 @@ class MonthlyEnrichedTable:
         self.root = root.rstrip("/")
 
     def _record(self) -> dict:
-        return store.latest_commit(self.spark, self.root) or {"months": {}, "batches": []}
+        return store.latest_commit(self.spark, self.root) or {"months": {}, "batches": [], "touched": {}}
 
     def applied_batches(self) -> list[str]:
         return list(self._record()["batches"])
 
+    def touched_months(self, batch_id: str) -> list[str]:
+        """The months that an applied batch has rewritten, those that its incidents have left included."""
+        return self._record()["touched"][batch_id]
+
     def _read(self, folders: list[str]) -> DataFrame | None:
         """Rows of the given month folders, with ``year_month`` taken from their paths."""
         if not folders:
@@ -82,5 +86,6 @@ class MonthlyEnrichedTable:
                     mapping[m] = f"{folder}/{_MONTH}={m}"
                 else:
                     mapping.pop(m, None)  # no incident of that month qualifies any more
-        store.commit(self.spark, self.root, {"months": mapping, "batches": record["batches"] + [batch_id]})
+        journal = record["touched"] | {batch_id: touched}
+        store.commit(self.spark, self.root, {"months": mapping, "batches": record["batches"] + [batch_id], "touched": journal})
         return touched

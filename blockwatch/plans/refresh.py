@@ -48,10 +48,13 @@ def default_output_root(spark: SparkSession) -> str:
 def export_csv(tables: dict[str, DataFrame], output_root: str) -> list[tuple[str, int]]:
     """Write all tables as header CSV folders (rows ascending by key), then publish them together.
 
-    Returns the row count of each.  A run stopped part-way leaves the earlier set published.
+    Returns the row count of each.  A run stopped part-way leaves the earlier set published.  The catalog
+    tables of the same names then read the new set.
     """
     folders = {name: publish.write_folder(tables[name], output_root, name, _KEYS.get(name, ["year"]), _HEADERS.get(name)) for name in PUBLISHED}
-    publish.publish(next(iter(tables.values())).sparkSession, output_root, folders)
+    spark = next(iter(tables.values())).sparkSession
+    publish.publish(spark, output_root, folders)
+    publish.point_tables(spark, output_root, {name: tables[name].schema for name in PUBLISHED})
     return [(name, tables[name].count()) for name in PUBLISHED]
 
 
@@ -130,8 +133,8 @@ class IncrementalMonthlyTotals:
             months = sorted(set(months) | set(self._months(fresh, "year_month")))
             self.enriched.replace(ids, fresh, months, batch_id)
         else:
-            months = self._months(batch.select(F.date_format("date", "yyyy-MM").alias("m")), "m")
-            months = sorted(set(months) | set(self.enriched.months_of(batch.select("incident_id"))))
+            # The run stopped before the totals were written: the months that the batch touched are on record.
+            months = self.enriched.touched_months(batch_id)
         rows = self.enriched.table(months)
         fresh_totals = trends.period_totals(rows, period="month") if rows is not None else None
         kept = self.monthly()

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from blockwatch import jobs
@@ -45,6 +46,31 @@ def test_incremental_refresh_equals_full_recompute(spark, small):
     assert_same_rows(again, want, list(want.columns))
 
 
+def test_stopped_refresh_finishes_months_that_incidents_have_left(spark, small, monkeypatch):
+    # Every violent incident of 2019 moves to another month in a second batch, whose totals are not written at first.
+    base, root = _scratch(), os.path.join(_scratch(), "incremental")
+    for name in ("streets", "communities"):
+        read_table(spark, small, name).write.parquet(f"{base}/{name}.parquet")
+    incidents = current_incidents(read_table(spark, small, "incidents")).where(F.year("date") == 2019)
+    moved = incidents.withColumns({"date": F.expr("date + INTERVAL 40 DAYS"), "updated_on": F.lit("2030-01-01").cast("timestamp_ntz")})
+    incidents.unionByName(moved.where("primary_type = 'ROBBERY'")).write.parquet(f"{base}/incidents.parquet")
+
+    write = store.write_version
+
+    def stop_at_second(df, folder, **kwargs):
+        if len(kwargs.get("extra", {}).get("batches", [])) == 2:
+            raise InterruptedError
+        return write(df, folder, **kwargs)
+
+    monkeypatch.setattr(store, "write_version", stop_at_second)
+    with pytest.raises(InterruptedError):
+        incremental_refresh(spark, base, ["2029-01-01"], root=root)
+    monkeypatch.undo()
+    got = incremental_refresh(spark, base, ["2029-01-01"], root=root).toPandas()
+    want = jobs.monthly_total(spark, base).toPandas()
+    assert_same_rows(got, want, list(want.columns))
+
+
 def test_published_csv_reads_back(spark, small):
     out = os.path.join(_scratch(), "published")
     monthly = jobs.monthly_total(spark, small)
@@ -68,6 +94,10 @@ def test_full_refresh_sees_rows_landed_since_the_last_one(spark, small):
     for early in (True, False):
         incidents.where((F.year("date") < 2020) == F.lit(early)).write.mode("append").parquet(f"{base}/incidents.parquet")
         totals.append(full_refresh(spark, base, out).agg(F.sum("total_violent_count")).first()[0])
+        # Readers of the fixed table names see the new set, as typed columns and without knowing its folder.
+        assert spark.table("yearly_total").agg(F.sum("total_violent_count")).first()[0] == totals[-1]
+        assert spark.table("monthly_total").agg(F.sum("total_violent_count")).first()[0] == totals[-1]
     assert totals[0] < totals[1] == jobs.yearly_total(spark, small).agg(F.sum("total_violent_count")).first()[0]
     record = store.latest_commit(spark, out)
     assert record["seq"] == 2 and set(record["outputs"]) == set(PUBLISHED)
+    assert all(spark.catalog.tableExists(name) for name in PUBLISHED)
