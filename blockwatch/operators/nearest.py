@@ -1,25 +1,25 @@
-"""Exact nearest street segment for planar points, as a distributed grid search.
+"""Exact nearest street segment for planar points, as a distributed search.
 
 A street is a set of polyline parts; its distance to a point is the least Euclidean distance to
 any edge of any part (a one-vertex or zero-length part is a point).  All equally near streets are
 returned (ties within ``TIE_TOLERANCE``), and there is no distance cap.
 
-The search runs in two passes, both plain DataFrame joins:
-
-1. **Cell arrays.**  Edges are registered in every square cell (side ``2r``) that their bounding
-   box, grown by the search radius ``r``, touches.  Edges are grouped into one array per cell, and
-   each point is equi-joined to the array of its own cell; the minimum and the ties are then
-   computed per row with higher-order functions.  When the cell table is small enough (its size is
-   counted first) it is broadcast, so the incident side is never shuffled: a hot location holding a
-   large share of all rows costs no more than any other.  A point whose minimum is within ``r`` is
-   exact, because every edge within ``r`` of it was registered in its cell.
-2. **Quadtree descent** for the remaining points (those farther than ``r`` from every street).
-   Cells of side ``s0 * 2**k`` carry a summary per level: the bounding box of the edges touching the
-   cell (a lower bound on their distance) and one of their vertices (an upper bound on the nearest
-   distance).  Starting from the coarsest level, each point keeps only the child cells whose lower
-   bound does not exceed its best upper bound, and finally measures the edges of the surviving leaf
-   cells.  This is exact for any distance and touches only cells near the answer.  The remaining
-   points are few, so the per-point minimum uses an ordinary window over a small shuffle.
+**Streets that fit in every task.**  The edges are counted first.  Up to ``shared_bytes`` they are sent to
+all tasks once, in cells that follow the street density (see :mod:`blockwatch.operators.street_cells`), and
+points are looked up in Arrow batches that hold nothing but their coordinates.  The incident side is never
+shuffled, so a hot location holding a large share of all rows costs no more than any other.
+
+**Larger street tables** are searched by joins, in two passes:
+
+1. Edges are registered in every square cell (side ``2r``) that their bounding box, grown by the search
+   radius ``r``, touches.  Edges are grouped into one array per cell, and each point is equi-joined to the
+   array of its own cell.  A point whose minimum is within ``r`` is exact, because every edge within ``r`` of
+   it was registered in its cell.
+2. The remaining points go down a quadtree.  Cells of side ``s0 * 2**k`` carry a summary per level: the
+   bounding box of the edges touching the cell (a lower bound on their distance) and one of their vertices
+   (an upper bound on the nearest distance).  Starting from the coarsest level, each point keeps only the
+   child cells whose lower bound does not exceed its best upper bound, and finally measures the edges of the
+   surviving leaf cells.
 """
 
 from __future__ import annotations
@@ -27,10 +27,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .street_cells import StreetCells
 
 TIE_TOLERANCE = 1e-6  # metres: distances this close count as equal
 _REGISTER_MARGIN = 1e-2  # metres added to the registration radius so ties at the radius are seen
@@ -39,6 +43,8 @@ _PRUNE_MARGIN = 1e-3  # metres of slack when pruning cells by bounds
 
 @dataclass(frozen=True)
 class NearestConfig:
+    shared_bytes: int = 128 * 1024 * 1024  # street tables up to this estimated size are sent to all tasks
+    shared_bytes_per_edge: int = 200  # with the cells that list it
     radius: float = 100.0  # first-pass search radius, metres
     leaf_size: float = 400.0  # descent leaf cell side, metres
     fanout: int = 8  # each descent cell splits into fanout x fanout children
@@ -219,6 +225,7 @@ class StreetIndex:
     n_cell_edges: int  # upper bound on the edges held by all first-pass cell arrays
     n_leaf: int  # upper bound on leaf registrations (and on the cells of any level)
     n_edges: int
+    shared: Broadcast | None  # the cells and the street ids, if they fit in every task
 
     @classmethod
     def build(cls, streets: DataFrame, config: NearestConfig = DEFAULT_CONFIG) -> "StreetIndex":
@@ -251,11 +258,19 @@ class StreetIndex:
             summaries = level if summaries is None else summaries.unionByName(level)
         summaries = summaries.persist()
         leaf = _register(edges, sizes[0], 0.0).persist()
-        return cls(config, edges, cells, summaries, leaf, int(row["first"]), int(row["leaf"]), int(row["edges"]))
+        n_edges, shared = int(row["edges"]), None
+        if 0 < n_edges * config.shared_bytes_per_edge <= config.shared_bytes:
+            rows = edges.toArrow()
+            ids, street = np.unique(rows["trans_id"].to_numpy(), return_inverse=True)
+            ends = np.stack([rows[c].to_numpy() for c in ("ax", "ay", "bx", "by")], axis=1)
+            shared = edges.sparkSession.sparkContext.broadcast((StreetCells(ends, street), pa.array(ids, pa.string())))
+        return cls(config, edges, cells, summaries, leaf, int(row["first"]), int(row["leaf"]), n_edges, shared)
 
     def release(self) -> None:
         for df in (self.cells, self.summaries, self.leaf, self.edges):
             df.unpersist()
+        if self.shared is not None:
+            self.shared.unpersist()
 
 
 # ------------------------------------------------------------------------------------------- pass 2
@@ -312,6 +327,24 @@ def _descend(pending: DataFrame, index: StreetIndex) -> DataFrame:
     return best.where(F.col("distance") <= F.col("__best") + F.lit(TIE_TOLERANCE)).select("__pid", "trans_id", "distance")
 
 
+# ------------------------------------------------------------------------------------- shared streets
+def _lookup(index: StreetIndex, ties: str) -> Column:
+    """Matches of the point ``x``, ``y``: an array of street and distance, in order of streets."""
+    shared = index.shared
+
+    @F.arrow_udf(f"array<{_MATCH}>")
+    def matches(x: pa.Array, y: pa.Array) -> pa.Array:
+        cells, ids = shared.value
+        point, street, distance = cells.nearest(x.to_numpy(zero_copy_only=False), y.to_numpy(zero_copy_only=False), TIE_TOLERANCE)
+        if ties == "first":
+            new = np.diff(point, prepend=-1) != 0
+            point, street, distance = point[new], street[new], distance[new]
+        found = pa.StructArray.from_arrays([ids.take(pa.array(street)), pa.array(distance)], names=["trans_id", "distance"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(point, np.arange(len(x) + 1)), pa.int32()), found)
+
+    return matches("x", "y")
+
+
 # -------------------------------------------------------------------------------------------- entry
 def nearest_streets(
     points: DataFrame,
@@ -333,6 +366,9 @@ def nearest_streets(
     index = streets if isinstance(streets, StreetIndex) else StreetIndex.build(streets, config)
     pts = points.where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
     payload = points.columns
+    if index.shared is not None:
+        found = pts.select(*payload, F.explode(_lookup(index, ties)).alias("__m"))
+        return found.select(*payload, "__m.trans_id", "__m.distance")
     # The first pass is the CPU-heavy step (interpreted distance lambdas), and both the resolved
     # rows and the unresolved points come out of it.  Its output is written once to the work
     # folder, so it is evaluated exactly once; both branches are plain scans of that table, and

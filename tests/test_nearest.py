@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from blockwatch import jobs
-from blockwatch.operators.nearest import TIE_TOLERANCE, nearest_street_pairs, street_edges
+from blockwatch.operators.nearest import TIE_TOLERANCE, NearestConfig, nearest_street_pairs, street_edges
+from blockwatch.operators.street_cells import StreetCells
 from blockwatch.sources.scans import project_streets, read_table
 
 
@@ -41,10 +43,12 @@ def check(result, expected):
 
 
 def test_nearest_street_matches_brute_force(spark, small):
-    pairs = jobs.nearest_street(spark, small).toPandas()
-    points = jobs.valid_geocodes(spark, small).toPandas()
-    edges = street_edges(project_streets(read_table(spark, small, "streets"))).toPandas()
-    check(pairs, brute_force(points, edges))
+    streets = project_streets(read_table(spark, small, "streets"))
+    points = jobs.valid_geocodes(spark, small)
+    expected = brute_force(points.toPandas(), street_edges(streets).toPandas())
+    check(jobs.nearest_street(spark, small).toPandas(), expected)
+    # The joins for street tables that don't fit in every task.
+    check(nearest_street_pairs(points, streets, config=NearestConfig(shared_bytes=0)).toPandas(), expected)
 
 
 def test_single_street_takes_smallest_id(spark, small):
@@ -56,7 +60,8 @@ def test_single_street_takes_smallest_id(spark, small):
     assert (single.set_index("incident_id")["trans_id"] == smallest.loc[single["incident_id"]].to_numpy()).all()
 
 
-def test_invented_streets_ties_far_points_and_degenerate_parts(spark):
+@pytest.mark.parametrize("config", [NearestConfig(), NearestConfig(shared_bytes=0)])
+def test_invented_streets_ties_far_points_and_degenerate_parts(spark, config):
     # Made-up planar streets (metres): two streets meeting at (0, 0), a zero-length street, a
     # multi-part street, and one with a null geometry.
     def part(*xy):
@@ -83,8 +88,28 @@ def test_invented_streets_ties_far_points_and_degenerate_parts(spark):
         ],
         "incident_id long, x double, y double",
     )
-    result = nearest_street_pairs(points, streets).toPandas()
+    result = nearest_street_pairs(points, streets, config=config).toPandas()
     edges = street_edges(streets).toPandas()
     expected = brute_force(points.dropna().toPandas(), edges)
     check(result, expected)
     assert set(result.loc[result.incident_id == 1, "trans_id"]) == {"000001", "000002"}
+    assert nearest_street_pairs(points, streets.where("geometry IS NULL"), config=config).count() == 0
+
+
+def test_edges_tested_per_point_do_not_follow_street_density():
+    rng = np.random.default_rng(4)
+    tested = []
+    for n in (500, 5000, 50000):
+        start = rng.uniform(0, 40000, (n, 2))
+        edges = np.hstack([start, start + rng.normal(0, 20000 / np.sqrt(n), (n, 2))])
+        edges[:40] = edges[0]  # many streets on one line
+        cells = StreetCells(edges, np.arange(n))
+        x, y = rng.uniform(-3000, 43000, (2, 3000))
+        x[0] = y[0] = -9e6
+        _, owner = cells.candidates(x, y)
+        tested.append(np.median(np.bincount(owner)))
+        point, street, apart = cells.nearest(x, y, TIE_TOLERANCE)
+        for k in range(0, 3000, 50):
+            (found,) = brute_force(pd.DataFrame({"incident_id": [k], "x": x[k], "y": y[k]}), pd.DataFrame(edges, columns=["ax", "ay", "bx", "by"]).assign(trans_id=range(n))).values()
+            assert dict(zip(street[point == k], apart[point == k])) == pytest.approx(found, abs=1e-6)
+    assert max(tested) <= 12 and tested[-1] <= tested[0] + 2
