@@ -4,7 +4,7 @@ Every grain is one partial hash aggregate, one shuffle on the grain's keys and a
 Numeric measures are aggregated together; string attributes that are fixed per key (street names,
 community names, boundaries) are joined back from their dimension tables after aggregating, so the
 aggregate stays hash-based and the wide boundary text never travels with incident rows.  The one
-free string attribute, ``case_number``, is picked in its own narrow aggregate.
+free string attribute, ``case_number``, is looked up afterwards for one incident of each group.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import fraction_rate, r2, ratio_guarded
-from ..session import join_dimension
+from ..session import join_dimension, materialize
 
 GUN_ARREST_BASES = ("any_gun", "possession")
 STREET_ATTRIBUTE_COLUMNS = ("logiclf", "pre_dir", "street_nam", "street_typ")
@@ -34,10 +34,20 @@ def _any(c: str):
     return F.first(c, ignorenulls=True).alias(c)
 
 
-def _with_case_numbers(agg: DataFrame, enriched: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach one non-null ``case_number`` per group (null when the group has none)."""
-    picks = enriched.where(F.col("case_number").isNotNull()).groupBy(*keys).agg(_any("case_number"))
-    return agg.join(picks, keys, "left")
+def _first_case():
+    """The least incident of a group that has a case number; a number, so the aggregate stays hash-based."""
+    return F.min(F.when(F.col("case_number").isNotNull(), F.col("incident_id"))).alias("__first_case")
+
+
+def _with_case_numbers(agg: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Attach the ``case_number`` of each group's ``__first_case``, which is fetched from that row alone.
+
+    The groups are written once, so Spark knows their size and sends them to the fact table's scan if they are few.
+    """
+    groups = materialize(agg, "street-groups")
+    wanted = groups.where("__first_case IS NOT NULL").select("__first_case", "trans_id").distinct()
+    rows = enriched.select(F.col("incident_id").alias("__first_case"), "trans_id", "case_number")
+    return groups.join(rows.join(wanted, ["__first_case", "trans_id"]), ["__first_case", "trans_id"], "left").drop("__first_case")
 
 
 def _street_attributes(streets: DataFrame) -> DataFrame:
@@ -48,8 +58,8 @@ def _community_names(communities_dim: DataFrame) -> DataFrame:
     return communities_dim.select(F.col("community_area").alias("__ca"), "community")
 
 
-def _attributes(enriched: DataFrame, agg: DataFrame, keys: list[str], streets: DataFrame, communities_dim: DataFrame) -> DataFrame:
-    out = _with_case_numbers(agg, enriched, keys)
+def _attributes(enriched: DataFrame, agg: DataFrame, streets: DataFrame, communities_dim: DataFrame) -> DataFrame:
+    out = _with_case_numbers(agg, enriched)
     out = join_dimension(out, _community_names(communities_dim), "__ca", "left").drop("__ca")
     return join_dimension(out, _street_attributes(streets), "trans_id", "left")
 
@@ -83,8 +93,9 @@ def segment_summary(
         _any("beat"),
         _any("district"),
         F.first("community_area", ignorenulls=True).alias("__ca"),
+        _first_case(),
     )
-    out = _attributes(enriched, agg, ["trans_id"], streets, communities_dim)
+    out = _attributes(enriched, agg, streets, communities_dim)
     return out.select(
         "trans_id",
         "gun_count",
@@ -153,8 +164,9 @@ def segment_monthly(
         _any("beat"),
         _any("district"),
         F.first("community_area", ignorenulls=True).alias("__ca"),
+        _first_case(),
     )
-    out = _attributes(enriched, agg, keys, streets, communities_dim)
+    out = _attributes(enriched, agg, streets, communities_dim)
     return out.select(
         *keys,
         "violent_count",

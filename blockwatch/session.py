@@ -30,16 +30,16 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/blockwatch/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as parquet under the work folder and return a scan of it.
 
     Cuts lineage so a lost executor re-reads the written files instead of recomputing the plan,
-    and lets every later reader prune columns.
+    and lets every later reader prune columns, and folders by the values of ``partition_by``.
     """
     spark = df.sparkSession
     path = new_work_path(spark, name)
-    df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("error").partitionBy(*[partition_by] * bool(partition_by)).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def data_bytes(df: DataFrame) -> int:

@@ -3,7 +3,7 @@
 Every scan reads with a declared schema (no inference).  Tables are addressed as ``{name}.parquet``
 (a file or a folder of part files) under a base folder; CSV landings are read with the same schema, and
 streets and boundaries also from GeoJSON (see :mod:`blockwatch.sources.geojson`).
-Filters on raw columns (never on ``year(date)``) so parquet row-group statistics prune the scan.
+Large tables are landed in one folder per calendar year, so that a scan of some years opens only theirs.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.projection import project_columns, project_geometry
+from ..session import materialize
 from . import geojson, schemas
 
+YEAR_SLICE = "year_slice"
 STREET_COLUMNS = ("trans_id", "pre_dir", "logiclf", "street_nam", "street_typ")
 
 
@@ -23,11 +25,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input table with its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", slices: bool = False) -> DataFrame:
+    """Read one input table with its declared schema; with ``slices``, also the year folder of each row, if any."""
     schema = schemas.SCHEMAS[name]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(table_path(base_dir, name))
+        rows = spark.read.schema(schema).parquet(table_path(base_dir, name))
+        return rows if slices else rows.drop(YEAR_SLICE)
     if fmt == "csv":
         return (
             spark.read.schema(schema)
@@ -40,23 +43,35 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     raise ValueError(f"unsupported format: {fmt}")
 
 
+def _sliced(rows: DataFrame, time_col: str) -> DataFrame:
+    """``rows`` of one table in one folder per calendar year of ``time_col``, named by ``YEAR_SLICE``.
+
+    Deliveries that are landed this way already are read in place; others are written once.
+    """
+    if YEAR_SLICE in rows.columns:
+        return rows
+    return materialize(rows.withColumn(YEAR_SLICE, F.year(time_col)), "year-slices", partition_by=YEAR_SLICE)
+
+
+def land_by_year(rows: DataFrame, time_col: str, path: str) -> None:
+    """Add delivered rows to the table at ``path`` in one folder per calendar year, the form that scans prune."""
+    rows.withColumn(YEAR_SLICE, F.year(time_col)).write.mode("append").partitionBy(YEAR_SLICE).parquet(path)
+
+
 def _year_slices(df: DataFrame, time_col: str, start_year: int, end_year: int | None) -> DataFrame:
-    """Union of one filtered slice per calendar year, keeping duplicates.
+    """Union of one slice per calendar year, keeping duplicates; each slice reads only its own folder.
 
-    Each slice is a half-open range on the raw timestamp, so it is pushed into the scan.  When no
-    end year is given it is the latest year present, found with a one-column aggregate.
+    When no end year is given it is the latest year present.
     """
-    if end_year is None:
-        latest = df.agg(F.max(F.year(time_col)).alias("y")).first()["y"]
-        end_year = int(latest) if latest is not None else start_year - 1
-    if end_year < start_year:
-        return df.limit(0)
-    c = F.col(time_col)
-    slices = [
-        df.where((c >= _jan_first(y)) & (c < _jan_first(y + 1)))
-        for y in range(start_year, end_year + 1)
-    ]
-    return reduce(lambda a, b: a.unionByName(b), slices)
+    columns, c = [name for name in df.columns if name != YEAR_SLICE], F.col(time_col)
+    wanted = c >= _jan_first(start_year)
+    if end_year is not None:
+        wanted = wanted & (c < _jan_first(end_year + 1))
+    landed = _sliced(df.where(wanted), time_col)
+    # Only folder names are read for the years; a table has a few dozen at most.
+    years = sorted(r[0] for r in landed.select(YEAR_SLICE).distinct().collect() if r[0] is not None)
+    slices = [landed.where(F.col(YEAR_SLICE) == y).select(columns) for y in years if y >= start_year and (end_year is None or y <= end_year)]
+    return reduce(DataFrame.unionByName, slices) if slices else df.select(columns).limit(0)
 
 
 def _jan_first(year: int):
@@ -75,7 +90,7 @@ def incident_scan(
 
     Every kept row is returned as often as it occurs, older versions included.
     """
-    raw = read_table(spark, base_dir, "incidents", fmt)
+    raw = read_table(spark, base_dir, "incidents", fmt, slices=True)
     kept = _year_slices(raw, "date", start_year, end_year)
     return project_columns(kept)
 
@@ -88,7 +103,7 @@ def arrest_scan(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Arrest rows with ``arrest_date`` in the year range, all columns unchanged, duplicates kept."""
-    raw = read_table(spark, base_dir, "arrests", fmt)
+    raw = read_table(spark, base_dir, "arrests", fmt, slices=True)
     return _year_slices(raw, "arrest_date", start_year, end_year)
 
 
