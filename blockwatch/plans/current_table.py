@@ -1,13 +1,10 @@
 """A maintained table of current incidents, merged batch by batch (latest ``updated_on`` wins).
 
-The table is split into ``buckets`` by a hash of ``incident_id``.  Applying a batch rewrites only
-the buckets the batch touches: the stored rows of those buckets and the batch's own latest rows are
-reduced together (one shuffle on ``incident_id``, partially aggregated map-side) and written to one
-new folder, partitioned by bucket.  The commit record then maps every bucket to its newest folder
-and lists the batch ids applied so far, so:
+Of each batch only the rows that are newer than the stored ones are kept and written (see
+:mod:`blockwatch.plans.incident_rows`); to find them, the ids and times of the stored rows are read.  So:
 
 * re-applying a batch id is a no-op, and re-applying the same rows under another id changes
-  nothing either, because the merge keeps the greatest ``updated_on``;
+  nothing either, because only newer rows count;
 * a run stopped before its commit leaves the previous version in force, and the restarted run
   redoes the batch from that version, so nothing is lost or counted twice.
 """
@@ -16,93 +13,50 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from ..sources import schemas, store
-
-DEFAULT_BUCKETS = 64
-_BUCKET = "__bucket"
-
-
-def bucket_of(key: str = "incident_id", buckets: int = DEFAULT_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+from ..operators.versions import current_incidents
+from ..sources import schemas
+from .incident_rows import IncidentRows
 
 
 @dataclass
 class BatchResult:
-    """What one applied batch changed: ``changed`` rows hold ``incident_id`` and the calendar
-    month of the replaced row (``old_month``, null for new incidents) and of the new row."""
+    """What one batch changed: ``changed`` has the new current rows, each with ``old_month``, the calendar
+    month of the row that it replaced (null for new incidents).  It is on record for applied batches too."""
 
     batch_id: str
     applied: bool
-    changed: DataFrame | None
+    changed: DataFrame
 
 
 class CurrentIncidentTable:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    # ---------------------------------------------------------------------------------- reading
-    def _record(self) -> dict:
-        return store.latest_commit(self.spark, self.root) or {"buckets": {}, "batches": []}
+        self.rows = IncidentRows(spark, root)
 
     def applied_batches(self) -> list[str]:
-        return list(self._record()["batches"])
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schemas.INCIDENTS)
-        return self.spark.read.schema(schemas.INCIDENTS).parquet(*folders)
+        return self.rows.applied_batches()
 
     def table(self) -> DataFrame:
         """The current incidents: one row per ``incident_id``, all input columns unchanged."""
-        return self._read(sorted(self._record()["buckets"].values()))
+        rows = self.rows.table()
+        return self.spark.createDataFrame([], schemas.INCIDENTS) if rows is None else rows.select(*schemas.INCIDENT_COLUMNS)
+
+    def changed(self, batch_id: str) -> DataFrame:
+        """The rows that an applied batch made current, with ``old_month``."""
+        return self.rows.batch(batch_id)
 
-    # --------------------------------------------------------------------------------- writing
     def apply(self, batch: DataFrame, batch_id: str) -> BatchResult:
         """Merge ``batch`` (incident rows with the input columns) unless ``batch_id`` is applied."""
-        record = self._record()
-        if batch_id in record["batches"]:
-            return BatchResult(batch_id, False, None)
-        cols = [f.name for f in schemas.INCIDENTS.fields]
-        # The batch is written once: the bucket list, the merge and the change report all read it.
-        incoming = materialize(
-            batch.select(*cols).where(F.col("incident_id").isNotNull()).withColumn(_BUCKET, bucket_of(buckets=self.buckets)),
-            "upsert-batch",
-        )
-        # At most ``buckets`` values come back to the driver.
-        touched = sorted(r[0] for r in incoming.select(_BUCKET).distinct().collect())
-        old_folders = [record["buckets"][str(b)] for b in touched if str(b) in record["buckets"]]
-        old = self._read(old_folders).withColumn(_BUCKET, bucket_of(buckets=self.buckets))
-
-        # Clustering by bucket satisfies the per-incident window (bucket is a function of the id)
-        # and gives one file per bucket.
-        both = old.unionByName(incoming).repartition(max(1, len(touched)), _BUCKET)
-        w = Window.partitionBy(_BUCKET, "incident_id").orderBy(F.col("updated_on").desc())
-        merged = both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-        folder = store.new_data_folder(self.root)
-        if touched:
-            merged.write.mode("errorifexists").partitionBy(_BUCKET).parquet(folder)
-        buckets = dict(record["buckets"])
-        for b in touched:
-            buckets[str(b)] = f"{folder}/{_BUCKET}={b}"
-        store.commit(self.spark, self.root, {"buckets": buckets, "batches": record["batches"] + [batch_id]})
-
-        # Incidents whose current version this batch replaced or created.
-        newest = incoming.groupBy("incident_id").agg(
-            F.max("updated_on").alias("updated_on"), F.max_by(F.date_format("date", "yyyy-MM"), F.col("updated_on")).alias("new_month")
-        )
-        prev = old.select("incident_id", F.col("updated_on").alias("__old_on"), F.date_format("date", "yyyy-MM").alias("old_month"))
-        changed = (
-            newest.join(prev, "incident_id", "left")
-            .where(F.col("__old_on").isNull() | (F.col("updated_on") > F.col("__old_on")))
-            .select("incident_id", "old_month", "new_month")
-        )
-        return BatchResult(batch_id, True, changed)
+        applied = batch_id not in self.applied_batches()
+        if applied:
+            incoming = current_incidents(batch.select(*schemas.INCIDENT_COLUMNS))
+            stored = self.table().select("incident_id", F.col("updated_on").alias("__stored_on"), F.date_format("date", "yyyy-MM").alias("old_month"))
+            newer = F.col("__stored_on").isNull() | (F.col("updated_on") > F.col("__stored_on"))
+            self.rows.replace(incoming.join(stored, "incident_id", "left").where(newer).drop("__stored_on"), batch_id)
+        return BatchResult(batch_id, applied, self.changed(batch_id))
 
 
 def updated_on_batches(incidents: DataFrame, bounds: list[str]) -> list[tuple[str, DataFrame]]:

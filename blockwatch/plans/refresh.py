@@ -16,8 +16,8 @@ from ..sources import publish, store
 from ..sources.scans import read_table
 from ..session import materialize, work_dir
 from .current_table import CurrentIncidentTable, updated_on_batches
-from .enriched_table import MonthlyEnrichedTable
-from .enrich import classified_current, enrich_current, enriched_incidents, street_index
+from .enrich import classified, enrich_current, enriched_incidents, street_index
+from .incident_rows import IncidentRows
 
 PUBLISHED = ("monthly_total", "yearly_total", "three_yr_avgs", "vi_co_pivot", "gp_co_pivot")
 _KEYS = {"monthly_total": ["year_month"]}
@@ -78,19 +78,19 @@ def csv_export(spark: SparkSession, base_dir: str, output_root: str | None = Non
 class IncrementalMonthlyTotals:
     """Monthly totals kept current batch by batch.
 
-    State lives under ``root``: the current-incident table, the enriched table partitioned by
-    month, and the monthly table, each versioned.  A batch is merged into the current incidents;
-    only incidents whose current row changed are re-enriched; the months holding their old or new
-    rows are rewritten in the enriched table and their totals recomputed from those partitions
-    alone.  Each stage records the batch ids it has folded in, so a batch interrupted between
-    stages is finished on restart and a finished batch is skipped.
+    State lives under ``root``: the current incidents, their enriched rows, and the monthly totals, each
+    versioned.  A batch is merged into the current incidents; only incidents whose current row changed are
+    enriched; and only the months of their old and new rows are totalled again.
+
+    The merged rows of a batch, with the months that they have left, stay on record.  So a batch that stopped
+    anywhere after its merge is finished by the next call, whatever batch that brings.
     """
 
     def __init__(self, spark: SparkSession, root: str, streets: DataFrame, communities: DataFrame, index=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.incidents = CurrentIncidentTable(spark, f"{self.root}/current_incidents")
-        self.enriched = MonthlyEnrichedTable(spark, f"{self.root}/enriched")
+        self.enriched = IncidentRows(spark, f"{self.root}/enriched", partition_by="year_month")
         self.monthly_root = f"{self.root}/monthly_total"
         self.streets = streets
         self.communities = communities
@@ -98,55 +98,35 @@ class IncrementalMonthlyTotals:
 
     def monthly(self) -> DataFrame:
         folder = store.current_folder(self.spark, self.monthly_root)
-        if folder is None:
-            return None
-        return self.spark.read.parquet(folder)
+        return None if folder is None else self.spark.read.parquet(folder)
 
     def _folded(self) -> list[str]:
         record = store.latest_commit(self.spark, self.monthly_root)
         return list(record["batches"]) if record else []
 
-    def _months(self, df: DataFrame, *cols: str) -> list[str]:
-        m = None
-        for c in cols:
-            part = df.select(F.col(c).alias("m"))
-            m = part if m is None else m.unionByName(part)
-        # Distinct calendar months: a few hundred values at most come back to the driver.
-        return sorted(r[0] for r in m.where(F.col("m").isNotNull()).distinct().collect())
-
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        if batch_id in self._folded():
+        folded = self._folded()
+        if batch_id in folded:
             return
-        result = self.incidents.apply(batch, batch_id)
+        self.incidents.apply(batch, batch_id)
+        for merged in self.incidents.applied_batches():
+            if merged not in folded:
+                self._fold(merged, folded)
+                folded.append(merged)
+
+    def _fold(self, batch_id: str, folded: list[str]) -> None:
+        """Bring the enriched rows and the totals up to date with a merged batch."""
+        changed = self.incidents.changed(batch_id)
+        months = changed.select(F.explode(F.array("old_month", F.date_format("date", "yyyy-MM"))).alias("m")).where("m IS NOT NULL")
+        # Distinct calendar months: a few hundred values at most come back to the driver.
+        months = sorted(r.m for r in months.distinct().collect())
         if batch_id not in self.enriched.applied_batches():
-            if result.changed is not None:
-                changed = materialize(result.changed, "incremental-changed")
-                ids = changed.select("incident_id")
-                months = self._months(changed, "old_month", "new_month")
-            else:
-                # Merged by an interrupted run: redo every incident of the batch, in the months
-                # their stored rows sit in and the months of their current rows.
-                ids = batch.select("incident_id").distinct()
-                months = self.enriched.months_of(ids)
-            rows = self.incidents.table().join(ids, "incident_id", "left_semi")
-            fresh = materialize(enrich_current(classified_current(rows), self.streets, self.communities, self.index), "incremental-fresh")
-            months = sorted(set(months) | set(self._months(fresh, "year_month")))
-            self.enriched.replace(ids, fresh, months, batch_id)
-        else:
-            # The run stopped before the totals were written: the months that the batch touched are on record.
-            months = self.enriched.touched_months(batch_id)
-        rows = self.enriched.table(months)
-        fresh_totals = trends.period_totals(rows, period="month") if rows is not None else None
-        kept = self.monthly()
-        if kept is not None:
-            kept = kept.where(~F.col("year_month").isin(months))
-        parts = [p for p in (kept, fresh_totals) if p is not None]
-        if not parts:
-            # Nothing qualifies yet: commit an empty table with the monthly columns.
-            empty = self.incidents.table().where(F.lit(False))
-            parts = [trends.period_totals(enrich_current(classified_current(empty), self.streets, self.communities, self.index), period="month")]
-        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        store.write_version(out, self.monthly_root, extra={"batches": self._folded() + [batch_id]})
+            fresh = enrich_current(classified(changed.drop("old_month")), self.streets, self.communities, self.index)
+            self.enriched.replace(fresh, batch_id, ids=changed)
+        totals = trends.period_totals(self.enriched.table().where(F.col("year_month").isin(months)), period="month")
+        if (kept := self.monthly()) is not None:
+            totals = kept.where(~F.col("year_month").isin(months)).unionByName(totals)
+        store.write_version(totals, self.monthly_root, extra={"batches": [*folded, batch_id]})
 
 
 def incremental_refresh(spark: SparkSession, base_dir: str, bounds: list[str] | None = None, root: str | None = None) -> DataFrame:

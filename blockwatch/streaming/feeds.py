@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.nearest import StreetIndex
-from ..plans.current_table import CurrentIncidentTable, bucket_of
-from ..plans.enrich import classified_current, enrich_current
+from ..plans.current_table import CurrentIncidentTable
+from ..plans.enrich import classified, enrich_current
+from ..plans.incident_rows import IncidentRows
 from ..plans.refresh import IncrementalMonthlyTotals
-from ..sources import schemas, store
+from ..sources import schemas
 from ..sources.scans import community_dimension
 
 ENRICHED_STREAM_COLUMNS = (
@@ -59,65 +60,16 @@ def monthly_total_stream(stream: DataFrame, root: str, streets: DataFrame, commu
     return job.monthly()
 
 
-class EnrichedIncidentTable:
-    """Enriched rows kept per incident: each changed incident's rows are replaced as a whole.
-
-    Bucketed by ``incident_id`` like the current-incident table; a batch rewrites only the
-    buckets of the incidents it changed.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    def _record(self) -> dict:
-        return store.latest_commit(self.spark, self.root) or {"buckets": {}, "batches": []}
-
-    def table(self, schema=None) -> DataFrame:
-        folders = sorted(self._record()["buckets"].values())
-        if not folders:
-            return None
-        return self.spark.read.parquet(*folders).drop("__bucket")
-
-    def replace(self, ids: DataFrame, rows: DataFrame, batch_id: str) -> None:
-        """Replace every stored row of ``ids`` (``incident_id``) by ``rows``."""
-        record = self._record()
-        if batch_id in record["batches"]:
-            return
-        keys = ids.select("incident_id").distinct().withColumn("__bucket", bucket_of(buckets=self.buckets))
-        touched = sorted(r[0] for r in keys.select("__bucket").distinct().collect())
-        old_folders = [record["buckets"][str(b)] for b in touched if str(b) in record["buckets"]]
-        fresh = rows.withColumn("__bucket", bucket_of(buckets=self.buckets))
-        if old_folders:
-            old = self.spark.read.parquet(*old_folders).withColumn("__bucket", bucket_of(buckets=self.buckets))
-            fresh = old.join(keys.select("incident_id"), "incident_id", "left_anti").unionByName(fresh)
-        folder = store.new_data_folder(self.root)
-        buckets = dict(record["buckets"])
-        if touched:
-            fresh.write.mode("errorifexists").partitionBy("__bucket").parquet(folder)
-            written = set(store.list_names(self.spark, folder))
-            for b in touched:
-                if f"__bucket={b}" in written:
-                    buckets[str(b)] = f"{folder}/__bucket={b}"
-                else:
-                    buckets.pop(str(b), None)  # every incident of the bucket stopped qualifying
-        store.commit(self.spark, self.root, {"buckets": buckets, "batches": record["batches"] + [batch_id]})
-
-
 def enrichment_stream(stream: DataFrame, root: str, streets: DataFrame, communities: DataFrame, index: StreetIndex) -> DataFrame:
     """Classify, geocode and snap arriving incidents, replacing each changed incident's rows."""
     spark = stream.sparkSession
     current = CurrentIncidentTable(spark, f"{root}/current")
-    enriched = EnrichedIncidentTable(spark, f"{root}/enriched")
+    enriched = IncidentRows(spark, f"{root}/enriched")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        bid = f"stream-{batch_id}"
-        result = current.apply(df, bid)
-        changed = result.changed.select("incident_id") if result.changed is not None else df.select("incident_id")
-        rows = current.table().join(changed.distinct(), "incident_id", "left_semi")
-        fresh = enrich_current(classified_current(rows), streets, communities, index).select(*ENRICHED_STREAM_COLUMNS)
-        enriched.replace(changed, fresh, bid)
+        changed = current.apply(df, f"stream-{batch_id}").changed
+        fresh = enrich_current(classified(changed.drop("old_month")), streets, communities, index)
+        enriched.replace(fresh.select(*ENRICHED_STREAM_COLUMNS), f"stream-{batch_id}", ids=changed)
 
     _run(stream, f"{root}/checkpoint", handle)
     return enriched.table()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blockwatch import jobs
 from blockwatch.operators.versions import current_incidents
 from blockwatch.plans.current_table import CurrentIncidentTable, updated_on_batches
+from blockwatch.plans.incident_rows import IncidentRows
 from blockwatch.plans.refresh import PUBLISHED, full_refresh, incremental_refresh
 from blockwatch.sources import publish, store
 from blockwatch.sources.scans import read_table
@@ -23,7 +24,7 @@ def _scratch():
 def test_upsert_any_order_and_replay(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     incidents = read_table(spark, base, "incidents")
-    table = CurrentIncidentTable(spark, os.path.join(_scratch(), "current"), buckets=8)
+    table = CurrentIncidentTable(spark, os.path.join(_scratch(), "current"))
     batches = updated_on_batches(incidents, ["2017-01-01", "2020-01-01", "2023-01-01"])
     for batch_id, batch in reversed(batches):
         table.apply(batch, batch_id)
@@ -36,6 +37,24 @@ def test_upsert_any_order_and_replay(spark, data_dir):
     assert_same_rows(got, want, ["incident_id", "updated_on"])
 
 
+def test_small_batches_rewrite_nothing_until_they_add_up(spark):
+    rows = IncidentRows(spark, os.path.join(_scratch(), "rows"), partition_by="month")
+    frame = lambda values: spark.createDataFrame(values, "incident_id long, street int, month string")
+    rows.replace(frame([(i, s, f"2020-0{1 + i % 3}") for i in range(100) for s in (1, 2)]), "first")
+    written = set(store.list_names(spark, rows.root))
+    rows.replace(frame([(1, 9, "2021-01")]), "second", ids=frame([(1, 0, ""), (2, 0, "")]))  # incident 2 has no row any more
+    rows.replace(frame([(1, 9, "2021-01")]), "second")
+    rows.replace(frame([(200, 5, "2021-01")]), "third")
+    assert len(set(store.list_names(spark, rows.root)) - written) == 2
+    want = [(1, 9), (200, 5), *((i, s) for i in range(100) for s in (1, 2) if i not in (1, 2))]
+    found = lambda: sorted((r.incident_id, r.street) for r in rows.table().collect())
+    assert found() == sorted(want) and rows.applied_batches() == ["first", "second", "third"]
+    rows.replace(frame([(i, 7, "2021-02") for i in range(300, 500)]), "large")
+    assert len(store.latest_commit(spark, rows.root)["folders"]) == 1  # merged
+    assert found() == sorted(want + [(i, 7) for i in range(300, 500)])
+    assert [r.incident_id for r in rows.batch("third").collect()] == [200]
+
+
 def test_incremental_refresh_equals_full_recompute(spark, small):
     root = os.path.join(_scratch(), "incremental")
     got = incremental_refresh(spark, small, ["2016-01-01", "2019-06-01", "2023-01-01"], root=root).toPandas()
