@@ -18,6 +18,7 @@ from .operators import (
     clusters,
     geocode,
     headlines,
+    near_repeats,
     profiles,
     quality,
     reporting,
@@ -491,6 +492,12 @@ def violent_hotspot_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return clusters.chained_clusters(points, eps=50.0, min_size=20)
 
 
+def violent_near_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each violent incident is followed by others within 200 m and two weeks."""
+    flagged = classify.add_offence_flags(_current(spark, base_dir)).where(F.col("is_violent") == 1)
+    return near_repeats.near_repeats(geocode.with_valid_points(flagged), radius=200.0, days=14)
+
+
 def arrest_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return arrest_model.arrest_probabilities(_current(spark, base_dir), cutoff="2025-01-01")
 
