@@ -28,7 +28,7 @@ from .wordbytes import blocks
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_WORD = 200
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 ID_BITS = 24
 NO_MERGE = 1 << 60
 

@@ -7,6 +7,7 @@ all of them without a Python object per word.  A batch is cut into blocks of who
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -71,10 +72,20 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers stay alive between tasks, and what one stage has freed but kept would lack in the next.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def blocks(column: pa.Array, size: int = BLOCK) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into blocks: first row, end row, their bytes, and each row's start and end in them.
 
-    Null rows count as empty.
+    Null rows count as empty.  Memory that the blocks have used goes back to the system after the last one.
     """
     column = column.cast(pa.binary())
     if column.null_count:
@@ -90,6 +101,7 @@ def blocks(column: pa.Array, size: int = BLOCK) -> Iterator[tuple[int, int, np.n
         end = min(end, n)
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    give_back_memory()
 
 
 class Words(NamedTuple):
