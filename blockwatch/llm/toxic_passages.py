@@ -58,20 +58,25 @@ def segments(at: list[int], gains: list[float], cost: float) -> list[tuple[int,
 
     ``at`` and ``gains`` give the words that score above zero; every other word costs ``cost``.
     """
-    found: list[list] = []  # first, end, total before the segment, total after it
+    # First, end, total before the segment, total after it, and the last earlier segment with a lower total before
+    # it.  Segments that this link leaps over can't be the one sought, so each is looked at a few times in all.
+    found: list[list] = []
     total, last = 0.0, 0
     for place, gain in zip(at, gains):
         total -= (place - last) * cost
         new = [place, place + 1, total, total + gain]
         total, last = total + gain, place + 1
+        lower = len(found) - 1
         while True:
-            lower = next((k for k in range(len(found) - 1, -1, -1) if found[k][2] < new[2]), None)
-            if lower is None or found[lower][3] >= new[3]:
-                found.append(new)
+            while lower >= 0 and found[lower][2] >= new[2]:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= new[3]:
+                found.append([*new, lower])
                 break
             new = [found[lower][0], new[1], found[lower][2], new[3]]
-            del found[lower:]
-    return [(a, b, after - before) for a, b, before, after in found]
+            del found[lower + 1 :]
+            lower = found.pop()[4]
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def word_scores(column: pa.Array, hashes: np.ndarray, odds: np.ndarray, cost: float) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:

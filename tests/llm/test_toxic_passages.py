@@ -1,6 +1,7 @@
 import itertools
 import os
 import random
+import time
 
 from blockwatch.llm import queries, toxic_passages
 
@@ -23,6 +24,17 @@ def test_segments_are_those_of_the_definition():
         assert [(a, b) for a, b, _ in found] == maximal_segments([g or -0.3 for g in gains])
 
 
+def test_time_follows_the_number_of_words():
+    # Spread words make segments that never join, the slowest case; four times as many take about four times as long.
+    def seconds(n):
+        start = time.process_time()
+        assert len(toxic_passages.segments(list(range(0, 100 * n, 100)), [0.5] * n, 0.3)) == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(200_000) < 10 * seconds(50_000)
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     base = os.path.join(data_dir, "sf0.1")
     found = queries.toxicity(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id")
