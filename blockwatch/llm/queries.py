@@ -91,6 +91,7 @@ def repeated_byte_removal(spark: SparkSession, base_dir: str) -> DataFrame:
         (size - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_passage",
     )
 
 

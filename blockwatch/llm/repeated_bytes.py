@@ -3,9 +3,9 @@
 A byte goes if some string of ``length`` bytes that covers it also starts anywhere else, in the same or in
 another document.
 
-1. Each window of ``length`` bytes picks an anchor: the 200-byte string inside it with the least hash.
+1. Each window of ``length`` bytes picks an anchor: the string of half its length inside it with the least hash.
    Equal windows pick equal anchors at equal places, so only windows with a common anchor can be equal.
-   Neighbouring windows mostly share their anchor and form a run, about one per 100 bytes.
+   Neighbouring windows mostly share their anchor and form a run, about one per quarter of the length.
 2. Runs whose anchor occurs once are settled.  Of the others, runs with equal bytes are one class, and a
    class with two members repeats as a whole.
 3. For each anchor with several classes, the bytes of one run per class meet in one task.  Their suffixes
@@ -35,7 +35,7 @@ from ..session import join_dimension, materialize
 from .wordbytes import MULTIPLIER, blocks, mix, powers_for, prefix_hashes
 
 LENGTH = 400
-ANCHOR = 200
+PASSAGE = 200  # bytes; passages of 50 words are longer
 SORTED_CLASSES = 4096
 PIECE = 1 << 19
 
@@ -233,7 +233,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges to remove: ``doc_id``, ``text_hash`` and ``spans`` (sorted, apart from each other)."""
-    runs = materialize(all_runs(docs, length, ANCHOR), "anchored-runs")
+    runs = materialize(all_runs(docs, length, length // 2), "anchored-runs")
     times = F.sum(F.size("firsts")).alias("times")
     often = runs.groupBy("anchor").agg(times).where("times > 1").select("anchor")
     runs = materialize(runs.join(often, "anchor"), "shared-runs")
@@ -276,19 +276,29 @@ def cut(data: bytes, runs: list[dict]) -> bytes:
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
-def kept_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``text``, ``kept`` (binary) and ``spans``, the byte ranges removed."""
+def kept_bytes(docs: DataFrame, length: int = LENGTH, passage: int = PASSAGE) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``text``, ``kept`` (binary), ``spans``, the byte ranges removed, and ``n_passage``.
+
+    ``n_passage`` counts the bytes in strings of ``passage`` bytes that occur more than once.  They are kept, but show
+    texts that share shorter passages; and only texts with ``length`` such bytes in a row are searched for longer strings.
+    """
     docs = keyed(docs)
-    joined = join_dimension(docs, repeated_spans(docs, length), ["doc_id", "text_hash"], "left")
+    shorter = repeated_spans(docs, passage)
+    long = shorter.where(F.exists("spans", lambda s: s["end"] - s["first"] >= length)).select("doc_id", "text_hash")
+    size = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    found = repeated_spans(materialize(join_dimension(docs, long, ["doc_id", "text_hash"], "left_semi"), "repeating-texts"), length)
+    spans = shorter.select("doc_id", "text_hash", size.alias("n_passage")).join(found, ["doc_id", "text_hash"], "left")
+    joined = join_dimension(docs, materialize(spans, "removed-spans"), ["doc_id", "text_hash"], "left")
     spans_type = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = [s.as_py() or [] for s in batch.column(2)]
+            n_passage = batch.column(3).fill_null(0)
             kept = [cut(text.as_py().encode(), runs) for text, runs in zip(batch.column(1), spans)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.binary()), pa.array(spans, spans_type)], names=["doc_id", "text", "kept", "spans"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.binary()), pa.array(spans, spans_type), n_passage], names=["doc_id", "text", "kept", "spans", "n_passage"])
 
-    return joined.select("doc_id", "text", "spans").mapInArrow(remove, f"doc_id long, text string, kept binary, spans {RANGES}")
+    return joined.select("doc_id", "text", "spans", "n_passage").mapInArrow(remove, f"doc_id long, text string, kept binary, spans {RANGES}, n_passage long")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -24,8 +24,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Texts without the strings of 400 bytes that occur more than once."""
-    return repeated_bytes.without_repeats(docs)
+    """Texts without the passages that occur more than once: strings of 200 bytes, which passages of 50 words exceed."""
+    return repeated_bytes.without_repeats(docs, repeated_bytes.PASSAGE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

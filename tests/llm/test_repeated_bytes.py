@@ -7,20 +7,26 @@ import pytest
 from blockwatch.llm import queries, repeated_bytes
 
 
-def expected(docs, length=400):
+def repeated(data, length):
+    """For each text, which of its bytes lie in a string of ``length`` bytes that occurs more than once."""
     where = defaultdict(int)
-    data = [(i, (t or "").encode()) for i, t in docs]
-    for _, d in data:
+    for d in data:
         for k in range(len(d) - length + 1):
             where[d[k : k + length]] += 1
-    for doc_id, d in data:
+    for d in data:
         gone = bytearray(len(d))
         for k in range(len(d) - length + 1):
             if where[d[k : k + length]] > 1:
                 gone[k : k + length] = b"\1" * length
+        yield gone
+
+
+def expected(docs, length=400):
+    data = [(t or "").encode() for _, t in docs]
+    for (doc_id, _), d, gone, passages in zip(docs, data, repeated(data, length), repeated(data, 200)):
         kept = bytes(b for b, g in zip(d, gone) if not g)
         spans = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
-        yield doc_id, len(d), len(d) - len(kept), spans, hashlib.sha256(kept).hexdigest()
+        yield doc_id, len(d), len(d) - len(kept), spans, hashlib.sha256(kept).hexdigest(), sum(passages)
 
 
 def corpus():
