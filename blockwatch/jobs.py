@@ -340,9 +340,13 @@ def late_report_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 _LINKS: dict[tuple[str, str], DataFrame] = {}
 
 
+def _links_key(spark: SparkSession, base_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, base_dir.rstrip("/")
+
+
 def _arrest_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The table of arrests with their incidents, written once per session for all arrest summaries."""
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    """The table of arrests with their incidents, written once for all arrest summaries until the next full refresh."""
+    key = _links_key(spark, base_dir)
     if key not in _LINKS:
         arrests = scans.read_table(spark, base_dir, "arrests")
         _LINKS[key] = materialize(arrest_links.arrest_links(arrests, _flagged(spark, base_dir), _communities(spark, base_dir)), "arrest-links")
@@ -431,6 +435,7 @@ def incident_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    _LINKS.pop(_links_key(spark, base_dir), None)
     return refresh.full_refresh(spark, base_dir)
 
 

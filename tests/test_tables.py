@@ -120,3 +120,15 @@ def test_full_refresh_sees_rows_landed_since_the_last_one(spark, small):
     record = store.latest_commit(spark, out)
     assert record["seq"] == 2 and set(record["outputs"]) == set(PUBLISHED)
     assert all(spark.catalog.tableExists(name) for name in PUBLISHED)
+
+
+def test_full_refresh_renews_the_arrest_links(spark, small):
+    base = _scratch()
+    for name in ("incidents", "streets", "communities"):
+        read_table(spark, small, name).write.parquet(f"{base}/{name}.parquet")
+    arrests = read_table(spark, small, "arrests")
+    for early in (True, False):
+        arrests.where((F.year("arrest_date") < 2020) == F.lit(early)).write.mode("append").parquet(f"{base}/arrests.parquet")
+        jobs.full_refresh(spark, base)
+        linked = jobs.arrest_link(spark, base).count()
+        assert (linked < jobs.arrest_link(spark, small).count()) == early
