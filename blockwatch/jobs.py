@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from .operators import (
     arrest_links,
     arrest_model,
+    blocks,
     boundaries,
     classify,
+    clearance,
     clusters,
+    coverage,
     geocode,
     headlines,
     near_repeats,
@@ -28,10 +31,11 @@ from .operators import (
 )
 from .operators.nearest import nearest_street_pairs
 from .operators.versions import current_incidents
-from .plans.enrich import classified, enrich_current, street_index
+from .plans.enrich import classified, enrich_accepted, enrich_current, street_index
 from .plans.enrich import enriched_incidents as _enriched
 from .plans import refresh
 from .plans.current_table import CurrentIncidentTable, updated_on_batches
+from .plans.history import IncidentHistory
 from .session import join_dimension, materialize, work_dir
 from .sources import store
 from .streaming import feeds
@@ -123,6 +127,10 @@ def nearest_street_single(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest_street_pairs(points, street_index(spark, base_dir), ties="first")
 
 
+def block_geocoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    return blocks.block_geocoding(_current(spark, base_dir), _streets(spark, base_dir))
+
+
 def community_join(spark: SparkSession, base_dir: str) -> DataFrame:
     current = _current(spark, base_dir).select("incident_id", "community_area")
     return join_dimension(current, _communities(spark, base_dir), "community_area", "inner").select(
@@ -166,6 +174,10 @@ def community_street_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.community_street_summary(_enriched(spark, base_dir), _communities(spark, base_dir))
 
 
+def community_street_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return coverage.community_street_coverage(community_street_summary(spark, base_dir), _streets(spark, base_dir), _communities(spark, base_dir))
+
+
 def neighborhood_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.neighborhood_summary(_enriched(spark, base_dir), _communities(spark, base_dir))
 
@@ -234,6 +246,10 @@ def yearly_rate_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     return headlines.yearly_rate_drop(_yearly(spark, base_dir), 2014)
 
 
+def violent_rate_drop_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clearance.violent_rate_drop_parts(_enriched(spark, base_dir), _yearly(spark, base_dir), 2014)
+
+
 def captions(spark: SparkSession, base_dir: str) -> DataFrame:
     # Six figures read the monthly totals, so these are written once.
     monthly = materialize(_monthly(spark, base_dir), "caption-months")
@@ -306,8 +322,11 @@ def community_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incident_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, quarantined = quality.incident_validation(scans.read_table(spark, base_dir, "incidents"), _communities(spark, base_dir))
-    return quarantined
+    """Write the unusable incident rows with their reasons to a table of their own, and enrich the accepted ones."""
+    accepted, quarantined = quality.incident_validation(scans.read_table(spark, base_dir, "incidents"), _communities(spark, base_dir))
+    written = store.write_version(quarantined, f"{work_dir(spark)}/blockwatch/quarantined-incidents")
+    enrich_accepted(spark, base_dir, accepted)
+    return spark.read.schema(quarantined.schema).parquet(written["folder"])
 
 
 def geocode_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -365,6 +384,10 @@ def charge_severity(spark: SparkSession, base_dir: str) -> DataFrame:
     return arrest_links.charge_severity(_arrest_links(spark, base_dir))
 
 
+def clearance_by_follow_up(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clearance.clearance_by_follow_up(_flagged(spark, base_dir), scans.read_table(spark, base_dir, "arrests"))
+
+
 # ---------------------------------------------------------------------------- offence profiles
 
 
@@ -434,6 +457,13 @@ def incident_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.table()
 
 
+def incident_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every state of each incident, with its period, as a table for reads as of any moment."""
+    history = IncidentHistory(spark, store.new_data_folder(f"{work_dir(spark)}/blockwatch", "incident-history"))
+    history.apply(scans.read_table(spark, base_dir, "incidents"), "landed")
+    return history.table()
+
+
 def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     _LINKS.pop(_links_key(spark, base_dir), None)
     return refresh.full_refresh(spark, base_dir)

@@ -3,13 +3,13 @@
 Boundaries are GeoJSON (Multi)Polygons in degrees; containment is tested in the lon/lat plane with
 the even-odd rule, so holes and multi-part areas need no special handling.
 
-Plan: boundary edges are cut into horizontal bands (grid rows of ``cell`` degrees).  For every grid
-cell covered by an area's bounding box, the cell keeps that area's edges that cross its band and
-reach at least to the cell's left side, which are the only edges a ray cast in the +x direction
-from a point of the cell can cross.  The per-cell candidate lists form a small table (it is
+Plan: boundary edges are cut into horizontal bands (grid rows of ``cell`` degrees).  A cell that no boundary
+of an area passes through lies wholly inside or outside that area, which is settled once for the cell.  The
+other cells keep the area's edges that cross their band and reach at least to their left side, which are the
+only edges a ray cast in the +x direction from a point of the cell can cross.  The cells form a small table (it is
 bounded by the city's area and the boundary lengths, not by the incidents), broadcast to the point
-side after its size is checked.  Each point is then equi-joined to its own cell and tested against
-a handful of edges with higher-order functions: no shuffle of the points, no cross join, and a
+side after its size is checked.  Each point is then equi-joined to its own cell, and only points in cells on a
+boundary are tested against a handful of edges: no shuffle of the points, no cross join, and a
 location holding many points costs no more than any other.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .geocode import has_point
 
-CELL_DEGREES = 0.01  # grid cell side: about 1.1 km north-south
+CELL_DEGREES = 0.004  # grid cell side: about 450 m north-south
 BROADCAST_MAX_EDGES = 20_000_000  # cell tables holding more edge copies are joined by shuffle
 
 _MULTI = "struct<type:string,coordinates:array<array<array<array<double>>>>>"
@@ -55,8 +55,24 @@ def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("long")
 
 
+def _passes_through(size: float) -> Column:
+    """Whether the edge ``x1``, ``y1``, ``x2``, ``y2`` may touch the cell ``cx``, ``cy`` (never missed)."""
+    low, left = F.col("cy").cast("double") * F.lit(size), F.col("cx").cast("double") * F.lit(size)
+
+    def x_in_band(x: str, y: str, other_x: str, other_y: str) -> Column:
+        """The x of this end, or of the place where the edge leaves the cell's band towards it."""
+        within = F.greatest(low, F.least(low + size, F.col(y)))
+        slope = F.try_divide(F.col(other_x) - F.col(x), F.col(other_y) - F.col(y))
+        return F.col(x) + F.coalesce((within - F.col(y)) * slope, F.lit(0.0))
+
+    ends = x_in_band("x1", "y1", "x2", "y2"), x_in_band("x2", "y2", "x1", "y1")
+    margin = size * 1e-6
+    return (F.least(*ends) <= left + size + margin) & (F.greatest(*ends) >= left - margin)
+
+
 def boundary_cells(edges: DataFrame, size: float = CELL_DEGREES) -> DataFrame:
-    """``cx``, ``cy``, ``__areas``: per grid cell, the candidate areas with their relevant edges."""
+    """``cx``, ``cy``, ``__whole``, ``__partly``: per grid cell, the areas that cover it all, and those whose boundary
+    passes through it with their relevant edges."""
     banded = edges.withColumn(
         "cy", F.explode(F.sequence(_cell(F.least("y1", "y2"), size), _cell(F.greatest("y1", "y2"), size)))
     )
@@ -73,12 +89,18 @@ def boundary_cells(edges: DataFrame, size: float = CELL_DEGREES) -> DataFrame:
     # An edge ending left of the cell's west side cannot cross a +x ray from a point of the cell.
     right = F.greatest("x1", "x2") >= F.col("cx").cast("double") * F.lit(size)
     per_area = (
-        covered.join(banded, ["area", "cy"], "left")
-        .where(F.col("x1").isNull() | right)
+        covered.join(banded, ["area", "cy"])
+        .where(right)
         .groupBy("cx", "cy", "area")
-        .agg(F.collect_list(F.when(F.col("x1").isNotNull(), F.struct("x1", "y1", "x2", "y2"))).alias("edges"))
+        .agg(F.bool_or(_passes_through(size)).alias("partly"), F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
+    )
+    centre = [(F.col(c).cast("double") + 0.5) * F.lit(size) for c in ("cx", "cy")]
+    whole = ~F.col("partly") & (F.pmod(_crossings(*centre, F.col("edges")), F.lit(2)) == 1)
+    settled = per_area.withColumn("whole", whole).where("partly OR whole")
+    return settled.groupBy("cx", "cy").agg(
+        F.collect_list(F.when(F.col("whole"), F.col("area"))).alias("__whole"),
+        F.collect_list(F.when(F.col("partly"), F.struct("area", "edges"))).alias("__partly"),
     )
-    return per_area.groupBy("cx", "cy").agg(F.collect_list(F.struct("area", "edges")).alias("__areas"))
 
 
 def _crossings(px: Column, py: Column, edges: Column) -> Column:
@@ -92,18 +114,21 @@ def _crossings(px: Column, py: Column, edges: Column) -> Column:
     return F.aggregate(edges, F.lit(0), step)
 
 
-def locate_points(points: DataFrame, cells: DataFrame, lon: str = "longitude", lat: str = "latitude", size: float = CELL_DEGREES) -> DataFrame:
-    """``points`` with ``located``: the smallest area id whose polygon contains the point, or null."""
-    n_edges = cells.select(F.sum(F.aggregate("__areas", F.lit(0), lambda a, c: a + F.size(c["edges"]) + 1))).first()[0] or 0
+def with_areas(points: DataFrame, cells: DataFrame, lon: str = "longitude", lat: str = "latitude", size: float = CELL_DEGREES) -> DataFrame:
+    """``points`` with ``areas``: the ids of all areas whose polygon contains the point, null outside the grid."""
+    n_edges = cells.select(F.sum(F.size("__whole") + F.aggregate("__partly", F.lit(1), lambda a, c: a + F.size(c["edges"])))).first()[0] or 0
     side = F.broadcast(cells) if n_edges <= BROADCAST_MAX_EDGES else cells
     located = points.withColumns({"__cx": _cell(F.col(lon), size), "__cy": _cell(F.col(lat), size)})
     joined = located.join(side.withColumnsRenamed({"cx": "__cx", "cy": "__cy"}), ["__cx", "__cy"], "left")
     px, py = F.col(lon), F.col(lat)
-    inside = F.filter(
-        F.coalesce(F.col("__areas"), F.array().cast("array<struct<area:int,edges:array<struct<x1:double,y1:double,x2:double,y2:double>>>>")),
-        lambda c: F.pmod(_crossings(px, py, c["edges"]), F.lit(2)) == 1,
-    )
-    return joined.withColumn("located", F.array_min(F.transform(inside, lambda c: c["area"]))).drop("__cx", "__cy", "__areas")
+    inside = F.filter("__partly", lambda c: F.pmod(_crossings(px, py, c["edges"]), F.lit(2)) == 1)
+    tested = F.concat("__whole", F.transform(inside, lambda c: c["area"]))
+    return joined.withColumn("areas", F.when(F.size("__partly") > 0, tested).otherwise(F.col("__whole"))).drop("__cx", "__cy", "__whole", "__partly")
+
+
+def locate_points(points: DataFrame, cells: DataFrame, lon: str = "longitude", lat: str = "latitude", size: float = CELL_DEGREES) -> DataFrame:
+    """``points`` with ``located``: the smallest area id whose polygon contains the point, or null."""
+    return with_areas(points, cells, lon, lat, size).withColumn("located", F.array_min("areas")).drop("areas")
 
 
 def point_in_areas(current: DataFrame, areas: DataFrame, area_col: str, recorded_col: str, names: tuple[str, str]) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.arrest_links import left_join_case
-from ..operators.geocode import has_point, is_bad_geocode
 from ..functions.projection import project_columns
+from .arrest_links import left_join_case
+from .geocode import has_point, is_bad_geocode
+from .versions import current_incidents
 
 REASONS = ("missing_point", "bad_geocode", "no_community")
 
@@ -47,17 +48,19 @@ def with_quarantine_reason(rows: DataFrame, communities_dim: DataFrame) -> DataF
 
 
 def incident_validation(incidents: DataFrame, communities_dim: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct received rows into ``(accepted, quarantined)``.
+    """Received rows as ``(accepted, quarantined)``.
 
-    ``quarantined`` has ``incident_id``, ``updated_on`` and ``reason``; ``accepted`` keeps every
-    input column.  Rows equal in ``incident_id`` and ``updated_on`` are copies, so deduplicating on
-    that pair keeps the shuffle key narrow.
+    ``quarantined`` has ``incident_id``, ``updated_on`` and ``reason`` of every distinct row that fails a check.
+    Rows equal in ``incident_id`` and ``updated_on`` are copies, so deduplicating on that pair keeps the shuffle
+    key narrow.  ``accepted`` has the current incidents that pass, with every input column: an incident whose
+    latest version fails is left out, and does not fall back to an older version.
     """
-    distinct_rows = incidents.dropDuplicates(["incident_id", "updated_on"])
-    checked = with_quarantine_reason(distinct_rows, communities_dim)
-    quarantined = checked.where(F.col("reason").isNotNull()).select("incident_id", "updated_on", "reason")
-    accepted = checked.where(F.col("reason").isNull()).select(*incidents.columns)
-    return accepted, quarantined
+    quarantined = with_quarantine_reason(incidents.dropDuplicates(["incident_id", "updated_on"]), communities_dim)
+    accepted = with_quarantine_reason(current_incidents(incidents), communities_dim)
+    return (
+        accepted.where(F.col("reason").isNull()).select(*incidents.columns),
+        quarantined.where(F.col("reason").isNotNull()).select("incident_id", "updated_on", "reason"),
+    )
 
 
 def geocode_quality(current: DataFrame, pairs: DataFrame, communities_dim: DataFrame) -> DataFrame:

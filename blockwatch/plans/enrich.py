@@ -134,6 +134,15 @@ def enriched_incidents(spark: SparkSession, base_dir: str, rebuild: bool = False
     return table
 
 
+def enrich_accepted(spark: SparkSession, base_dir: str, accepted: DataFrame) -> DataFrame:
+    """Enrich current incidents that have passed validation, and make them the enriched table of ``base_dir``."""
+    rows = enrich_current(
+        classified(accepted), read_table(spark, base_dir, "streets"), read_table(spark, base_dir, "communities"), street_index(spark, base_dir)
+    )
+    table = _STORE[(spark.sparkContext.applicationId, base_dir.rstrip("/"))] = materialize(rows, "enriched")
+    return table
+
+
 def forget_enriched() -> None:
     """Drop the per-session references (the written files stay in the work folder)."""
     _STORE.clear()
