@@ -17,7 +17,7 @@ def test_notices_in_documents(spark):
 def test_every_known_sentence_passes_the_first_filter():
     import re
 
-    assert all(re.search(licences.HINT, text, re.I) for text in licences.SENTENCES.values())
+    assert all(re.search(licences.HINT, text, re.I) for text in [*licences.SENTENCES.values(), *licences.WORDINGS, *licences.NAMED])
 
 
 APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
@@ -65,3 +65,62 @@ def test_headers_as_published():
     for text, licence, last in [(APACHE, "Apache-2.0", "implied"), (FOUNDATION, "Apache-2.0", "implied"), (BSD, "BSD-3-Clause", "permission"), (MOZILLA, "MPL-2.0", "2.0")]:
         for shown in (text, "".join(f" * {line}\n" for line in text.splitlines()), text.replace("License at\n\n    http", "License at http")):
             assert [(name, shown[:end].split()[-1]) for name, _, end in licences.notices(shown)] == [(licence, last)]
+
+
+GPL2 = """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+"""
+
+LGPL21 = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+
+GPL2_ONLY = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.
+"""
+
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+"""
+
+UNLICENSE = "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish"
+
+
+def test_licence_families_and_versions():
+    for text, licence in [
+        (GPL2, "GPL-2.0-or-later"),
+        (LGPL21, "LGPL-2.1-or-later"),
+        (GPL2_ONLY, "GPL-2.0-only"),
+        (ISC, "ISC"),
+        (UNLICENSE, "Unlicense"),
+        ("This project is licensed under the MIT License", "MIT"),
+        ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", "MIT"),
+        ("Distributed under the MIT License. See `LICENSE` for more information.", "MIT"),
+        ("Released under MIT", "MIT"),
+        ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("/* SPDX-License-Identifier: GPL-2.0 */\nint x;", "GPL-2.0-only"),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Licence.", "CC-BY-NC-SA-4.0"),
+        ("This software is distributed under the GNU General Public License v3.0.", "GPL-3.0-only"),
+        ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ]:
+        for shown in (text, "".join(f" * {line}\n" for line in text.splitlines())):
+            assert [name for name, _, _ in licences.notices(shown)] == [licence], text
+
+
+def test_texts_about_licences_are_no_notices():
+    for text in ("The MIT License is short.", "A driver released under caution.", "Licensed under the", "We do not know if this is licensed under the MIT License", "SPDX-License-Identifier: unknown"):
+        assert licences.notices(text) == []
