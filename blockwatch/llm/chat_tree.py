@@ -114,7 +114,8 @@ def chat_tokens(conversations: DataFrame, vocabulary: str) -> DataFrame:
     """One row per conversation of ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     ``turns`` holds the tokens of its own segment by turn, with the range under the loss; ``start`` is their
-    place in the stream and ``position`` that of their first token in the conversation.  ``attention`` lists,
+    place in the stream (without own turns, that of the last segment it sees) and ``position`` that of their first
+    token in the conversation.  ``attention`` lists,
     in order, the stream ranges it sees, each with its ``owner`` and the ``depth`` it is seen up to.
     """
     paths = materialize(path_nodes(conversations), "chat-paths")
@@ -130,13 +131,14 @@ def chat_tokens(conversations: DataFrame, vocabulary: str) -> DataFrame:
         F.transform(F.sort_array(F.collect_list(step)), lambda s: F.struct(s["late"], s["owner"])).alias("key"),
         F.sum(F.when(F.col("owner") == F.col("conv_id"), F.col("n")).otherwise(0)).alias("own"),
     )
-    starts = stream_starts(keys.withColumnRenamed("conv_id", "owner"))
+    # Only owners of a segment have a place of their own, so copies of a conversation don't meet at one key.
+    starts = stream_starts(keys.where("own > 0").withColumnRenamed("conv_id", "owner"))
     seen = pieces.join(starts, "owner").groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("first_depth", "owner", "depth", "start", (F.col("start") + F.col("n")).alias("end")))).alias("attention"),
         F.sum(F.when(F.col("owner") == F.col("conv_id"), 0).otherwise(F.col("n"))).alias("position"),
     )
     turns = nodes.groupBy(F.col("owner").alias("conv_id")).agg(F.sort_array(F.collect_list(F.struct("depth", "ids", "loss_first", "loss_end"))).alias("turns"))
-    return seen.join(starts.withColumnRenamed("owner", "conv_id"), "conv_id").join(turns, "conv_id", "left")
+    return seen.withColumn("start", F.element_at("attention", -1)["start"]).join(turns, "conv_id", "left")
 
 
 def read_back(tokens: DataFrame, vocabulary: str) -> DataFrame:

@@ -49,3 +49,13 @@ def test_tree_of_made_up_conversations(spark):
 def test_no_conversations(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat_tree.read_back(chat_tree.chat_tokens(none, PATH), PATH).count() == 0
+
+
+def test_copies_and_repeated_rows(spark):
+    # Made-up conversations: many copies of one, and one whose rows all came twice under tied turn numbers.
+    rows = [(c, k, role, "same") for c in range(50) for k, role in enumerate(("user", "assistant"))] + [(99, 0, "user", "b"), (99, 0, "user", "a")] * 2
+    tokens = chat_tree.chat_tokens(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), PATH)
+    assert [r.conv_id for r in tokens.where("turns is not null").orderBy("conv_id").collect()] == [0, 99]
+    assert {r.start for r in tokens.where("conv_id < 50").collect()} == {tokens.where("conv_id = 0").first().start}
+    read = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in chat_tree.read_back(tokens, PATH).collect()}
+    assert read == {c: [("user", "same"), ("assistant", "same")] for c in range(50)} | {99: [("user", t) for t in "aabb"]}
