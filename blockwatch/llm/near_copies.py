@@ -15,7 +15,7 @@
    only documents outside the largest class found so far need that.  Cells return spanning links.
 
 Rows: null, empty and white-space texts have empty sets and are linked with nothing.  Repeated rows are
-documents of their own that share an id.
+documents of their own that share an id; the links of one are links of all.
 """
 
 from __future__ import annotations
@@ -144,14 +144,16 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     found = materialize(profiles(docs, width), "shingle-profiles")
     key = ["key_1", "key_2", "n_shingles"]
     classes = found.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("first_id"))
-    firsts = materialize(found.join(classes, key).where("doc_id = first_id").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "bands"), "shingle-classes")
+    firsts = materialize(found.join(classes, key).where("doc_id = first_id").dropDuplicates(key).select("doc_id", "n_shingles", "bands"), "shingle-classes")
+    # Rows that share an id but not their text have bands of their own.
+    sizes = firsts.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").select("band", "a")
     candidates = banded.join(buckets, "band").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     candidates = materialize(candidates, "near-candidates")
     nodes = candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
     groups = connected_labels(candidates, nodes.select("node", F.col("node").alias("label")))
-    members = groups.select(F.col("node").alias("doc_id"), F.col("label").alias("group")).join(firsts.select("doc_id", "n_shingles"), "doc_id")
+    members = groups.select(F.col("node").alias("doc_id"), F.col("label").alias("group")).join(sizes, "doc_id")
     links = materialize(links_in_groups(docs, members, width, percent), "near-links")
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     linked = connected_labels(links, nodes.select("node", F.col("node").alias("label")))

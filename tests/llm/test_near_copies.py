@@ -74,3 +74,11 @@ def test_unrelated_smallest_ids_in_crowded_bands(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "profiles", lambda docs, width: found)
     got = near_copies.near_copy_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == {i: min(i, 10) for i in texts}
+
+
+def test_an_id_with_two_texts_keeps_the_links_of_both(spark):
+    # Made-up texts: the second text of document 1 and document 3 are near-copies, and so are its first and document 2.
+    first, second = (" ".join(f"{name}{k}" for k in range(80)) for name in ("ash", "birch"))
+    rows = [(1, first), (1, second), (1, second), (2, f"{first} more"), (3, f"{second} more"), (4, "x " * 200_000 + "end"), (5, "y")]
+    got = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows) and {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5}
