@@ -67,7 +67,9 @@ def project_columns(df, lon: str = "longitude", lat: str = "latitude", x: str =
     """Add projected ``x``/``y`` (metres) to ``df``; null where either input is null or NaN.
 
     The conformal coordinates are bound in their own projection first so the expression tree of
-    the series stays small and each trigonometric term is evaluated once per row.
+    the series stays small and each trigonometric term is evaluated once per row.  The series comes from
+    a row generator, because filters on ``x`` and ``y`` are not pushed below one; below a plain projection
+    each filter would evaluate the whole series again, once for every term that uses it.
     """
     ok = _usable(F.col(lon), F.col(lat))
     xi_p, eta_p = _conformal(F.col(lon), F.col(lat))
@@ -76,7 +78,8 @@ def project_columns(df, lon: str = "longitude", lat: str = "latitude", x: str =
         {tmp_xi: F.when(ok, xi_p), tmp_eta: F.when(ok, eta_p)}
     )
     px, py = _series(F.col(tmp_xi), F.col(tmp_eta))
-    return staged.withColumns({x: px, y: py}).drop(tmp_xi, tmp_eta)
+    kept = [c for c in df.columns if c not in (x, y)]
+    return staged.select(*kept, F.stack(F.lit(1), px, py).alias(x, y))
 
 
 def project_vertex(lon: Column, lat: Column) -> Column:

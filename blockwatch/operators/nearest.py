@@ -9,17 +9,10 @@ all tasks once, in cells that follow the street density (see :mod:`blockwatch.op
 points are looked up in Arrow batches that hold nothing but their coordinates.  The incident side is never
 shuffled, so a hot location holding a large share of all rows costs no more than any other.
 
-**Larger street tables** are searched by joins, in two passes:
-
-1. Edges are registered in every square cell (side ``2r``) that their bounding box, grown by the search
-   radius ``r``, touches.  Edges are grouped into one array per cell, and each point is equi-joined to the
-   array of its own cell.  A point whose minimum is within ``r`` is exact, because every edge within ``r`` of
-   it was registered in its cell.
-2. The remaining points go down a quadtree.  Cells of side ``s0 * 2**k`` carry a summary per level: the
-   bounding box of the edges touching the cell (a lower bound on their distance) and one of their vertices
-   (an upper bound on the nearest distance).  Starting from the coarsest level, each point keeps only the
-   child cells whose lower bound does not exceed its best upper bound, and finally measures the edges of the
-   surviving leaf cells.
+**Larger street tables** are cut into blocks of nearby edges (see :mod:`blockwatch.operators.street_blocks`).
+Each point goes to the blocks that may hold its nearest edge, mostly to one, with nothing but its key and
+coordinates.  A block with many points is searched in several shares, so a task holds a bounded number of
+edges and points, however dense the streets are and wherever the incidents gather.
 """
 
 from __future__ import annotations
@@ -34,23 +27,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .street_blocks import StreetBlocks
 from .street_cells import StreetCells
 
 TIE_TOLERANCE = 1e-6  # metres: distances this close count as equal
-_REGISTER_MARGIN = 1e-2  # metres added to the registration radius so ties at the radius are seen
-_PRUNE_MARGIN = 1e-3  # metres of slack when pruning cells by bounds
+_ENDS = ("ax", "ay", "bx", "by")
 
 
 @dataclass(frozen=True)
 class NearestConfig:
     shared_bytes: int = 128 * 1024 * 1024  # street tables up to this estimated size are sent to all tasks
     shared_bytes_per_edge: int = 200  # with the cells that list it
-    radius: float = 100.0  # first-pass search radius, metres
-    leaf_size: float = 400.0  # descent leaf cell side, metres
-    fanout: int = 8  # each descent cell splits into fanout x fanout children
-    levels: int = 3  # descent levels above the leaf; the top cell side is leaf_size * fanout**levels
-    broadcast_bytes: int = 512 * 1024 * 1024  # cell tables up to this estimated size are broadcast
-    bytes_per_edge: int = 64  # estimated bytes per registered edge in the broadcast table
+    outline_edges: int = 100_000  # sampled from larger tables to cut them into blocks
+    block_edges: int = 50_000  # about as many in each block
+    share_points: int = 1_000_000  # of a block that one task searches at once
 
 
 DEFAULT_CONFIG = NearestConfig()
@@ -102,229 +92,93 @@ def segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx: Column,
     return F.hypot(px - (ax + t * dx), py - (ay + t * dy))
 
 
-def _box_distance(px: Column, py: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
-    ex = F.greatest(x0 - px, F.lit(0.0), px - x1)
-    ey = F.greatest(y0 - py, F.lit(0.0), py - y1)
-    return F.sqrt(ex * ex + ey * ey)
-
-
-def _cell(v: Column, size: float) -> Column:
-    return F.floor(v / F.lit(size)).cast("long")
-
-
-def _register(edges: DataFrame, size: float, grow: float) -> DataFrame:
-    """Edges with every (cx, cy) cell of side ``size`` touched by their bbox grown by ``grow``."""
-    x0 = F.least("ax", "bx") - F.lit(grow)
-    x1 = F.greatest("ax", "bx") + F.lit(grow)
-    y0 = F.least("ay", "by") - F.lit(grow)
-    y1 = F.greatest("ay", "by") + F.lit(grow)
-    out = edges.withColumn("cx", F.explode(F.sequence(_cell(x0, size), _cell(x1, size))))
-    out = out.withColumn("cy", F.explode(F.sequence(_cell(y0, size), _cell(y1, size))))
-    if grow > 0:
-        # A point of the cell within ``grow`` of the edge puts the cell centre within
-        # ``grow + half-diagonal`` of it; drop cells that fail this (long diagonal edges).
-        half = size / 2.0
-        cxm = (F.col("cx").cast("double") * F.lit(size)) + F.lit(half)
-        cym = (F.col("cy").cast("double") * F.lit(size)) + F.lit(half)
-        reach = grow + half * math.sqrt(2.0)
-        out = out.where(segment_distance(cxm, cym, F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")) <= F.lit(reach))
-    return out
-
-
-def _maybe_broadcast(df: DataFrame, rows: int, config: NearestConfig) -> DataFrame:
-    return F.broadcast(df) if rows * config.bytes_per_edge <= config.broadcast_bytes else df
-
-
-
-
-# ------------------------------------------------------------------------------------------- pass 1
 _MATCH = "struct<trans_id:string,distance:double>"
-_EDGE_ARRAY = "array<struct<trans_id:string,ax:double,ay:double,bx:double,by:double>>"
-
-
-def _street_matches(cand: Column, best: Column) -> Column:
-    """Distinct streets of ``cand`` (``distance``, ``trans_id`` structs) within the tie tolerance
-    of ``best``, each with its least distance, ordered by ``trans_id``."""
-    tied = F.filter(cand, lambda c: c["distance"] <= best + F.lit(TIE_TOLERANCE))
-    ordered = F.array_sort(F.transform(tied, lambda c: F.struct(c["trans_id"].alias("trans_id"), c["distance"].alias("distance"))))
-    # Sorted by (trans_id, distance): the first entry of each street carries its least distance.
-    return F.filter(ordered, lambda c, i: (i == 0) | (ordered[F.greatest(i - 1, F.lit(0))]["trans_id"] != c["trans_id"]))
-
-
-def _first_pass(points: DataFrame, index: "StreetIndex", ties: str) -> DataFrame:
-    """Rows of ``points`` with a ``__m`` match struct each; ``__m.trans_id`` is null when unresolved.
-
-    Distances are computed once per (point, candidate edge) in a single ``transform``.  The matches
-    are exploded before anything filters on them, so the optimiser cannot push a filter below the
-    projection and evaluate the distance lambda a second time.
-    """
-    config = index.config
-    r = config.radius
-    size = 2.0 * r
-    cells = _maybe_broadcast(index.cells, index.n_cell_edges, config)
-    payload = points.columns
-    located = points.withColumns({"__cx": _cell(F.col("x"), size), "__cy": _cell(F.col("y"), size)})
-    joined = located.join(
-        cells.withColumnsRenamed({"cx": "__cx", "cy": "__cy"}), ["__cx", "__cy"], "left"
-    ).drop("__cx", "__cy")
-    px, py = F.col("x"), F.col("y")
-    edges = F.coalesce(F.col("__edges"), F.array().cast(_EDGE_ARRAY))
-    cand = F.transform(
-        edges,
-        lambda e: F.struct(
-            segment_distance(px, py, e["ax"], e["ay"], e["bx"], e["by"]).alias("distance"),
-            e["trans_id"].alias("trans_id"),
-        ),
-    )
-    staged = joined.select(*payload, cand.alias("__cand"))
-    # Candidates are (distance, trans_id) structs, so the least struct carries the least distance.
-    staged = staged.select(*payload, "__cand", F.array_min("__cand")["distance"].alias("__best"))
-    staged = staged.select(
-        *payload,
-        "__best",
-        F.filter("__cand", lambda c: c["distance"] <= F.col("__best") + F.lit(TIE_TOLERANCE)).alias("__tied"),
-    )
-    single = F.transform("__tied", lambda c: F.struct(c["trans_id"].alias("trans_id"), c["distance"].alias("distance")))
-    # Most points have one nearest edge; only real ties pay for the sort and de-duplication.
-    matches = F.when(F.size("__tied") == 1, single).otherwise(_street_matches(F.col("__tied"), F.col("__best")))
-    if ties == "first":
-        matches = F.slice(matches, 1, 1)
-    unresolved = F.array(F.lit(None).cast(_MATCH))
-    found = F.when(F.col("__best") <= F.lit(r), matches).otherwise(unresolved)
-    return staged.select(*payload, F.explode(found).alias("__m"))
 
 
 # ------------------------------------------------------------------------------------ street index
-def _summary(edges: DataFrame, size: float) -> DataFrame:
-    """Per cell of side ``size``: bbox of the edges touching it and one of their vertices."""
-    reg = _register(edges, size, 0.0)
-    return reg.groupBy("cx", "cy").agg(
-        F.min(F.least("ax", "bx")).alias("x0"),
-        F.max(F.greatest("ax", "bx")).alias("x1"),
-        F.min(F.least("ay", "by")).alias("y0"),
-        F.max(F.greatest("ay", "by")).alias("y1"),
-        F.min(F.struct(F.col("ax").alias("x"), F.col("ay").alias("y"))).alias("__rep"),
-    ).select("cx", "cy", "x0", "x1", "y0", "y1", F.col("__rep.x").alias("rx"), F.col("__rep.y").alias("ry"))
-
-
 @dataclass
 class StreetIndex:
-    """Street edges registered for both search passes.
+    """Street edges in the form in which points are looked up.
 
     Built once per street table and reused by every batch of points, including streaming
-    micro-batches.  The edge table is cached (streets are small next to incidents and recompute
-    cheaply from their source if an executor is lost); the derived tables are cached lazily on
-    first use.  All broadcast decisions use sizes counted in one aggregate over the edges.
+    micro-batches.  The edges are counted first, and this decides between the two forms.
     """
 
     config: NearestConfig
-    edges: DataFrame
-    cells: DataFrame  # cx, cy, __edges: first-pass cell arrays
-    summaries: DataFrame  # level, cx, cy, x0, x1, y0, y1, rx, ry
-    leaf: DataFrame  # cx, cy, trans_id, ax, ay, bx, by at the leaf level
-    n_cell_edges: int  # upper bound on the edges held by all first-pass cell arrays
-    n_leaf: int  # upper bound on leaf registrations (and on the cells of any level)
+    edges: DataFrame  # trans_id, ax, ay, bx, by; with their block if the table is large
     n_edges: int
-    shared: Broadcast | None  # the cells and the street ids, if they fit in every task
+    shared: Broadcast | None = None  # the cells and the street ids, if they fit in every task
+    blocks: Broadcast | None = None  # otherwise where the blocks are
 
     @classmethod
     def build(cls, streets: DataFrame, config: NearestConfig = DEFAULT_CONFIG) -> "StreetIndex":
         edges = street_edges(streets).persist()
-        r = config.radius
-        grow = r + _REGISTER_MARGIN
-        sizes = [config.leaf_size * (config.fanout**k) for k in range(config.levels + 1)]
-
-        def span(lo, hi, size, g):
-            return _cell(hi + F.lit(g), size) - _cell(lo - F.lit(g), size) + 1
-
-        def cells_touched(size, g):
-            nx = span(F.least("ax", "bx"), F.greatest("ax", "bx"), size, g)
-            ny = span(F.least("ay", "by"), F.greatest("ay", "by"), size, g)
-            return F.coalesce(F.sum(nx * ny), F.lit(0))
-
-        row = edges.agg(
-            cells_touched(2.0 * r, grow).alias("first"),
-            cells_touched(sizes[0], 0.0).alias("leaf"),
-            F.count(F.lit(1)).alias("edges"),
-        ).first()
-
-        reg = _register(edges, 2.0 * r, grow)
-        cells = reg.groupBy("cx", "cy").agg(
-            F.collect_list(F.struct("trans_id", "ax", "ay", "bx", "by")).alias("__edges")
-        ).persist()
-        summaries = None
-        for k, size in enumerate(sizes):
-            level = _summary(edges, size).withColumn("level", F.lit(k))
-            summaries = level if summaries is None else summaries.unionByName(level)
-        summaries = summaries.persist()
-        leaf = _register(edges, sizes[0], 0.0).persist()
-        n_edges, shared = int(row["edges"]), None
-        if 0 < n_edges * config.shared_bytes_per_edge <= config.shared_bytes:
+        context, n_edges = edges.sparkSession.sparkContext, edges.count()
+        if n_edges == 0:
+            return cls(config, edges, n_edges)
+        if n_edges * config.shared_bytes_per_edge <= config.shared_bytes:
             rows = edges.toArrow()
             ids, street = np.unique(rows["trans_id"].to_numpy(), return_inverse=True)
-            ends = np.stack([rows[c].to_numpy() for c in ("ax", "ay", "bx", "by")], axis=1)
-            shared = edges.sparkSession.sparkContext.broadcast((StreetCells(ends, street), pa.array(ids, pa.string())))
-        return cls(config, edges, cells, summaries, leaf, int(row["first"]), int(row["leaf"]), n_edges, shared)
+            return cls(config, edges, n_edges, shared=context.broadcast((StreetCells(_ends(rows), street), pa.array(ids, pa.string()))))
+        # An even choice by hash, of one edge at least.
+        chosen = edges.where(F.pmod(F.xxhash64("trans_id", *_ENDS), F.lit(n_edges)) < config.outline_edges)
+        outline = _ends(chosen.union(edges.limit(1)).toArrow())
+        blocks = StreetBlocks(outline, max(0, math.ceil(math.log2(n_edges / config.block_edges))))
+
+        @F.arrow_udf("int")
+        def block_of(ax: pa.Array, ay: pa.Array, bx: pa.Array, by: pa.Array) -> pa.Array:
+            return pa.array(blocks.block_of(np.stack([c.to_numpy() for c in (ax, ay, bx, by)], axis=1)), pa.int32())
+
+        placed = materialize(edges.withColumn("block", block_of(*_ENDS)), "street-blocks")
+        edges.unpersist()
+        bounds = [F.min(F.least("ax", "bx")), F.min(F.least("ay", "by")), F.max(F.greatest("ax", "bx")), F.max(F.greatest("ay", "by"))]
+        boxes = np.array([tuple(row) for row in placed.groupBy("block").agg(*bounds).collect()])
+        blocks.set_boxes(boxes[:, 0].astype(np.int64), boxes[:, 1:])
+        return cls(config, placed, n_edges, blocks=context.broadcast(blocks))
 
     def release(self) -> None:
-        for df in (self.cells, self.summaries, self.leaf, self.edges):
-            df.unpersist()
-        if self.shared is not None:
-            self.shared.unpersist()
-
-
-# ------------------------------------------------------------------------------------------- pass 2
-def _descend(pending: DataFrame, index: StreetIndex) -> DataFrame:
-    """Exact search for ``pending`` (``__pid``, ``x``, ``y``): rows ``__pid``, ``trans_id``, ``distance``."""
-    config = index.config
-    fan = config.fanout
-    px, py = F.col("x"), F.col("y")
-
-    def lower(x0, y0, x1, y1):
-        return _box_distance(px, py, x0, y0, x1, y1)
-
-    def upper(rx, ry):
-        return F.sqrt((px - rx) * (px - rx) + (py - ry) * (py - ry))
-
-    top = index.summaries.where(F.col("level") == config.levels)
-    top_row = top.agg(F.collect_list(F.struct("cx", "cy", "x0", "y0", "x1", "y1", "rx", "ry")).alias("__cells"))
-    # The top level is bounded by the covered area, not by the data; it travels as one broadcast row.
-    start = pending.crossJoin(F.broadcast(top_row))
-    start = start.withColumn("__ub", F.array_min(F.transform("__cells", lambda c: upper(c["rx"], c["ry"]))))
-    keep = F.filter(
-        "__cells", lambda c: lower(c["x0"], c["y0"], c["x1"], c["y1"]) <= F.col("__ub") + F.lit(_PRUNE_MARGIN)
-    )
-    frontier = start.select("__pid", "x", "y", "__ub", F.explode(keep).alias("c")).select(
-        "__pid", "x", "y", "__ub", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")
-    )
-
-    by_point = Window.partitionBy("__pid")  # satisfied by the input's partitioning: no shuffle
-    offsets = F.array(*[F.lit(i) for i in range(fan * fan)])
-    for k in range(config.levels - 1, -1, -1):
-        summary = index.summaries.where(F.col("level") == k).drop("level")
-        children = frontier.withColumn("__kid", F.explode(offsets)).select(
-            "__pid",
-            "x",
-            "y",
-            "__ub",
-            (F.col("cx") * fan + (F.col("__kid") % fan)).alias("cx"),
-            (F.col("cy") * fan + F.floor(F.col("__kid") / fan).cast("long")).alias("cy"),
-        )
-        # A level never has more cells than the leaf level has registered edges.
-        hit = children.join(_maybe_broadcast(summary, index.n_leaf, config), ["cx", "cy"], "inner")
-        hit = hit.withColumns(
-            {"__lb": lower(F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1")), "__cub": upper(F.col("rx"), F.col("ry"))}
-        )
-        hit = hit.withColumn("__ub", F.least(F.col("__ub"), F.min("__cub").over(by_point)))
-        frontier = hit.where(F.col("__lb") <= F.col("__ub") + F.lit(_PRUNE_MARGIN)).select(
-            "__pid", "x", "y", "__ub", "cx", "cy"
-        )
-
-    cand = frontier.join(_maybe_broadcast(index.leaf, index.n_leaf, config), ["cx", "cy"], "inner")
-    cand = cand.withColumn("distance", segment_distance(px, py, F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")))
-    per_street = cand.groupBy("__pid", "trans_id").agg(F.min("distance").alias("distance"))
-    best = per_street.withColumn("__best", F.min("distance").over(by_point))
-    return best.where(F.col("distance") <= F.col("__best") + F.lit(TIE_TOLERANCE)).select("__pid", "trans_id", "distance")
+        self.edges.unpersist()
+        for sent in (self.shared, self.blocks):
+            if sent is not None:
+                sent.unpersist()
+
+
+def _ends(edges: pa.Table) -> np.ndarray:
+    return np.stack([edges[c].to_numpy() for c in _ENDS], axis=1)
+
+
+# ------------------------------------------------------------------------------------- street blocks
+def _block_matches(points: DataFrame, index: StreetIndex, key: str, ties: str) -> DataFrame:
+    """``key``, ``trans_id`` and ``distance`` of the nearest streets, searched block by block."""
+    blocks, config = index.blocks, index.config
+
+    @F.arrow_udf("array<int>")
+    def near(x: pa.Array, y: pa.Array) -> pa.Array:
+        block, point = blocks.value.near(x.to_numpy(), y.to_numpy())
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(point, np.arange(len(x) + 1)), pa.int32()), pa.array(block, pa.int32()))
+
+    # Written once: the points are counted by block, and then searched.
+    placed = materialize(points.select(F.col(key).alias("key"), "x", "y", F.explode(near("x", "y")).alias("block")), "placed-points")
+    shares = placed.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / config.share_points).cast("int").alias("shares"))
+    shares = F.broadcast(materialize(shares, "block-shares"))  # a row for each block
+    asked = placed.join(shares, "block").withColumn("share", F.pmod(F.xxhash64("key"), F.col("shares")).cast("int")).drop("shares")
+    edges = index.edges.join(shares, "block").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+
+    def search(points: pa.Table, edges: pa.Table) -> pa.Table:
+        ids, street = np.unique(edges["trans_id"].to_numpy(), return_inverse=True)
+        point, street, distance = StreetCells(_ends(edges), street).nearest(points["x"].to_numpy(), points["y"].to_numpy(), TIE_TOLERANCE)
+        return pa.table({"key": points["key"].take(pa.array(point)), "trans_id": pa.array(ids[street], pa.string()), "distance": pa.array(distance)})
+
+    key_type = placed.schema["key"].dataType.simpleString()
+    found = asked.groupBy("block", "share").cogroup(edges.groupBy("block", "share")).applyInArrow(search, f"key {key_type}, trans_id string, distance double")
+    # One shuffle by key serves the steps below and the join with the rows of the points.
+    found = found.repartition(int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+    found = found.withColumn("best", F.min("distance").over(Window.partitionBy("key"))).where(F.col("distance") <= F.col("best") + F.lit(TIE_TOLERANCE))
+    if ties == "first":
+        found = found.groupBy("key").agg(F.min(F.struct("trans_id", "distance")).alias("m")).select("key", "m.*")
+    else:
+        found = found.groupBy("key", "trans_id").agg(F.min("distance").alias("distance"))
+    return found.withColumnRenamed("key", key)
 
 
 # ------------------------------------------------------------------------------------- shared streets
@@ -369,26 +223,9 @@ def nearest_streets(
     if index.shared is not None:
         found = pts.select(*payload, F.explode(_lookup(index, ties)).alias("__m"))
         return found.select(*payload, "__m.trans_id", "__m.distance")
-    # The first pass is the CPU-heavy step (interpreted distance lambdas), and both the resolved
-    # rows and the unresolved points come out of it.  Its output is written once to the work
-    # folder, so it is evaluated exactly once; both branches are plain scans of that table, and
-    # the descent starts from a short lineage.
-    first = materialize(_first_pass(pts, index, ties), "nearest-first-pass")
-
-    done = first.where(F.col("__m.trans_id").isNotNull()).select(
-        *payload, F.col("__m.trans_id").alias("trans_id"), F.col("__m.distance").alias("distance")
-    )
-    # The unresolved points (farther than the first-pass radius from every street) are few.  They
-    # are hash-partitioned by id once; every later step of the descent (broadcast joins,
-    # per-point windows) and the join back to their payload reuse that partitioning.
-    parts = int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rest = first.where(F.col("__m.trans_id").isNull()).select(*payload).withColumn("__pid", F.col(key)).repartition(parts, "__pid")
-    found = _descend(rest.select("__pid", "x", "y"), index)
-    if ties == "first":
-        w = Window.partitionBy("__pid").orderBy("trans_id")
-        found = found.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-    late = rest.join(found, "__pid", "inner").select(*payload, "trans_id", "distance")
-    return done.unionByName(late)
+    if index.blocks is None:
+        return pts.select(*payload, F.lit(None).cast("string").alias("trans_id"), F.lit(None).cast("double").alias("distance")).limit(0)
+    return pts.join(_block_matches(pts, index, key, ties), key).select(*payload, "trans_id", "distance")
 
 
 def nearest_street_pairs(

@@ -8,6 +8,7 @@ import pytest
 
 from blockwatch import jobs
 from blockwatch.operators.nearest import TIE_TOLERANCE, NearestConfig, nearest_street_pairs, street_edges
+from blockwatch.operators.street_blocks import StreetBlocks
 from blockwatch.operators.street_cells import StreetCells
 from blockwatch.sources.scans import project_streets, read_table
 
@@ -47,8 +48,12 @@ def test_nearest_street_matches_brute_force(spark, small):
     points = jobs.valid_geocodes(spark, small)
     expected = brute_force(points.toPandas(), street_edges(streets).toPandas())
     check(jobs.nearest_street(spark, small).toPandas(), expected)
-    # The joins for street tables that don't fit in every task.
+    # The search for street tables that don't fit in every task.
     check(nearest_street_pairs(points, streets, config=NearestConfig(shared_bytes=0)).toPandas(), expected)
+    blocks = NearestConfig(shared_bytes=0, outline_edges=60, block_edges=40, share_points=100)
+    check(nearest_street_pairs(points, streets, config=blocks).toPandas(), expected)
+    single = nearest_street_pairs(points, streets, "first", blocks).toPandas()
+    assert dict(zip(single["incident_id"], single["trans_id"])) == {point: min(found) for point, found in expected.items()}
 
 
 def test_single_street_takes_smallest_id(spark, small):
@@ -113,3 +118,19 @@ def test_edges_tested_per_point_do_not_follow_street_density():
             (found,) = brute_force(pd.DataFrame({"incident_id": [k], "x": x[k], "y": y[k]}), pd.DataFrame(edges, columns=["ax", "ay", "bx", "by"]).assign(trans_id=range(n))).values()
             assert dict(zip(street[point == k], apart[point == k])) == pytest.approx(found, abs=1e-6)
     assert max(tested) <= 12 and tested[-1] <= tested[0] + 2
+
+
+def test_edges_in_the_blocks_of_a_point_do_not_follow_street_density():
+    rng = np.random.default_rng(5)
+    x, y = rng.uniform(-1000, 41000, (2, 2000))
+    for n, depth in ((20000, 3), (160000, 6)):
+        start = rng.uniform(0, 40000, (n, 2))
+        edges = np.hstack([start, start + rng.normal(0, 20000 / np.sqrt(n), (n, 2))])
+        blocks = StreetBlocks(edges[::10], depth)
+        block = blocks.block_of(edges)
+        low, high = np.minimum(edges[:, :2], edges[:, 2:]), np.maximum(edges[:, :2], edges[:, 2:])
+        names = np.unique(block)
+        blocks.set_boxes(names, np.array([[*low[block == b].min(axis=0), *high[block == b].max(axis=0)] for b in names]))
+        near, point = blocks.near(x, y)
+        assert np.bincount(block)[near].sum() / len(x) < 2 * 2500
+        assert set(point) == set(range(len(x)))

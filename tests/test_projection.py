@@ -25,3 +25,11 @@ def test_projection_scale_near_meridian(spark):
     a, b = [r["y"] for r in project_columns(df).orderBy("latitude").collect()]
     assert 110.0 < (b - a) < 111.5
     assert not math.isnan(a)
+
+
+def test_filters_on_projected_points_do_not_repeat_the_projection(spark):
+    df = spark.range(3).selectExpr("id", "-87.6 + id AS longitude", "41.8 AS latitude")
+    near = project_columns(df).where("x > 0 AND y > 0 AND NOT isnan(x)")
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("SINH(") <= 2 + 4
+    assert near.count() == 3
