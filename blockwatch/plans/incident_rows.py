@@ -1,9 +1,9 @@
 """Maintained rows of incidents, in which each batch replaces all rows of some incidents.
 
 A batch writes only its own rows and the ids that it replaces, to a folder of its own, and then commits.  A
-reader takes the rows of each incident from the newest folder that names it.  Once the added folders hold
-more than a share of the rows, or are many, all are merged into one, so a row is rewritten a few times in all
-and a small batch never rewrites the table.
+reader drops the rows that a newer folder replaces; mostly few ids are replaced, so they go to all tasks and
+the rows aren't shuffled.  Once the added folders hold more rows than the first one, or are many, all are merged
+into one, so a row is rewritten a few times in all and a small batch never rewrites the table.
 
 Batches are known by id: one that is on record is not applied again, and one that stopped before its commit
 left nothing that readers see.
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import join_dimension
 from ..sources import store
 
-MERGE_SHARE = 0.5
+MERGE_SHARE = 1.0
 MERGE_FOLDERS = 16
 
 
@@ -51,32 +52,34 @@ class IncidentRows:
         if len(folders) < 2:
             return self._rows(record, folders[0]) if folders else None
         union = lambda parts: reduce(DataFrame.unionByName, parts)
-        named = union([self.spark.read.parquet(f"{f}/ids").withColumn("__newest", F.lit(age)) for age, f in enumerate(folders) if age])
+        id_only = StructType([StructType.fromJson(record["schema"])["incident_id"]])
+        named = union([self.spark.read.schema(id_only).parquet(f"{f}/ids").withColumn("__newest", F.lit(age)) for age, f in enumerate(folders) if age])
         rows = union([self._rows(record, f).withColumn("__age", F.lit(age)) for age, f in enumerate(folders)])
         newest = named.groupBy("incident_id").agg(F.max("__newest").alias("__newest"))
-        kept = rows.join(newest, "incident_id", "left").where(F.coalesce("__newest", F.lit(0)) <= F.col("__age"))
+        kept = join_dimension(rows, newest, "incident_id", "left").where(F.coalesce("__newest", F.lit(0)) <= F.col("__age"))
         return kept.drop("__newest", "__age")
 
-    def _write(self, rows: DataFrame, ids: DataFrame | None) -> dict:
+    def _write(self, rows: DataFrame) -> dict:
         folder = store.new_data_folder(self.root)
         if self.partition_by:
             # Large values are dealt to several tasks, and small ones share a task.
             rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(f"{folder}/rows")
         else:
             rows.write.parquet(f"{folder}/rows")
-        written = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-        (written if ids is None else ids).select("incident_id").distinct().write.parquet(f"{folder}/ids")
-        return {"folder": folder, "rows": written.count()}
+        return {"folder": folder, "rows": self.spark.read.schema(rows.schema).parquet(f"{folder}/rows").count()}
 
     def replace(self, rows: DataFrame, batch_id: str, ids: DataFrame | None = None) -> None:
         """Replace all rows of the incidents ``ids`` (those of ``rows``, unless given) by ``rows``."""
         record = self._record()
         if batch_id in record["batches"]:
             return
-        added = self._write(rows, ids)
+        stored, added = self.table(), self._write(rows)
+        if stored is not None:
+            named = self.spark.read.schema(rows.schema).parquet(f"{added['folder']}/rows") if ids is None else ids
+            stored.select("incident_id").join(named.select("incident_id"), "incident_id", "left_semi").distinct().write.parquet(f"{added['folder']}/ids")
         record["batches"][batch_id] = {"folder": added["folder"], "place": len(record["batches"])}
         record = {"folders": [*record["folders"], added], "batches": record["batches"], "schema": rows.schema.jsonValue()}
         store.commit(self.spark, self.root, record)
         first, *later = [f["rows"] for f in record["folders"]]
         if len(later) >= MERGE_FOLDERS or sum(later) > MERGE_SHARE * first:
-            store.commit(self.spark, self.root, record | {"folders": [self._write(self.table(), None)]})
+            store.commit(self.spark, self.root, record | {"folders": [self._write(self.table())]})

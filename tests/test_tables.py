@@ -46,6 +46,9 @@ def test_small_batches_rewrite_nothing_until_they_add_up(spark):
     rows.replace(frame([(1, 9, "2021-01")]), "second")
     rows.replace(frame([(200, 5, "2021-01")]), "third")
     assert len(set(store.list_names(spark, rows.root)) - written) == 2
+    # Only ids that have stored rows are named, so that reading the table needs no shuffle of its rows.
+    folders = [f["folder"] for f in store.latest_commit(spark, rows.root)["folders"]]
+    assert [spark.read.schema("incident_id long").parquet(f"{f}/ids").count() for f in folders[1:]] == [2, 0]
     want = [(1, 9), (200, 5), *((i, s) for i in range(100) for s in (1, 2) if i not in (1, 2))]
     found = lambda: sorted((r.incident_id, r.street) for r in rows.table().collect())
     assert found() == sorted(want) and rows.applied_batches() == ["first", "second", "third"]
