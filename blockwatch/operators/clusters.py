@@ -38,19 +38,20 @@ def connected_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
     Each round takes the least label among a node and its neighbours, then jumps each label to the
     label of the node it names (labels are node ids), which roughly halves the remaining distance.
-    Labels only ever fall, so the rounds end when none changes.
+    Labels only ever fall, so the rounds end when none changes.  The joins merge sorted rows: a broadcast
+    in each round would pass the labels through the driver again and again.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = materialize(both, "cluster-edges")
     current = labels
     while True:
-        pulled = both.join(current.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("__n"))
-        step = current.join(pulled, "node", "left").select("node", F.least("label", F.coalesce("__n", "label")).alias("label"))
-        jump = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
+        pulled = both.join(current.withColumnRenamed("node", "b").hint("merge"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("__n"))
+        step = current.join(pulled.hint("merge"), "node", "left").select("node", F.least("label", F.coalesce("__n", "label")).alias("label"))
+        jump = step.alias("s").join(step.alias("t").hint("merge"), F.col("s.label") == F.col("t.node"), "left").select(
             F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
         )
         nxt = materialize(jump, "cluster-labels")
-        changed = nxt.join(current.withColumnRenamed("label", "__old"), "node").where(F.col("label") != F.col("__old")).limit(1).count()
+        changed = nxt.join(current.withColumnRenamed("label", "__old").hint("merge"), "node").where(F.col("label") != F.col("__old")).limit(1).count()
         current = nxt
         if changed == 0:
             return current
