@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import join_dimension, materialize
+
 CATEGORIES = {
     "pair": ("primary_type", "description"),
     "ptype": ("primary_type",),
@@ -36,14 +38,20 @@ def _logit(p: F.Column) -> F.Column:
     return F.log(q / (F.lit(1.0) - q))
 
 
-def _encode(train: DataFrame, rows: DataFrame, overall: float, prior_weight: float) -> DataFrame:
+def _shares(train: DataFrame, overall: float, prior_weight: float) -> dict[str, DataFrame]:
+    """The smoothed arrest share of each value, by category."""
+    share = (F.sum("__label") + F.lit(prior_weight * overall)) / (F.count(F.lit(1)) + F.lit(prior_weight))
+    return {
+        name: materialize(train.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(share.alias(f"__s_{name}")), f"arrest-shares-{name}")
+        for name, keys in CATEGORIES.items()
+    }
+
+
+def _encode(shares: dict[str, DataFrame], rows: DataFrame, overall: float) -> DataFrame:
     out = rows
     for name, keys in CATEGORIES.items():
-        shares = train.groupBy(*keys).agg(
-            ((F.sum("__label") + F.lit(prior_weight * overall)) / (F.count(F.lit(1)) + F.lit(prior_weight))).alias(f"__s_{name}")
-        )
         # Null keys are a category of their own (a missing place is informative).
-        out = out.join(shares.withColumnsRenamed({k: f"__k_{k}" for k in keys}), [out[k].eqNullSafe(F.col(f"__k_{k}")) for k in keys], "left")
+        out = join_dimension(out, shares[name], [out[k].eqNullSafe(F.col(f"__k_{k}")) for k in keys], "left")
         out = out.drop(*[f"__k_{k}" for k in keys]).withColumn(f"f_{name}", _logit(F.coalesce(F.col(f"__s_{name}"), F.lit(overall)))).drop(f"__s_{name}")
     return out
 
@@ -60,7 +68,8 @@ def _features(df: DataFrame) -> DataFrame:
 def arrest_probabilities(current: DataFrame, cutoff: str = "2025-01-01", prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
     """``incident_id`` and ``arrest_probability`` for current incidents dated from ``cutoff``."""
     cols = ["incident_id", "date", "arrest", "domestic"] + sorted({k for keys in CATEGORIES.values() for k in keys})
-    base = current.select(*cols).withColumn("__label", _label())
+    # Written once: the shares, the training and the scores all read these rows.
+    base = materialize(current.select(*cols).withColumn("__label", _label()), "arrest-model-rows")
     is_train = F.col("date") < F.lit(cutoff).cast("timestamp_ntz")
     train = base.where(is_train)
     scored = base.where(~is_train)
@@ -68,8 +77,9 @@ def arrest_probabilities(current: DataFrame, cutoff: str = "2025-01-01", prior_w
     overall = 0.0 if overall is None else float(overall)
     names = [f"f_{n}" for n in CATEGORIES] + ["f_domestic", "f_hour"]
     assembler = VectorAssembler(inputCols=names, outputCol="features")
-    train_x = assembler.transform(_features(_encode(train, train, overall, prior_weight)))
+    shares = _shares(train, overall, prior_weight)
+    train_x = assembler.transform(_features(_encode(shares, train, overall))).select("features", "__label")
     model = LogisticRegression(featuresCol="features", labelCol="__label", maxIter=50, regParam=1e-4).fit(train_x)
-    scored_x = assembler.transform(_features(_encode(train, scored, overall, prior_weight)))
+    scored_x = assembler.transform(_features(_encode(shares, scored, overall)))
     out = model.transform(scored_x)
     return out.select("incident_id", vector_to_array(F.col("probability"))[1].alias("arrest_probability"))

@@ -4,6 +4,17 @@ from blockwatch.operators import clusters
 from blockwatch.operators.arrest_model import arrest_probabilities
 
 
+def test_arrest_model_reads_the_incidents_once(spark):
+    rows = spark.range(400).selectExpr(
+        "id AS incident_id", "TIMESTAMP_NTZ '2024-06-01 12:00:00' + make_interval(0, 0, 0, CAST(id AS INT)) AS date", "id % 3 = 0 AS arrest",
+        "id % 2 = 0 AS domestic", "'THEFT' AS primary_type", "CAST(id % 3 AS STRING) AS description", "'STREET' AS location_description",
+        "CAST(id % 5 AS INT) AS beat", "CAST(NULL AS INT) AS community_area",
+    )
+    found = arrest_probabilities(rows)
+    assert "Range" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 400 - 214
+
+
 def test_rounds_of_labels_are_not_broadcast(spark, monkeypatch):
     plans, write = [], clusters.materialize
 
