@@ -149,8 +149,11 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     sizes = firsts.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").select("band", "a")
-    candidates = banded.join(buckets, "band").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    candidates = materialize(candidates, "near-candidates")
+    # A document's link to the least of its firsts, and links between its firsts, which all similar documents
+    # share, keep the same documents together as links to all its firsts, of which there are up to one for each band.
+    shared = banded.join(buckets, "band").where("a < doc_id").groupBy("doc_id").agg(F.collect_set("a").alias("firsts"))
+    shared = shared.select(F.array_min("firsts").alias("a"), F.explode(F.array_append("firsts", F.col("doc_id"))).alias("b"))
+    candidates = materialize(shared.where("a < b").distinct(), "near-candidates")
     nodes = candidates.select(F.col("a").alias("node")).union(candidates.select("b")).distinct()
     groups = connected_labels(candidates, nodes.select("node", F.col("node").alias("label")))
     members = groups.select(F.col("node").alias("doc_id"), F.col("label").alias("group")).join(sizes, "doc_id")

@@ -1,5 +1,6 @@
 """Jobs over large tables: inputs are read once, and rows don't pass through the driver in every round."""
 
+from blockwatch.llm import near_copies
 from blockwatch.operators import clusters
 from blockwatch.operators.arrest_model import arrest_probabilities
 
@@ -27,3 +28,18 @@ def test_rounds_of_labels_are_not_broadcast(spark, monkeypatch):
     nodes = write(spark.range(21).selectExpr("id AS node", "id AS label"), "chain-nodes")
     assert {r.label for r in clusters.connected_labels(edges, nodes).collect()} == {0}
     assert len(plans) > 2 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
+def test_similar_documents_share_their_candidate_links(spark, monkeypatch):
+    counts, write = {}, near_copies.materialize
+
+    def record(df, name):
+        counts[name] = (table := write(df, name)).count()
+        return table
+
+    monkeypatch.setattr(near_copies, "materialize", record)
+    # Made-up texts of 200 words that differ in one word each.
+    texts = [(k, " ".join(f"w{k}x" if i == k % 200 else f"w{i}" for i in range(200))) for k in range(300)]
+    groups = near_copies.near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.component_id for r in groups.collect()} == {0}
+    assert counts["near-candidates"] < 2 * 300
