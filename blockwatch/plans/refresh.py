@@ -74,12 +74,15 @@ def csv_export(spark: SparkSession, base_dir: str, output_root: str | None = Non
 
 # ------------------------------------------------------------------------------- incremental
 
+# What monthly totals read of an enriched row.  Every batch writes and merges such rows, so they stay narrow.
+TOTALLED_COLUMNS = ("incident_id", "year_month", "year", "is_violent", "gun_possession", "violent_arrests", "gun_arrests")
+
 
 class IncrementalMonthlyTotals:
     """Monthly totals kept current batch by batch.
 
-    State lives under ``root``: the current incidents, their enriched rows, and the monthly totals, each
-    versioned.  A batch is merged into the current incidents; only incidents whose current row changed are
+    State lives under ``root``: the current incidents, what the totals read of their enriched rows, and the
+    monthly totals, each versioned.  A batch is merged into the current incidents; only incidents whose current row changed are
     enriched; and only the months of their old and new rows are totalled again.
 
     The merged rows of a batch, with the months that they have left, stay on record.  So a batch that stopped
@@ -122,7 +125,7 @@ class IncrementalMonthlyTotals:
         months = sorted(r.m for r in months.distinct().collect())
         if batch_id not in self.enriched.applied_batches():
             fresh = enrich_current(classified(changed.drop("old_month")), self.streets, self.communities, self.index)
-            self.enriched.replace(fresh, batch_id, ids=changed)
+            self.enriched.replace(fresh.select(*TOTALLED_COLUMNS), batch_id, ids=changed)
         totals = trends.period_totals(self.enriched.table().where(F.col("year_month").isin(months)), period="month")
         if (kept := self.monthly()) is not None:
             totals = kept.where(~F.col("year_month").isin(months)).unionByName(totals)

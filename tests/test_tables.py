@@ -66,6 +66,8 @@ def test_incremental_refresh_equals_full_recompute(spark, small):
     # A restarted run over the same state skips the folded batches and changes nothing.
     again = incremental_refresh(spark, small, ["2016-01-01", "2019-06-01", "2023-01-01"], root=root).toPandas()
     assert_same_rows(again, want, list(want.columns))
+    # Each batch writes and merges this table, so it holds no more than the totals read.
+    assert set(IncidentRows(spark, f"{root}/enriched").table().columns) == {"incident_id", "year", "year_month", "is_violent", "gun_possession", "violent_arrests", "gun_arrests"}
 
 
 def test_stopped_refresh_finishes_months_that_incidents_have_left(spark, small, monkeypatch):
