@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.projection import project_vertex
+from ..session import materialize
 from ..sources.scans import project_streets
 from .boundaries import boundary_cells, polygon_edges, with_areas
 from .nearest import street_edges
@@ -37,6 +38,7 @@ def street_metres_by_area(streets: DataFrame, boundaries: DataFrame) -> DataFram
     ``streets`` have projected geometry; a stretch along a boundary may fall on either side.
     """
     edges = street_edges(streets).withColumn("metres", F.hypot(F.col("bx") - F.col("ax"), F.col("by") - F.col("ay"))).where("metres > 0")
+    edges = materialize(edges, "street-edges")  # read for the cuts and for the pieces, and slow to project
     ends = ["ax", "ay", "bx", "by"]
     met = _in_cells(edges.select(*ends).distinct(), ends).join(_in_cells(boundaries.drop("area"), ("x1", "y1", "x2", "y2")), ["cx", "cy"])
     # Where a + t (b - a) meets the boundary edge at its share u; a corner may be met through either of its edges.

@@ -49,7 +49,9 @@ def test_streets_are_cut_at_boundaries(spark):
     }
     rows = [(name, [[(float(x), float(y)) for x, y in part] for part in parts]) for name, parts in lines.items()]
     streets = spark.createDataFrame(rows + [("none", None)], "trans_id string, geometry array<array<struct<x:double,y:double>>>")
-    got = {(r.area, r.trans_id): r.metres for r in coverage.street_metres_by_area(streets, edges).collect()}
+    metres = coverage.street_metres_by_area(streets, edges)
+    assert "geometry" not in metres._jdf.queryExecution().optimizedPlan().toString()  # the streets are taken apart once
+    got = {(r.area, r.trans_id): r.metres for r in metres.collect()}
     want = {(1, "across"): 1000, (2, "across"): 800, (2, "corner"): 500 * math.sqrt(2) - 100 * math.sqrt(2), (1, "parts"): 100, (2, "parts"): 100}
     assert got == pytest.approx(want, abs=1e-6)
 
