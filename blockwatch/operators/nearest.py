@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import join_dimension, materialize
 from .street_blocks import StreetBlocks
 from .street_cells import StreetCells
 
@@ -163,6 +163,9 @@ def _block_matches(points: DataFrame, index: StreetIndex, key: str, ties: str) -
     shares = F.broadcast(materialize(shares, "block-shares"))  # a row for each block
     asked = placed.join(shares, "block").withColumn("share", F.pmod(F.xxhash64("key"), F.col("shares")).cast("int")).drop("shares")
     edges = index.edges.join(shares, "block").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+    # Both sides are small in bytes but long to search, so adaptive execution must not merge them into a few tasks.
+    parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked, edges = (side.repartition(parts, "block", "share") for side in (asked, edges))
 
     def search(points: pa.Table, edges: pa.Table) -> pa.Table:
         ids, street = np.unique(edges["trans_id"].to_numpy(), return_inverse=True)
@@ -172,7 +175,7 @@ def _block_matches(points: DataFrame, index: StreetIndex, key: str, ties: str) -
     key_type = placed.schema["key"].dataType.simpleString()
     found = asked.groupBy("block", "share").cogroup(edges.groupBy("block", "share")).applyInArrow(search, f"key {key_type}, trans_id string, distance double")
     # One shuffle by key serves the steps below and the join with the rows of the points.
-    found = found.repartition(int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+    found = found.repartition(parts, "key")
     found = found.withColumn("best", F.min("distance").over(Window.partitionBy("key"))).where(F.col("distance") <= F.col("best") + F.lit(TIE_TOLERANCE))
     if ties == "first":
         found = found.groupBy("key").agg(F.min(F.struct("trans_id", "distance")).alias("m")).select("key", "m.*")
@@ -206,6 +209,7 @@ def nearest_streets(
     key: str = "incident_id",
     ties: str = "all",
     config: NearestConfig = DEFAULT_CONFIG,
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
     """Join each point of ``points`` (unique ``key``, planar ``x``, ``y``) to its nearest streets.
 
@@ -213,19 +217,23 @@ def nearest_streets(
     ``geometry``.  Returns the columns of ``points`` plus ``trans_id`` and ``distance``: one row per
     equally near street (``ties='all'``) or only the smallest ``trans_id`` among them
     (``ties='first'``).  Points with a null or NaN coordinate, and every point when there are no
-    streets, give no rows.
+    streets, give no rows.  ``attributes`` are columns of the streets by ``trans_id``, to be added to the result.
     """
     if ties not in ("all", "first"):
         raise ValueError("ties must be 'all' or 'first'")
     index = streets if isinstance(streets, StreetIndex) else StreetIndex.build(streets, config)
     pts = points.where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
     payload = points.columns
+    described = lambda found: found if attributes is None else join_dimension(found, attributes, "trans_id")
+    added = ["trans_id", "distance"] + [c for c in (attributes.columns if attributes is not None else []) if c != "trans_id"]
     if index.shared is not None:
-        found = pts.select(*payload, F.explode(_lookup(index, ties)).alias("__m"))
-        return found.select(*payload, "__m.trans_id", "__m.distance")
-    if index.blocks is None:
-        return pts.select(*payload, F.lit(None).cast("string").alias("trans_id"), F.lit(None).cast("double").alias("distance")).limit(0)
-    return pts.join(_block_matches(pts, index, key, ties), key).select(*payload, "trans_id", "distance")
+        found = pts.select(*payload, F.explode(_lookup(index, ties)).alias("__m")).select(*payload, "__m.trans_id", "__m.distance")
+    elif index.blocks is None:
+        found = pts.select(*payload, F.lit(None).cast("string").alias("trans_id"), F.lit(None).cast("double").alias("distance")).limit(0)
+    else:
+        # The matches get the attributes while they are narrow; the wide rows of the points aren't shuffled for them.
+        return pts.join(described(_block_matches(pts, index, key, ties)), key).select(*payload, *added)
+    return described(found).select(*payload, *added)
 
 
 def nearest_street_pairs(

@@ -22,7 +22,7 @@ from ..operators.classify import add_arrest_indicators, add_offence_flags
 from ..operators.geocode import with_valid_points
 from ..operators.nearest import DEFAULT_CONFIG, NearestConfig, StreetIndex, nearest_streets
 from ..operators.versions import current_incidents
-from ..session import join_dimension, materialize
+from ..session import materialize
 from ..sources.scans import community_dimension, project_streets, read_table
 
 ENRICHED_COLUMNS = (
@@ -71,9 +71,8 @@ def enrich_current(
     with_comm = flagged.join(F.broadcast(dim), "community_area", "inner")
     points = with_valid_points(with_comm)
     keep = [c for c in ENRICHED_COLUMNS if c not in STREET_ATTRIBUTES and c != "distance"]
-    snapped = nearest_streets(points.select(*keep), index, "incident_id", ties)
-    attrs = streets.select(*STREET_ATTRIBUTES)
-    return join_dimension(snapped, attrs, "trans_id").select(*ENRICHED_COLUMNS)
+    snapped = nearest_streets(points.select(*keep), index, "incident_id", ties, attributes=streets.select(*STREET_ATTRIBUTES))
+    return snapped.select(*ENRICHED_COLUMNS)
 
 
 def build_enriched(

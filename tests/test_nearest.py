@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from blockwatch import jobs
+from blockwatch.operators import nearest
 from blockwatch.operators.nearest import TIE_TOLERANCE, NearestConfig, nearest_street_pairs, street_edges
 from blockwatch.operators.street_blocks import StreetBlocks
 from blockwatch.operators.street_cells import StreetCells
@@ -120,6 +121,21 @@ def test_edges_tested_per_point_do_not_follow_street_density():
     assert max(tested) <= 12 and tested[-1] <= tested[0] + 2
 
 
+@pytest.mark.parametrize("points_at", [0.0, None])
+def test_street_attributes_join_the_matches_of_large_tables_while_they_are_narrow(spark, monkeypatch, points_at):
+    # Two made-up streets, and one point beside the first or nowhere.
+    rows = [(name, [[(0.0, y), (10.0, y)]], name.upper()) for name, y in (("a", 1.0), ("b", 50.0))]
+    streets = spark.createDataFrame(rows, "trans_id string, geometry array<array<struct<x:double,y:double>>>, street_nam string")
+    points = spark.createDataFrame([(1, 5.0, points_at, "a long text")], "incident_id long, x double, y double, note string")
+    sides, join = [], nearest.join_dimension
+    monkeypatch.setattr(nearest, "join_dimension", lambda fact, *rest: sides.append(fact.columns) or join(fact, *rest))
+    attributes = streets.select("trans_id", "street_nam")
+    found = nearest.nearest_streets(points, streets, config=NearestConfig(shared_bytes=0), attributes=attributes)
+    assert found.columns == ["incident_id", "x", "y", "note", "trans_id", "distance", "street_nam"]
+    assert [tuple(r) for r in found.collect()] == ([(1, 5.0, 0.0, "a long text", "a", 1.0, "A")] if points_at == 0.0 else [])
+    assert sides == [["incident_id", "trans_id", "distance"]]
+
+
 def test_edges_in_the_blocks_of_a_point_do_not_follow_street_density():
     rng = np.random.default_rng(5)
     x, y = rng.uniform(-1000, 41000, (2, 2000))
