@@ -31,6 +31,7 @@ from .street_blocks import StreetBlocks
 from .street_cells import StreetCells
 
 TIE_TOLERANCE = 1e-6  # metres: distances this close count as equal
+BATCH_POINTS = 30_000  # looked up at once in a block
 _ENDS = ("ax", "ay", "bx", "by")
 
 
@@ -169,8 +170,13 @@ def _block_matches(points: DataFrame, index: StreetIndex, key: str, ties: str) -
 
     def search(points: pa.Table, edges: pa.Table) -> pa.Table:
         ids, street = np.unique(edges["trans_id"].to_numpy(), return_inverse=True)
-        point, street, distance = StreetCells(_ends(edges), street).nearest(points["x"].to_numpy(), points["y"].to_numpy(), TIE_TOLERANCE)
-        return pa.table({"key": points["key"].take(pa.array(point)), "trans_id": pa.array(ids[street], pa.string()), "distance": pa.array(distance)})
+        cells, found = StreetCells(_ends(edges), street), []
+        # A few points at a time: their candidates stay in the processor's cache.
+        for start in range(0, max(1, len(points)), BATCH_POINTS):
+            some = points.slice(start, BATCH_POINTS)
+            point, street, distance = cells.nearest(some["x"].to_numpy(), some["y"].to_numpy(), TIE_TOLERANCE)
+            found.append(pa.table({"key": some["key"].take(pa.array(point)), "trans_id": pa.array(ids[street], pa.string()), "distance": pa.array(distance)}))
+        return pa.concat_tables(found)
 
     key_type = placed.schema["key"].dataType.simpleString()
     found = asked.groupBy("block", "share").cogroup(edges.groupBy("block", "share")).applyInArrow(search, f"key {key_type}, trans_id string, distance double")
@@ -203,6 +209,10 @@ def _lookup(index: StreetIndex, ties: str) -> Column:
 
 
 # -------------------------------------------------------------------------------------------- entry
+def _located(points: DataFrame) -> DataFrame:
+    return points.where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
+
+
 def nearest_streets(
     points: DataFrame,
     streets: "DataFrame | StreetIndex",
@@ -222,7 +232,7 @@ def nearest_streets(
     if ties not in ("all", "first"):
         raise ValueError("ties must be 'all' or 'first'")
     index = streets if isinstance(streets, StreetIndex) else StreetIndex.build(streets, config)
-    pts = points.where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
+    pts = _located(points)
     payload = points.columns
     described = lambda found: found if attributes is None else join_dimension(found, attributes, "trans_id")
     added = ["trans_id", "distance"] + [c for c in (attributes.columns if attributes is not None else []) if c != "trans_id"]
@@ -240,6 +250,10 @@ def nearest_street_pairs(
     points: DataFrame, streets: "DataFrame | StreetIndex", ties: str = "all", config: NearestConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """``incident_id``, ``trans_id``, ``distance`` for points with ``incident_id``, ``x``, ``y``."""
-    return nearest_streets(points.select("incident_id", "x", "y"), streets, "incident_id", ties, config).select(
-        "incident_id", "trans_id", "distance"
-    )
+    index = streets if isinstance(streets, StreetIndex) else StreetIndex.build(streets, config)
+    if index.blocks is not None:
+        # The matches are the result; the points needn't be read again to join them.
+        found = _block_matches(_located(points), index, "incident_id", ties)
+    else:
+        found = nearest_streets(points.select("incident_id", "x", "y"), index, "incident_id", ties)
+    return found.select("incident_id", "trans_id", "distance")

@@ -121,6 +121,17 @@ def test_edges_tested_per_point_do_not_follow_street_density():
     assert max(tested) <= 12 and tested[-1] <= tested[0] + 2
 
 
+def test_pairs_of_large_tables_do_not_read_the_points_again(spark, tmp_path, monkeypatch):
+    # Made-up points along one street, more than are looked up at once.
+    monkeypatch.setattr(nearest, "BATCH_POINTS", 7)
+    streets = spark.createDataFrame([("a", [[(0.0, 0.0), (100.0, 0.0)]])], "trans_id string, geometry array<array<struct<x:double,y:double>>>")
+    path = str(tmp_path / "landed-points")
+    spark.range(50).selectExpr("id AS incident_id", "double(id) AS x", "double(id) AS y").write.parquet(path)
+    pairs = nearest_street_pairs(spark.read.parquet(path), streets, config=NearestConfig(shared_bytes=0))
+    assert not any("landed-points" in name for name in pairs.inputFiles())
+    assert sorted(map(tuple, pairs.collect())) == [(i, "a", float(i)) for i in range(50)]
+
+
 @pytest.mark.parametrize("points_at", [0.0, None])
 def test_street_attributes_join_the_matches_of_large_tables_while_they_are_narrow(spark, monkeypatch, points_at):
     # Two made-up streets, and one point beside the first or nowhere.
