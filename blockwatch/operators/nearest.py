@@ -40,7 +40,7 @@ class NearestConfig:
     shared_bytes: int = 128 * 1024 * 1024  # street tables up to this estimated size are sent to all tasks
     shared_bytes_per_edge: int = 200  # with the cells that list it
     outline_edges: int = 100_000  # sampled from larger tables to cut them into blocks
-    block_edges: int = 50_000  # about as many in each block
+    block_edges: int = 25_000  # about as many in each block, so that there are several blocks for each core
     share_points: int = 1_000_000  # of a block that one task searches at once
 
 
@@ -170,12 +170,13 @@ def _block_matches(points: DataFrame, index: StreetIndex, key: str, ties: str) -
 
     def search(points: pa.Table, edges: pa.Table) -> pa.Table:
         ids, street = np.unique(edges["trans_id"].to_numpy(), return_inverse=True)
-        cells, found = StreetCells(_ends(edges), street), []
+        x, y = points["x"].to_numpy(), points["y"].to_numpy()
+        cells, found = StreetCells(_ends(edges), street, np.stack([x, y], axis=1)), []
         # A few points at a time: their candidates stay in the processor's cache.
         for start in range(0, max(1, len(points)), BATCH_POINTS):
-            some = points.slice(start, BATCH_POINTS)
-            point, street, distance = cells.nearest(some["x"].to_numpy(), some["y"].to_numpy(), TIE_TOLERANCE)
-            found.append(pa.table({"key": some["key"].take(pa.array(point)), "trans_id": pa.array(ids[street], pa.string()), "distance": pa.array(distance)}))
+            some = slice(start, start + BATCH_POINTS)
+            point, street, distance = cells.nearest(x[some], y[some], TIE_TOLERANCE)
+            found.append(pa.table({"key": points["key"].slice(start, BATCH_POINTS).take(pa.array(point)), "trans_id": pa.array(ids[street], pa.string()), "distance": pa.array(distance)}))
         return pa.concat_tables(found)
 
     key_type = placed.schema["key"].dataType.simpleString()

@@ -10,15 +10,19 @@ Cells far from all streets, and points outside the covered square, have no list.
 pyramid of bounding boxes: a box stays while its least distance isn't above the greatest one of another box.
 
 Both ways are exact, and there is no limit on the distance.
+
+If the points are known beforehand, cells are only made where the points are, and only as small as pays for their
+number: splitting a cell costs about as much as looking up a few points among all its edges.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import InitVar, dataclass, field
 
 import numpy as np
 
 CELL_EDGES = 12  # a cell with more candidate edges is split
+CELL_POINTS = 8  # a cell known to hold fewer points isn't
 LEAST_SIDE = 1.0  # metres; smaller cells are never split, however many streets meet there
 FAR_SIDES = 4.0  # a cell this many times its side from the nearest street has no list
 BOX_EDGES = 32  # edges or boxes in each box of the pyramid
@@ -52,10 +56,14 @@ def spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class StreetCells:
-    """Cells and boxes over ``edges``; ``street`` numbers the street of each edge."""
+    """Cells and boxes over ``edges``; ``street`` numbers the street of each edge.
+
+    ``expected`` are the points (rows of x, y) to be looked up, if known; others are still found, but slowly.
+    """
 
     edges: np.ndarray
     street: np.ndarray
+    expected: InitVar[np.ndarray | None] = None
     origin: np.ndarray = field(init=False)
     side: float = field(init=False)
     codes: np.ndarray = field(init=False)  # first place code of each cell
@@ -64,7 +72,7 @@ class StreetCells:
     listed: np.ndarray = field(init=False)
     boxes: list[np.ndarray] = field(init=False)  # levels from the top: rows of x0, y0, x1, y1
 
-    def __post_init__(self):
+    def __post_init__(self, expected: np.ndarray | None):
         middle = (self.edges[:, :2] + self.edges[:, 2:]) / 2
         low = self.edges.reshape(-1, 2).min(axis=0)
         extent = float((self.edges.reshape(-1, 2).max(axis=0) - low).max())
@@ -72,10 +80,16 @@ class StreetCells:
         unit = self.side / (1 << BITS)
         order = np.argsort(place_codes(*((middle - self.origin) // unit).astype(np.int64).T), kind="stable")
         self.edges, self.street = np.ascontiguousarray(self.edges[order]), self.street[order]
-        self._build_cells()
+        self._build_cells(None if expected is None else np.sort(self._places(*expected.T)[0]))
         self._build_boxes()
 
-    def _build_cells(self) -> None:
+    def _places(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place codes of points, and whether they are in the covered square; if not, the code is 0."""
+        place = (np.stack([x, y], axis=1) - self.origin) / (self.side / (1 << BITS))
+        inside = ((place >= 0) & (place < 1 << BITS)).all(axis=1)
+        return place_codes(*np.where(inside[:, None], place, 0).astype(np.int64).T), inside
+
+    def _build_cells(self, expected: np.ndarray | None) -> None:
         cells = np.zeros((1, 2), np.int64)
         listed, count = np.arange(len(self.edges)), np.array([len(self.edges)])
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -83,17 +97,25 @@ class StreetCells:
             size = self.side / (1 << level)
             # Four children of each cell, each with the candidates of its parent.
             child = np.repeat(cells * 2, 4, axis=0) + np.tile([[0, 0], [1, 0], [0, 1], [1, 1]], (len(cells), 1))
-            at, owner = spread(np.repeat(np.cumsum(count) - count, 4), np.repeat(count, 4))
+            first, count = np.repeat(np.cumsum(count) - count, 4), np.repeat(count, 4)
+            codes, many = place_codes(child[:, 0], child[:, 1]) << 2 * (BITS - level), True
+            if expected is not None:
+                points = np.searchsorted(expected, codes + (1 << 2 * (BITS - level))) - np.searchsorted(expected, codes)
+                used = points > 0
+                done.append((codes[~used], np.zeros(np.count_nonzero(~used), np.int64), listed[:0]))
+                child, first, count, codes, many = child[used], first[used], count[used], codes[used], points[used] >= CELL_POINTS
+                if not len(child):
+                    break
+            at, owner = spread(first, count)
             centre = self.origin + (child + 0.5) * size
             apart = distances(centre[owner, 0], centre[owner, 1], self.edges[listed[at]])
             nearest = np.minimum.reduceat(apart, np.flatnonzero(np.diff(owner, prepend=-1)))
             near = apart <= nearest[owner] + size * np.sqrt(2.0) + SLACK
             listed, owner = listed[at[near]], owner[near]
             count = np.bincount(owner, minlength=len(child))
-            crowded = (count > CELL_EDGES) & (size > LEAST_SIDE)
+            crowded = (count > CELL_EDGES) & (size > LEAST_SIDE) & many
             far = crowded & (nearest > FAR_SIDES * size)
             split = crowded & ~far
-            codes = place_codes(child[:, 0], child[:, 1]) << 2 * (BITS - level)
             done.append((codes[~split], np.where(far, 0, count)[~split], listed[(~crowded)[owner]]))
             cells, count, listed = child[split], count[split], listed[split[owner]]
             if not len(cells):
@@ -127,10 +149,8 @@ class StreetCells:
 
     def candidates(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Edges that may be nearest, and the point that each belongs to, in order of points."""
-        place = (np.stack([x, y], axis=1) - self.origin) / (self.side / (1 << BITS))
-        inside = ((place >= 0) & (place < 1 << BITS)).all(axis=1)
-        whole = np.where(inside[:, None], place, 0).astype(np.int64)
-        cell = np.searchsorted(self.codes, place_codes(whole[:, 0], whole[:, 1]), side="right") - 1
+        code, inside = self._places(x, y)
+        cell = np.searchsorted(self.codes, code, side="right") - 1
         count = np.where(inside, self.count[cell], 0)
         at, owner = spread(self.first[cell], count)
         edge = self.listed[at]

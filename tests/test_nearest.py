@@ -57,6 +57,19 @@ def test_nearest_street_matches_brute_force(spark, small):
     assert dict(zip(single["incident_id"], single["trans_id"])) == {point: min(found) for point, found in expected.items()}
 
 
+def test_cells_are_made_where_the_points_are():
+    # Made-up short streets all over a square; the points gather in one corner.
+    rng = np.random.default_rng(5)
+    ends = rng.uniform(0, 10_000, (4_000, 2))
+    edges, (x, y) = np.hstack([ends, ends + 20]), rng.uniform(0, 1_000, (2, 3_000))
+    everywhere, wanted = StreetCells(edges, np.arange(4_000)), StreetCells(edges, np.arange(4_000), np.stack([x, y], axis=1))
+    assert len(wanted.listed) < len(everywhere.listed) / 5
+    elsewhere = rng.uniform(-500, 11_000, (2, 200))  # found too, though not expected
+    for px, py in ((x, y), elsewhere):
+        for got, want in zip(wanted.nearest(px, py, TIE_TOLERANCE), everywhere.nearest(px, py, TIE_TOLERANCE)):
+            assert np.array_equal(got, want)
+
+
 def test_single_street_takes_smallest_id(spark, small):
     single = jobs.nearest_street_single(spark, small).toPandas()
     pairs = jobs.nearest_street(spark, small).toPandas()
