@@ -51,15 +51,16 @@ def incident_validation(incidents: DataFrame, communities_dim: DataFrame) -> tup
     """Received rows as ``(accepted, quarantined)``.
 
     ``quarantined`` has ``incident_id``, ``updated_on`` and ``reason`` of every distinct row that fails a check.
-    Rows equal in ``incident_id`` and ``updated_on`` are copies, so deduplicating on that pair keeps the shuffle
-    key narrow.  ``accepted`` has the current incidents that pass, with every input column: an incident whose
-    latest version fails is left out, and does not fall back to an older version.
+    Rows equal in ``incident_id`` and ``updated_on`` are copies and fail alike, so only the failing rows are
+    shuffled to drop copies.  ``accepted`` has the current incidents that pass, with every input column and the
+    projected ``x`` and ``y``: an incident whose latest version fails is left out, and does not fall back to an
+    older version.
     """
-    quarantined = with_quarantine_reason(incidents.dropDuplicates(["incident_id", "updated_on"]), communities_dim)
+    quarantined = with_quarantine_reason(incidents, communities_dim).where(F.col("reason").isNotNull())
     accepted = with_quarantine_reason(current_incidents(incidents), communities_dim)
     return (
-        accepted.where(F.col("reason").isNull()).select(*incidents.columns),
-        quarantined.where(F.col("reason").isNotNull()).select("incident_id", "updated_on", "reason"),
+        accepted.where(F.col("reason").isNull()).select(*incidents.columns, "x", "y"),
+        quarantined.select("incident_id", "updated_on", "reason").dropDuplicates(["incident_id", "updated_on"]),
     )
 
 

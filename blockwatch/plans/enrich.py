@@ -64,15 +64,20 @@ def enrich_current(
     communities: DataFrame,
     index: StreetIndex,
     ties: str = "all",
+    located: bool = False,
+    columns: tuple[str, ...] = ENRICHED_COLUMNS,
 ) -> DataFrame:
-    """Enriched rows of already classified current incidents (see :func:`classified_current`)."""
+    """Enriched rows of already classified current incidents (see :func:`classified_current`).
+
+    ``located`` rows have valid projected points, ``x`` and ``y``, already.  The result has the ``columns`` named.
+    """
     dim = community_dimension(communities).select("community_area", "community")
     # The community dimension is a fixed list of areas (77 rows), so it is always broadcast.
     with_comm = flagged.join(F.broadcast(dim), "community_area", "inner")
-    points = with_valid_points(with_comm)
-    keep = [c for c in ENRICHED_COLUMNS if c not in STREET_ATTRIBUTES and c != "distance"]
+    points = with_comm if located else with_valid_points(with_comm)
+    keep = dict.fromkeys(("incident_id", "x", "y") + tuple(c for c in columns if c not in STREET_ATTRIBUTES and c != "distance"))
     snapped = nearest_streets(points.select(*keep), index, "incident_id", ties, attributes=streets.select(*STREET_ATTRIBUTES))
-    return snapped.select(*ENRICHED_COLUMNS)
+    return snapped.select(*columns)
 
 
 def build_enriched(
@@ -135,9 +140,8 @@ def enriched_incidents(spark: SparkSession, base_dir: str, rebuild: bool = False
 
 def enrich_accepted(spark: SparkSession, base_dir: str, accepted: DataFrame) -> DataFrame:
     """Enrich current incidents that have passed validation, and make them the enriched table of ``base_dir``."""
-    rows = enrich_current(
-        classified(accepted), read_table(spark, base_dir, "streets"), read_table(spark, base_dir, "communities"), street_index(spark, base_dir)
-    )
+    streets, communities = (read_table(spark, base_dir, name) for name in ("streets", "communities"))
+    rows = enrich_current(classified(accepted), streets, communities, street_index(spark, base_dir), located=True)
     table = _STORE[(spark.sparkContext.applicationId, base_dir.rstrip("/"))] = materialize(rows, "enriched")
     return table
 

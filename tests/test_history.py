@@ -70,3 +70,6 @@ def test_an_incident_does_not_fall_back_to_an_older_version(spark):
     accepted, quarantined = incident_validation(rows, places)
     assert [r.incident_id for r in accepted.collect()] == [2]
     assert sorted((r.incident_id, r.reason) for r in quarantined.collect()) == [(1, "missing_point"), (3, "no_community")]
+    # Only the failing rows are compared with each other: copies are dropped after the checks.
+    plan = quarantined._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.find("Aggregate") < plan.find("Generate")
