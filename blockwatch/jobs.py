@@ -344,10 +344,18 @@ def arrest_case_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revision_effect_on_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly totals as first reported just after each month, against the current ones."""
-    first = classified(reporting.first_reported_versions(scans.read_table(spark, base_dir, "incidents")))
-    first = enrich_current(first, _streets(spark, base_dir), scans.read_table(spark, base_dir, "communities"), street_index(spark, base_dir))
-    return reporting.compare_totals(trends.period_totals(first), _monthly(spark, base_dir))
+    """Monthly totals as first reported just after each month, against the current ones.
+
+    Both reports come from one street search over the incident versions that either of them has.
+    """
+    columns = refresh.TOTALLED_COLUMNS + ("in_first", "in_current")
+    versions = classified(reporting.reported_versions(scans.read_table(spark, base_dir, "incidents")))
+    # Written as the search reads its points twice, and then as both totals read the result.
+    versions = materialize(versions.select(*columns, "community_area", "longitude", "latitude"), "reported-versions")
+    communities = scans.read_table(spark, base_dir, "communities")
+    rows = enrich_current(versions, _streets(spark, base_dir), communities, street_index(spark, base_dir), columns=columns)
+    rows = materialize(rows.drop("incident_id"), "reported-rows")
+    return reporting.compare_totals(*[trends.period_totals(rows.where(side)) for side in ("in_first", "in_current")])
 
 
 def late_report_projection(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,21 +12,32 @@ from .versions import current_incidents
 RATES = ("vi_ar", "gp_ar")
 
 
-def first_reported_versions(incidents: DataFrame) -> DataFrame:
-    """The incident rows behind each month's first report, made just after the month's end.
+def reported_versions(incidents: DataFrame) -> DataFrame:
+    """The incident rows behind each month's first report (``in_first``) and the current one (``in_current``).
 
-    That is each incident's latest version from before the following month began, if its date then lay
-    in the month.  An incident that later moved to another month can be in the first report of both, so
+    The first report is made just after the month's end.  It has each incident's latest version from before the
+    following month began, if its date then lay in the month.  Most incidents aren't revised later, so one row
+    serves both reports.  An incident that later moved to another month can be in the first report of both, so
     ``incident_id`` becomes a pair of the id and the version to stay unique.
     """
-    versions = incidents.where(F.col("incident_id").isNotNull()).dropDuplicates(["incident_id", "updated_on"])
+    parts = int(incidents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    versions = incidents.where(F.col("incident_id").isNotNull()).repartition(parts, "incident_id")
+    # A struct, as it is null only after the last version.
+    following = F.lead(F.struct("updated_on")).over(Window.partitionBy("incident_id").orderBy("updated_on"))
     month_end = F.add_months(F.trunc("date", "MM"), 1).cast("timestamp_ntz")
-    newer = F.lead("updated_on").over(Window.partitionBy("incident_id").orderBy("updated_on"))
-    in_force = (F.col("updated_on") < F.col("__end")) & (F.col("__newer").isNull() | (F.col("__newer") >= F.col("__end")))
-    rows = versions.withColumns({"__newer": newer, "__end": month_end}).where(in_force).drop("__newer", "__end")
+    last, newer = F.col("__next").isNull(), F.col("__next.updated_on")
+    in_first = (F.col("updated_on") < month_end) & (last | (newer >= month_end))
+    # Of copies, which are equal in id and version, the last one stays.
+    rows = versions.withColumn("__next", following).where(last | ~newer.eqNullSafe(F.col("updated_on")))
+    rows = rows.withColumns({"in_first": F.coalesce(in_first, F.lit(False)), "in_current": last}).where("in_first OR in_current").drop("__next")
     return rows.withColumn("incident_id", F.struct("incident_id", "updated_on"))
 
 
+def first_reported_versions(incidents: DataFrame) -> DataFrame:
+    """The incident rows behind each month's first report (see :func:`reported_versions`)."""
+    return reported_versions(incidents).where("in_first").drop("in_first", "in_current")
+
+
 def compare_totals(first: DataFrame, current: DataFrame) -> DataFrame:
     """Per month of either table of monthly totals: both counts, their difference and both rates."""
     sides = [t.select("year_month", *[F.col(c).alias(f"{side}_{c}") for c in TOTAL_COLUMNS + RATES]) for side, t in (("first", first), ("current", current))]

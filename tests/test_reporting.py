@@ -30,6 +30,20 @@ def test_first_report_takes_the_version_in_force_at_the_months_end(spark):
     assert sorted(map(tuple, got)) == [(1, datetime(2024, 1, 31, 23, 59)), (3, datetime(2024, 1, 31, 12)), (3, datetime(2024, 2, 3))]
 
 
+def test_a_version_in_both_reports_is_one_row(spark):
+    # Incidents made up for the test: (id, date, updated_on).
+    rows = [(1, datetime(2024, 1, 5), datetime(2024, 1, 6))] * 2 + [(2, datetime(2024, 1, 5), datetime(2024, 1, day)) for day in (7, 8)]
+    rows += [(3, datetime(2024, 1, 5), datetime(2024, month, 9)) for month in (1, 2, 3)]
+    incidents = spark.createDataFrame(rows, "incident_id long, date timestamp_ntz, updated_on timestamp_ntz")
+    got = reporting.reported_versions(incidents).select("incident_id.*", "in_first", "in_current").collect()
+    assert sorted(map(tuple, got)) == [
+        (1, datetime(2024, 1, 6), True, True),
+        (2, datetime(2024, 1, 8), True, True),
+        (3, datetime(2024, 1, 9), True, False),
+        (3, datetime(2024, 3, 9), False, True),
+    ]
+
+
 def test_revision_effect_adds_up_to_the_current_totals(spark, small):
     got = jobs.revision_effect_on_totals(spark, small).toPandas()
     current = jobs.monthly_total(spark, small).toPandas().set_index("year_month")
