@@ -10,8 +10,7 @@ points are looked up in Arrow batches that hold nothing but their coordinates.
 shuffled, so a hot location holding a large share of all rows costs no more than any other.
 
 **Larger street tables** are cut into blocks of nearby edges (see :mod:`blockwatch.operators.street_blocks`).
-Each point goes to the blocks that may hold its nearest edge, mostly to one, with nothing but its key and
-coordinates.  A block with many points is searched in several shares, so a task holds a bounded number of
+Each point goes to the blocks that may hold its nearest edge, mostly to one.  A block with many points is searched in several shares, so a task holds a bounded number of
 edges and points, however dense the streets are and wherever the incidents gather.
 """
 
@@ -25,10 +24,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ..session import join_dimension, materialize
 from .street_blocks import StreetBlocks
-from .street_cells import StreetCells
+from .street_cells import StreetCells, spread
 
 TIE_TOLERANCE = 1e-6  # metres: distances this close count as equal
 BATCH_POINTS = 30_000  # looked up at once in a block
@@ -41,7 +41,7 @@ class NearestConfig:
     shared_bytes_per_edge: int = 200  # with the cells that list it
     outline_edges: int = 100_000  # sampled from larger tables to cut them into blocks
     block_edges: int = 25_000  # about as many in each block, so that there are several blocks for each core
-    share_points: int = 1_000_000  # of a block that one task searches at once
+    share_points: int = 500_000  # of a block that one task holds at once
 
 
 DEFAULT_CONFIG = NearestConfig()
@@ -149,9 +149,9 @@ def _ends(edges: pa.Table) -> np.ndarray:
 
 
 # ------------------------------------------------------------------------------------- street blocks
-def _block_matches(points: DataFrame, index: StreetIndex, key: str, ties: str) -> DataFrame:
-    """``key``, ``trans_id`` and ``distance`` of the nearest streets, searched block by block."""
-    blocks, config = index.blocks, index.config
+def _block_search(points: DataFrame, index: StreetIndex, key: str, ties: str) -> DataFrame:
+    """The rows of ``points`` with ``trans_id`` and ``distance`` of their nearest streets, searched block by block."""
+    blocks = index.blocks
 
     @F.arrow_udf("array<int>")
     def near(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -159,10 +159,24 @@ def _block_matches(points: DataFrame, index: StreetIndex, key: str, ties: str) -
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(point, np.arange(len(x) + 1)), pa.int32()), pa.array(block, pa.int32()))
 
     # Written once: the points are counted by block, and then searched.
-    placed = materialize(points.select(F.col(key).alias("key"), "x", "y", F.explode(near("x", "y")).alias("block")), "placed-points")
-    shares = placed.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / config.share_points).cast("int").alias("shares"))
+    placed = materialize(points.select(F.struct(*points.columns).alias("row"), near("x", "y").alias("blocks")), "placed-points")
+    # Most points have one block, which settles them.  Only the matches of the others are compared between blocks.
+    settled = _search_blocks(placed.where(F.size("blocks") == 1), index, key, ties)
+    found = _search_blocks(placed.where(F.size("blocks") > 1), index, key, "all")
+    id_ = F.col(f"row.{key}")
+    found = found.withColumn("best", F.min("distance").over(Window.partitionBy(id_))).where(F.col("distance") <= F.col("best") + F.lit(TIE_TOLERANCE))
+    # A street may lie in several blocks.
+    order = ("trans_id", "distance") if ties == "first" else ("distance",)
+    found = found.withColumn("place", F.row_number().over(Window.partitionBy(id_, *["trans_id"] * (ties == "all")).orderBy(*order))).where("place = 1")
+    return settled.unionByName(found.drop("best", "place")).select("row.*", "trans_id", "distance")
+
+
+def _search_blocks(placed: DataFrame, index: StreetIndex, key: str, ties: str) -> DataFrame:
+    """``row``, ``trans_id`` and ``distance`` of the nearest streets in each of the ``blocks`` of a row."""
+    placed = placed.select("row", F.explode("blocks").alias("block"))
+    shares = placed.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / index.config.share_points).cast("int").alias("shares"))
     shares = F.broadcast(materialize(shares, "block-shares"))  # a row for each block
-    asked = placed.join(shares, "block").withColumn("share", F.pmod(F.xxhash64("key"), F.col("shares")).cast("int")).drop("shares")
+    asked = placed.join(shares, "block").withColumn("share", F.pmod(F.xxhash64(f"row.{key}"), F.col("shares")).cast("int")).drop("shares")
     edges = index.edges.join(shares, "block").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
     # Both sides are small in bytes but long to search, so adaptive execution must not merge them into a few tasks.
     parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -170,25 +184,25 @@ def _block_matches(points: DataFrame, index: StreetIndex, key: str, ties: str) -
 
     def search(points: pa.Table, edges: pa.Table) -> pa.Table:
         ids, street = np.unique(edges["trans_id"].to_numpy(), return_inverse=True)
-        x, y = points["x"].to_numpy(), points["y"].to_numpy()
+        rows = points["row"].combine_chunks()
+        # Many incidents may share a place, which is looked up once.
+        places, place = np.unique(rows.field("x").to_numpy() + 1j * rows.field("y").to_numpy(), return_inverse=True)
+        x, y = places.real.copy(), places.imag.copy()
         cells, found = StreetCells(_ends(edges), street, np.stack([x, y], axis=1)), []
-        # A few points at a time: their candidates stay in the processor's cache.
-        for start in range(0, max(1, len(points)), BATCH_POINTS):
-            some = slice(start, start + BATCH_POINTS)
-            point, street, distance = cells.nearest(x[some], y[some], TIE_TOLERANCE)
-            found.append(pa.table({"key": points["key"].slice(start, BATCH_POINTS).take(pa.array(point)), "trans_id": pa.array(ids[street], pa.string()), "distance": pa.array(distance)}))
-        return pa.concat_tables(found)
-
-    key_type = placed.schema["key"].dataType.simpleString()
-    found = asked.groupBy("block", "share").cogroup(edges.groupBy("block", "share")).applyInArrow(search, f"key {key_type}, trans_id string, distance double")
-    # One shuffle by key serves the steps below and the join with the rows of the points.
-    found = found.repartition(parts, "key")
-    found = found.withColumn("best", F.min("distance").over(Window.partitionBy("key"))).where(F.col("distance") <= F.col("best") + F.lit(TIE_TOLERANCE))
-    if ties == "first":
-        found = found.groupBy("key").agg(F.min(F.struct("trans_id", "distance")).alias("m")).select("key", "m.*")
-    else:
-        found = found.groupBy("key", "trans_id").agg(F.min("distance").alias("distance"))
-    return found.withColumnRenamed("key", key)
+        # A few places at a time: their candidates stay in the processor's cache.
+        for start in range(0, len(x), BATCH_POINTS):
+            at, street, distance = cells.nearest(x[start : start + BATCH_POINTS], y[start : start + BATCH_POINTS], TIE_TOLERANCE)
+            if ties == "first":
+                new = np.diff(at, prepend=-1) != 0
+                at, street, distance = at[new], street[new], distance[new]
+            found.append((at + start, street, distance))
+        at, street, distance = map(np.concatenate, zip(*found))
+        first, end = (np.searchsorted(at, place, side) for side in ("left", "right"))
+        match, point = spread(first, end - first)
+        return pa.table({"row": rows.take(pa.array(point)), "trans_id": pa.array(ids[street[match]], pa.string()), "distance": pa.array(distance[match])})
+
+    schema = StructType([placed.schema["row"], StructField("trans_id", StringType()), StructField("distance", DoubleType())])
+    return asked.groupBy("block", "share").cogroup(edges.groupBy("block", "share")).applyInArrow(search, schema)
 
 
 # ------------------------------------------------------------------------------------- shared streets
@@ -221,6 +235,7 @@ def nearest_streets(
     ties: str = "all",
     config: NearestConfig = DEFAULT_CONFIG,
     attributes: DataFrame | None = None,
+    carry: bool = False,
 ) -> DataFrame:
     """Join each point of ``points`` (unique ``key``, planar ``x``, ``y``) to its nearest streets.
 
@@ -229,6 +244,9 @@ def nearest_streets(
     equally near street (``ties='all'``) or only the smallest ``trans_id`` among them
     (``ties='first'``).  Points with a null or NaN coordinate, and every point when there are no
     streets, give no rows.  ``attributes`` are columns of the streets by ``trans_id``, to be added to the result.
+
+    With a large street table, rows of a few short columns are best sent through the search along with their points
+    (``carry``).  Others are joined to the matches afterwards, so that a task holds no long rows.
     """
     if ties not in ("all", "first"):
         raise ValueError("ties must be 'all' or 'first'")
@@ -241,9 +259,12 @@ def nearest_streets(
         found = pts.select(*payload, F.explode(_lookup(index, ties)).alias("__m")).select(*payload, "__m.trans_id", "__m.distance")
     elif index.blocks is None:
         found = pts.select(*payload, F.lit(None).cast("string").alias("trans_id"), F.lit(None).cast("double").alias("distance")).limit(0)
+    elif carry:
+        found = _block_search(pts, index, key, ties)
     else:
         # The matches get the attributes while they are narrow; the wide rows of the points aren't shuffled for them.
-        return pts.join(described(_block_matches(pts, index, key, ties)), key).select(*payload, *added)
+        matches = _block_search(pts.select(key, "x", "y"), index, key, ties).select(key, "trans_id", "distance")
+        return pts.join(described(matches), key).select(*payload, *added)
     return described(found).select(*payload, *added)
 
 
@@ -254,7 +275,7 @@ def nearest_street_pairs(
     index = streets if isinstance(streets, StreetIndex) else StreetIndex.build(streets, config)
     if index.blocks is not None:
         # The matches are the result; the points needn't be read again to join them.
-        found = _block_matches(_located(points), index, "incident_id", ties)
+        found = _block_search(_located(points).select("incident_id", "x", "y"), index, "incident_id", ties)
     else:
         found = nearest_streets(points.select("incident_id", "x", "y"), index, "incident_id", ties)
     return found.select("incident_id", "trans_id", "distance")

@@ -26,6 +26,7 @@ CELL_POINTS = 8  # a cell known to hold fewer points isn't
 LEAST_SIDE = 1.0  # metres; smaller cells are never split, however many streets meet there
 FAR_SIDES = 4.0  # a cell this many times its side from the nearest street has no list
 BOX_EDGES = 32  # edges or boxes in each box of the pyramid
+FAR_POINTS = 1_000  # that go down the pyramid together
 SLACK = 1e-3  # metres added to all bounds, so that ties and rounding lose nothing
 BITS = 26  # of each coordinate in a place code
 
@@ -135,17 +136,18 @@ class StreetCells:
             level = np.hstack([np.minimum.reduceat(level[:, :2], starts), np.maximum.reduceat(level[:, 2:], starts)])
             self.boxes.insert(0, level)
 
-    def _from_boxes(self, x: float, y: float) -> np.ndarray:
-        """Edges that may be the nearest one of a point anywhere."""
-        rows = np.arange(len(self.boxes[0]))
+    def _from_boxes(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edges that may be the nearest one of points anywhere, and the point that each belongs to, in order of points."""
+        rows, owner = np.tile(np.arange(len(self.boxes[0])), len(x)), np.repeat(np.arange(len(x)), len(self.boxes[0]))
         for level, below in zip(self.boxes, [*map(len, self.boxes[1:]), len(self.edges)]):
-            x0, y0, x1, y1 = level[rows].T
-            least = np.hypot(np.maximum(np.maximum(x0 - x, x - x1), 0), np.maximum(np.maximum(y0 - y, y - y1), 0))
-            most = np.hypot(np.maximum(x - x0, x1 - x), np.maximum(y - y0, y1 - y))
-            rows = rows[least <= most.min() + SLACK]
-            rows = (rows[:, None] * BOX_EDGES + np.arange(BOX_EDGES)).reshape(-1)
+            (x0, y0, x1, y1), px, py = level[rows].T, x[owner], y[owner]
+            least = np.hypot(np.maximum(np.maximum(x0 - px, px - x1), 0), np.maximum(np.maximum(y0 - py, py - y1), 0))
+            most = np.hypot(np.maximum(px - x0, x1 - px), np.maximum(py - y0, y1 - py))
+            kept = least <= np.minimum.reduceat(most, np.flatnonzero(np.diff(owner, prepend=-1)))[owner] + SLACK
+            rows = (rows[kept][:, None] * BOX_EDGES + np.arange(BOX_EDGES)).reshape(-1)
+            owner = np.repeat(owner[kept], BOX_EDGES)[rows < below]
             rows = rows[rows < below]
-        return rows
+        return rows, owner
 
     def candidates(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Edges that may be nearest, and the point that each belongs to, in order of points."""
@@ -155,10 +157,15 @@ class StreetCells:
         at, owner = spread(self.first[cell], count)
         edge = self.listed[at]
         if len(far := np.flatnonzero(count == 0)):
-            found = [self._from_boxes(x[k], y[k]) for k in far]
-            owner = np.concatenate([owner, np.repeat(far, [len(f) for f in found])])
+            edges, owners = [edge], [owner]
+            for start in range(0, len(far), FAR_POINTS):
+                some = far[start : start + FAR_POINTS]
+                found, point = self._from_boxes(x[some], y[some])
+                edges.append(found)
+                owners.append(some[point])
+            edge, owner = np.concatenate(edges), np.concatenate(owners)
             order = np.argsort(owner, kind="stable")
-            edge, owner = np.concatenate([edge, *found])[order], owner[order]
+            edge, owner = edge[order], owner[order]
         return edge, owner
 
     def nearest(self, x: np.ndarray, y: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

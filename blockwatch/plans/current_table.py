@@ -32,27 +32,30 @@ class BatchResult:
 
 
 class CurrentIncidentTable:
-    def __init__(self, spark: SparkSession, root: str):
+    """``columns`` are those to be kept, among them ``incident_id``, ``updated_on`` and ``date``."""
+
+    def __init__(self, spark: SparkSession, root: str, columns: tuple[str, ...] = tuple(schemas.INCIDENT_COLUMNS)):
         self.spark = spark
+        self.columns = columns
         self.rows = IncidentRows(spark, root)
 
     def applied_batches(self) -> list[str]:
         return self.rows.applied_batches()
 
     def table(self) -> DataFrame:
-        """The current incidents: one row per ``incident_id``, all input columns unchanged."""
+        """The current incidents: one row per ``incident_id``, its columns unchanged."""
         rows = self.rows.table()
-        return self.spark.createDataFrame([], schemas.INCIDENTS) if rows is None else rows.select(*schemas.INCIDENT_COLUMNS)
+        return (self.spark.createDataFrame([], schemas.INCIDENTS) if rows is None else rows).select(*self.columns)
 
     def changed(self, batch_id: str) -> DataFrame:
         """The rows that an applied batch made current, with ``old_month``."""
         return self.rows.batch(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: str) -> BatchResult:
-        """Merge ``batch`` (incident rows with the input columns) unless ``batch_id`` is applied."""
+        """Merge ``batch`` (incident rows with the kept columns) unless ``batch_id`` is applied."""
         applied = batch_id not in self.applied_batches()
         if applied:
-            incoming = current_incidents(batch.select(*schemas.INCIDENT_COLUMNS))
+            incoming = current_incidents(batch.select(*self.columns))
             stored = self.table().select("incident_id", F.col("updated_on").alias("__stored_on"), F.date_format("date", "yyyy-MM").alias("old_month"))
             newer = F.col("__stored_on").isNull() | (F.col("updated_on") > F.col("__stored_on"))
             self.rows.replace(incoming.join(stored, "incident_id", "left").where(newer).drop("__stored_on"), batch_id)

@@ -34,7 +34,12 @@ ENRICHED_COLUMNS = (
     + ("pre_dir", "logiclf", "street_nam", "street_typ", "distance")
 )
 
-STREET_ATTRIBUTES = ("trans_id", "pre_dir", "logiclf", "street_nam", "street_typ")
+STREET_ATTRIBUTES = ("pre_dir", "logiclf", "street_nam", "street_typ")
+
+# What the flags, indicators, calendar keys, community and point of an incident are derived from, and its version.
+SOURCE_COLUMNS = (
+    "incident_id", "updated_on", "date", "primary_type", "description", "arrest", "domestic", "community_area", "longitude", "latitude",
+)
 
 
 def add_calendar(df: DataFrame, date: str = "date") -> DataFrame:
@@ -75,8 +80,11 @@ def enrich_current(
     # The community dimension is a fixed list of areas (77 rows), so it is always broadcast.
     with_comm = flagged.join(F.broadcast(dim), "community_area", "inner")
     points = with_comm if located else with_valid_points(with_comm)
-    keep = dict.fromkeys(("incident_id", "x", "y") + tuple(c for c in columns if c not in STREET_ATTRIBUTES and c != "distance"))
-    snapped = nearest_streets(points.select(*keep), index, "incident_id", ties, attributes=streets.select(*STREET_ATTRIBUTES))
+    found = ("trans_id", "distance") + STREET_ATTRIBUTES
+    keep = dict.fromkeys(("incident_id", "x", "y") + tuple(c for c in columns if c not in found))
+    described = [c for c in STREET_ATTRIBUTES if c in columns]
+    attributes = streets.select("trans_id", *described) if described else None
+    snapped = nearest_streets(points.select(*keep), index, "incident_id", ties, attributes=attributes, carry=not described)
     return snapped.select(*columns)
 
 

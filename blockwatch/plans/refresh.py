@@ -16,7 +16,7 @@ from ..sources import publish, store
 from ..sources.scans import read_table
 from ..session import materialize, work_dir
 from .current_table import CurrentIncidentTable, updated_on_batches
-from .enrich import classified, enrich_current, enriched_incidents, street_index
+from .enrich import SOURCE_COLUMNS, classified, enrich_current, enriched_incidents, street_index
 from .incident_rows import IncidentRows
 
 PUBLISHED = ("monthly_total", "yearly_total", "three_yr_avgs", "vi_co_pivot", "gp_co_pivot")
@@ -81,7 +81,7 @@ TOTALLED_COLUMNS = ("incident_id", "year_month", "year", "is_violent", "gun_poss
 class IncrementalMonthlyTotals:
     """Monthly totals kept current batch by batch.
 
-    State lives under ``root``: the current incidents, what the totals read of their enriched rows, and the
+    State lives under ``root``: what is derived from of the current incidents, what the totals read of their enriched rows, and the
     monthly totals, each versioned.  A batch is merged into the current incidents; only incidents whose current row changed are
     enriched; and only the months of their old and new rows are totalled again.
 
@@ -92,7 +92,7 @@ class IncrementalMonthlyTotals:
     def __init__(self, spark: SparkSession, root: str, streets: DataFrame, communities: DataFrame, index=None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.incidents = CurrentIncidentTable(spark, f"{self.root}/current_incidents")
+        self.incidents = CurrentIncidentTable(spark, f"{self.root}/current_incidents", SOURCE_COLUMNS)
         self.enriched = IncidentRows(spark, f"{self.root}/enriched", partition_by="year_month")
         self.monthly_root = f"{self.root}/monthly_total"
         self.streets = streets
@@ -124,8 +124,8 @@ class IncrementalMonthlyTotals:
         # Distinct calendar months: a few hundred values at most come back to the driver.
         months = sorted(r.m for r in months.distinct().collect())
         if batch_id not in self.enriched.applied_batches():
-            fresh = enrich_current(classified(changed.drop("old_month")), self.streets, self.communities, self.index)
-            self.enriched.replace(fresh.select(*TOTALLED_COLUMNS), batch_id, ids=changed)
+            fresh = enrich_current(classified(changed.drop("old_month")), self.streets, self.communities, self.index, columns=TOTALLED_COLUMNS)
+            self.enriched.replace(fresh, batch_id, ids=changed)
         totals = trends.period_totals(self.enriched.table().where(F.col("year_month").isin(months)), period="month")
         if (kept := self.monthly()) is not None:
             totals = kept.where(~F.col("year_month").isin(months)).unionByName(totals)

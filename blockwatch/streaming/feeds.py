@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.nearest import StreetIndex
 from ..plans.current_table import CurrentIncidentTable
-from ..plans.enrich import classified, enrich_current
+from ..plans.enrich import SOURCE_COLUMNS, classified, enrich_current
 from ..plans.incident_rows import IncidentRows
 from ..plans.refresh import IncrementalMonthlyTotals
 from ..sources import schemas
@@ -56,7 +56,8 @@ def upsert_stream(stream: DataFrame, root: str) -> CurrentIncidentTable:
 def monthly_total_stream(stream: DataFrame, root: str, streets: DataFrame, communities: DataFrame, index: StreetIndex) -> DataFrame:
     """Keep monthly totals current from the feed; later versions retract earlier ones."""
     job = IncrementalMonthlyTotals(stream.sparkSession, f"{root}/state", streets, communities, index)
-    _run(stream, f"{root}/checkpoint", lambda df, batch_id: job.apply(df, f"stream-{batch_id}"))
+    # Columns are chosen before the batches are made, because each batch is read in full.
+    _run(stream.select(*SOURCE_COLUMNS), f"{root}/checkpoint", lambda df, batch_id: job.apply(df, f"stream-{batch_id}"))
     return job.monthly()
 
 

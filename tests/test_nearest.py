@@ -145,6 +145,20 @@ def test_pairs_of_large_tables_do_not_read_the_points_again(spark, tmp_path, mon
     assert sorted(map(tuple, pairs.collect())) == [(i, "a", float(i)) for i in range(50)]
 
 
+@pytest.mark.parametrize("ties", ["all", "first"])
+def test_short_rows_go_through_the_search_of_large_tables(spark, tmp_path, ties):
+    # Two made-up streets in blocks of their own, and points along the first, between both and at one place.
+    streets = spark.createDataFrame([(n, [[(0.0, y), (90.0, y)]]) for n, y in (("a", 0.0), ("b", 10.0))], "trans_id string, geometry array<array<struct<x:double,y:double>>>")
+    rows = [(i, float(i), 0.0, f"row {i}") for i in range(40)] + [(i, 7.0, 5.0, None) for i in range(40, 60)]
+    path = str(tmp_path / "landed-points")
+    spark.createDataFrame(rows, "incident_id long, x double, y double, block string").write.parquet(path)
+    config = NearestConfig(shared_bytes=0, block_edges=1, share_points=9)
+    found = nearest.nearest_streets(spark.read.parquet(path), streets, ties=ties, config=config, carry=True)
+    assert not any("landed-points" in name for name in found.inputFiles())
+    want = [(*r, street, r[2]) for r in rows for street in ("ab" if r[2] and ties == "all" else "a")]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("points_at", [0.0, None])
 def test_street_attributes_join_the_matches_of_large_tables_while_they_are_narrow(spark, monkeypatch, points_at):
     # Two made-up streets, and one point beside the first or nowhere.

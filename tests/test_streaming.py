@@ -6,6 +6,8 @@ import tempfile
 from blockwatch import jobs
 from blockwatch.operators.nearest import StreetIndex
 from blockwatch.operators.versions import current_incidents
+from blockwatch.plans.enrich import SOURCE_COLUMNS
+from blockwatch.plans.incident_rows import IncidentRows
 from blockwatch.sources.scans import project_streets, read_table
 from blockwatch.streaming import feeds
 from pyspark.sql import functions as F
@@ -51,6 +53,9 @@ def test_stream_upsert_and_monthly_totals(spark, small):
     ).toPandas()
     expected = jobs.monthly_total(spark, small).toPandas()
     assert_same_rows(monthly, expected, list(expected.columns))
+    # Every batch shuffles, writes and merges this table, so it holds no more than the totals are derived from.
+    state = IncidentRows(spark, os.path.join(root, "monthly", "state", "current_incidents"))
+    assert set(state.table().columns) == {*SOURCE_COLUMNS, "old_month"}
 
 
 def test_a_folder_of_part_files_streams_like_one_file(spark, small):
