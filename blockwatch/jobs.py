@@ -350,7 +350,7 @@ def revision_effect_on_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     columns = refresh.TOTALLED_COLUMNS + ("in_first", "in_current")
     versions = classified(reporting.reported_versions(scans.read_table(spark, base_dir, "incidents")))
-    # Written as the search reads its points twice, and then as both totals read the result.
+    # Written before the search, and then as both totals read the result.
     versions = materialize(versions.select(*columns, "community_area", "longitude", "latitude"), "reported-versions")
     communities = scans.read_table(spark, base_dir, "communities")
     rows = enrich_current(versions, _streets(spark, base_dir), communities, street_index(spark, base_dir), columns=columns)

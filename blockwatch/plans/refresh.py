@@ -81,8 +81,8 @@ TOTALLED_COLUMNS = ("incident_id", "year_month", "year", "is_violent", "gun_poss
 class IncrementalMonthlyTotals:
     """Monthly totals kept current batch by batch.
 
-    State lives under ``root``: what is derived from of the current incidents, what the totals read of their enriched rows, and the
-    monthly totals, each versioned.  A batch is merged into the current incidents; only incidents whose current row changed are
+    State lives under ``root``: the current incidents with the columns that enrichment reads, what the totals read
+    of their enriched rows, and the monthly totals, each versioned.  A batch is merged into the current incidents; only incidents whose current row changed are
     enriched; and only the months of their old and new rows are totalled again.
 
     The merged rows of a batch, with the months that they have left, stay on record.  So a batch that stopped

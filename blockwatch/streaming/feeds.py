@@ -64,15 +64,15 @@ def monthly_total_stream(stream: DataFrame, root: str, streets: DataFrame, commu
 def enrichment_stream(stream: DataFrame, root: str, streets: DataFrame, communities: DataFrame, index: StreetIndex) -> DataFrame:
     """Classify, geocode and snap arriving incidents, replacing each changed incident's rows."""
     spark = stream.sparkSession
-    current = CurrentIncidentTable(spark, f"{root}/current")
+    current = CurrentIncidentTable(spark, f"{root}/current", SOURCE_COLUMNS)
     enriched = IncidentRows(spark, f"{root}/enriched")
 
     def handle(df: DataFrame, batch_id: int) -> None:
         changed = current.apply(df, f"stream-{batch_id}").changed
-        fresh = enrich_current(classified(changed.drop("old_month")), streets, communities, index)
-        enriched.replace(fresh.select(*ENRICHED_STREAM_COLUMNS), f"stream-{batch_id}", ids=changed)
+        fresh = enrich_current(classified(changed.drop("old_month")), streets, communities, index, columns=ENRICHED_STREAM_COLUMNS)
+        enriched.replace(fresh, f"stream-{batch_id}", ids=changed)
 
-    _run(stream, f"{root}/checkpoint", handle)
+    _run(stream.select(*SOURCE_COLUMNS), f"{root}/checkpoint", handle)
     return enriched.table()
 
 

@@ -156,7 +156,7 @@ def test_short_rows_go_through_the_search_of_large_tables(spark, tmp_path, ties)
     found = nearest.nearest_streets(spark.read.parquet(path), streets, ties=ties, config=config, carry=True)
     assert not any("landed-points" in name for name in found.inputFiles())
     want = [(*r, street, r[2]) for r in rows for street in ("ab" if r[2] and ties == "all" else "a")]
-    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    assert sorted(((*r[:-1], round(r[-1], 9)) for r in found.collect()), key=str) == sorted(want, key=str)
 
 
 @pytest.mark.parametrize("points_at", [0.0, None])

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from blockwatch import jobs
-from blockwatch.operators.nearest import StreetIndex
+from blockwatch.operators.nearest import NearestConfig, StreetIndex
 from blockwatch.operators.versions import current_incidents
 from blockwatch.plans.enrich import SOURCE_COLUMNS
 from blockwatch.plans.incident_rows import IncidentRows
@@ -58,6 +58,17 @@ def test_stream_upsert_and_monthly_totals(spark, small):
     assert set(state.table().columns) == {*SOURCE_COLUMNS, "old_month"}
 
 
+def test_enrichment_stream_equals_the_enriched_table(spark, small):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streets, communities = (read_table(spark, small, name) for name in ("streets", "communities"))
+    # The search for street tables that don't fit in every task.
+    index = StreetIndex.build(project_streets(streets), NearestConfig(shared_bytes=0, outline_edges=60, block_edges=40))
+    got = feeds.enrichment_stream(feeds.incident_stream(spark, _landed(spark, small), 1), root, streets, communities, index)
+    want = jobs.enriched_incidents(spark, small).select(*got.columns)
+    assert_same_rows(got.toPandas(), want.toPandas(), got.columns, tol=1e-6)
+    assert set(IncidentRows(spark, os.path.join(root, "current")).table().columns) == {*SOURCE_COLUMNS, "old_month"}
+
+
 def test_a_folder_of_part_files_streams_like_one_file(spark, small):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("incidents", "communities"):
